@@ -33,7 +33,7 @@ def parse_date_multi(c: Column | str) -> Column:
     s = _col(c)
     expr = F.lit(None).cast("date")
     for shape, pattern in reversed(DATE_FORMS):
-        expr = F.when(s.rlike(shape), F.try_to_date(s, F.lit(pattern))).otherwise(expr)
+        expr = F.when(s.rlike(shape), F.try_to_date(s, pattern)).otherwise(expr)
     return expr
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import math
 import os
 
@@ -22,7 +23,19 @@ def duck_rows(sql: str, base_dir: str):
     return rel.columns, rel.fetchall()
 
 
+def _json_text(v: str):
+    """JSON texts compare by value, since equal values may be written differently."""
+    if v[:1] in ("{", "["):
+        try:
+            return "json:" + json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
+    return v
+
+
 def _norm(v):
+    if isinstance(v, str):
+        return _json_text(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
