@@ -72,12 +72,13 @@ FLIGHT_EVENT_COLUMNS = (
 )
 
 
-def flight_events(raw: DataFrame) -> DataFrame:
+def flight_events(raw: DataFrame, keep=()) -> DataFrame:
     """One flat event fact for both boards, from a single scan of the raw records.
 
     Keeps active departures and landed arrivals (exact text), one row per record.
     ``airport_code`` is the board's own airport: the origin for departures and the
     destination for arrivals. Board-side fields come from the side named by ``type``.
+    Columns named in ``keep`` (such as the landed file) are carried along at the end.
     """
     origin = normalize_code(F.col("departure.iataCode"))
     destination = normalize_code(F.col("arrival.iataCode"))
@@ -101,6 +102,7 @@ def flight_events(raw: DataFrame) -> DataFrame:
         board_side("actualRunway").alias("runway"),
         board_side("delay").cast("int").alias("delay_minutes"),
         board_side("delayReason").alias("delay_reason"),
+        *keep,
     )
 
 

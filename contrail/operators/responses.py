@@ -91,7 +91,9 @@ def split_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records of each body as (response_id, record_index, raw, v), and body-level rejects.
 
     Array bodies are parsed once and their elements exploded with their position; other
-    bodies are split into non-blank lines, each parsed on its own. Empty bodies and
+    bodies are split into non-blank lines, each parsed on its own. Parsing happens
+    inside the generator, so the parsed value is a generated column: filters on the
+    checks above it cannot be pushed down into re-parsing the text for every check. Empty bodies and
     array bodies that do not parse are rejected whole with a NULL record index.
     """
     body = F.col("body")
@@ -103,10 +105,11 @@ def split_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
                 .select("response_id", F.posexplode(F.try_variant_get("_v", "$", "array<variant>"))
                         .alias("record_index", "v"))
                 .select("response_id", "record_index", F.to_json("v").alias("raw"), "v"))
+    non_blank = F.filter(F.split("body", "\n"), lambda x: x.rlike(r"\S"))
+    parsed_lines = F.transform(non_blank, lambda x: F.struct(x.alias("raw"), F.try_parse_json(x).alias("v")))
     lines = (parsed.where(~F.col("_blank") & ~F.col("_array"))
-             .select("response_id", F.posexplode(F.filter(F.split("body", "\n"), lambda x: x.rlike(r"\S")))
-                     .alias("record_index", "raw"))
-             .select("response_id", "record_index", "raw", F.try_parse_json("raw").alias("v")))
+             .select("response_id", F.posexplode(parsed_lines).alias("record_index", "r"))
+             .select("response_id", "record_index", "r.raw", "r.v"))
     records = elements.unionByName(lines).withColumn("record_index", F.col("record_index").cast("int"))
     body_rejects = parsed.where(F.col("_blank") | (F.col("_array") & F.col("_v").isNull())).select(
         "response_id", F.lit(None).cast("int").alias("record_index"),

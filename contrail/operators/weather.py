@@ -14,27 +14,41 @@ HOURLY_MEASURES = ("temperature", "wind_speed", "humidity", "precipitation_type"
 WEATHER_HOURLY_COLUMNS = ("airport_code", "obs_date", "obs_hour", "observed_at") + HOURLY_MEASURES + ("condition",)
 
 
-def weather_hourly(observations: DataFrame) -> DataFrame:
-    """One observation per airport and hour, the grain flights are matched on.
+def hourly_candidates(observations: DataFrame) -> DataFrame:
+    """Observations keyed by normalized airport, date and hour, with the columns that rank them.
 
-    The winner of an hour is the latest observation, then the latest ingested, then the
-    greatest ``obs_id``; copies share an ``obs_id`` and so change nothing. This is an
-    associative ``max_by`` aggregation, so Spark combines it map-side before the shuffle
-    and the result does not depend on input order, batch split or repeats.
+    Rows without a usable airport code are left out; condition tags are normalized.
     """
-    obs = observations.select(
+    return observations.select(
         normalize_code(F.col("airport_code")).alias("airport_code"),
-        "observed_at", "ingested_at", "obs_id", *HOURLY_MEASURES,
+        F.to_date("observed_at").alias("obs_date"),
+        F.hour("observed_at").alias("obs_hour"),
+        "observed_at", *HOURLY_MEASURES,
         condition_label(F.col("condition")).alias("condition"),
+        "ingested_at", "obs_id",
     ).where(F.col("airport_code").isNotNull() & (F.col("airport_code") != ""))
-    payload = F.struct("observed_at", *HOURLY_MEASURES, "condition")
-    order = F.struct("observed_at", "ingested_at", "obs_id")
-    best = (obs.groupBy("airport_code",
-                        F.to_date("observed_at").alias("obs_date"),
-                        F.hour("observed_at").alias("obs_hour"))
-            .agg(F.max_by(payload, order).alias("w")))
-    return best.select("airport_code", "obs_date", "obs_hour",
-                       *[F.col(f"w.{c}").alias(c) for c in ("observed_at",) + HOURLY_MEASURES + ("condition",)])
+
+
+def reduce_hourly(candidates: DataFrame) -> DataFrame:
+    """One candidate per airport and hour: the latest observation, then the latest ingested, then the greatest id.
+
+    An associative ``max_by`` aggregation: Spark combines it map-side before the
+    shuffle, and re-reducing already reduced rows with new ones gives the same winners
+    as reducing everything at once, which is what incremental merges rely on.
+    """
+    cols = [c for c in candidates.columns if c not in ("airport_code", "obs_date", "obs_hour")]
+    best = (candidates.groupBy("airport_code", "obs_date", "obs_hour")
+            .agg(F.max_by(F.struct(*cols), F.struct("observed_at", "ingested_at", "obs_id")).alias("w")))
+    return best.select("airport_code", "obs_date", "obs_hour", *[F.col(f"w.{c}").alias(c) for c in cols])
+
+
+def weather_hourly(observations: DataFrame) -> DataFrame:
+    """One observation per airport and hour, the grain flights are matched on.
+
+    Copies share an ``obs_id`` and so change nothing; corrections (a later
+    ``ingested_at`` for the same time) replace the earlier observation.
+    """
+    return reduce_hourly(hourly_candidates(observations)).select(*WEATHER_HOURLY_COLUMNS)
 
 
 def route_from_path(path_col) -> F.Column:

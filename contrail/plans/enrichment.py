@@ -199,3 +199,26 @@ SELECT lower(trim(airport_code)) AS airport_code, count(*) AS observations,
        max(epoch_us(ingested_at) - epoch_us(observed_at)) / 3.6e9 AS max_lag_hours
 FROM weather_hourly WHERE lower(trim(airport_code)) <> '' GROUP BY 1
 """
+
+
+def weather_delay_alerts(spark: SparkSession, base_dir: str, minimum: int = 3) -> DataFrame:
+    """Airport-hours where adverse weather coincides with at least ``minimum`` delayed departures (batch form)."""
+    from contrail.functions.times import floor_to_hour
+    from contrail.functions.weather import ADVERSE_CONDITIONS, is_delayed
+
+    fact = load_enriched_fact(spark, base_dir).where(
+        (F.col("direction") == "departure") & F.col("weather_condition").isin(*ADVERSE_CONDITIONS)
+        & is_delayed("delay_minutes") & F.col("scheduled_time").isNotNull())
+    per_hour = fact.groupBy("airport_code", floor_to_hour(F.col("scheduled_time")).alias("hour_start")).agg(
+        F.min("weather_condition").alias("weather_condition"), F.count(F.lit(1)).alias("delayed_departures"))
+    return per_hour.where(F.col("delayed_departures") >= minimum)
+
+
+WEATHER_DELAY_ALERTS_SQL = with_enriched("""
+SELECT airport_code, date_trunc('hour', scheduled_time) AS hour_start, min(weather_condition) AS weather_condition,
+       count(*) AS delayed_departures
+FROM fact
+WHERE direction = 'departure' AND weather_condition IN ('fog', 'wind', 'rain', 'storm') AND delay_minutes >= 15
+  AND scheduled_time IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) >= 3
+""")

@@ -14,13 +14,21 @@ def write_layer(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
     """Write a table partitioned by ``by``, replacing only the partitions present in ``df``.
 
-    Rows are clustered by the partition columns first so each task writes few files
-    per partition; dynamic overwrite leaves other partitions untouched.
+    Rows are clustered by the partition columns with a ``rebalance`` hint, so each
+    task writes few files per partition while AQE splits an oversized (skewed)
+    partition over several tasks and merges small ones. Dynamic overwrite leaves
+    other partitions untouched.
     """
-    (df.repartition(*[F.col(c) for c in by]).write.format(fmt).mode("overwrite")
+    (df.hint("rebalance", *by).write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(path))
 
 
+def replace_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
+    """Replace a whole partitioned table (static overwrite), clustering rows as :func:`write_partitioned`."""
+    (df.hint("rebalance", *by).write.format(fmt).mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(*by).save(path))
+
+
 def export_parquet(df: DataFrame, path: str, files: int | None = 1, mode: str = "overwrite") -> int:
     """Compact a table into ``files`` Parquet files (one by default) and return the rows written.
 
