@@ -57,12 +57,17 @@ def delay_pipeline() -> Pipeline:
 
 
 def train_and_score(features: DataFrame) -> DataFrame:
-    """Fit on the training events and score the held-out ones with a delay probability."""
+    """Fit on the training events and score the held-out ones with a delay probability.
+
+    The scores are checkpointed to the shared folder: the result no longer depends on
+    the fitted pipeline's plan, and re-reading it never refits or rescores.
+    """
     test = is_test_event("flight_iata")
     model = delay_pipeline().fit(features.where(~test))
-    scored = model.transform(features.where(test))
-    return scored.select("flight_iata", "airport_code", "departure_date", "scheduled_time",
-                         vector_to_array("probability")[1].alias("delay_probability"))
+    scored = model.transform(features.where(test)).select(
+        "flight_iata", "airport_code", "departure_date", "scheduled_time",
+        vector_to_array("probability")[1].alias("delay_probability"))
+    return scored.checkpoint(eager=True)
 
 
 def delay_likelihood_model(spark: SparkSession, base_dir: str) -> DataFrame:
