@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.routes import new_rows
@@ -36,14 +36,14 @@ def _count_parquet(spark: SparkSession, path: str) -> int:
 
 
 def verified_append(spark: SparkSession, df: DataFrame, target_path: str) -> LoadResult:
-    """Append ``df`` to a Parquet table and verify that it grew by exactly the rows written.
+    """Append ``df`` to a Parquet table and verify that it grew by exactly the rows appended.
 
-    The number written is observed on the write itself, so ``df`` is computed once.
+    ``df`` should be materialized (checkpointed) by the caller, so that counting it and
+    writing it see the same rows and compute them once.
     """
     before = _count_parquet(spark, target_path)
-    obs = Observation("append")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target_path)
-    appended = int(obs.get["rows"])
+    appended = df.count()
+    df.write.mode("append").parquet(target_path)
     after = _count_parquet(spark, target_path)
     return LoadResult(before, appended, after)
 

@@ -43,19 +43,43 @@ def _field_checks(schema: T.StructType, prefix: str = "$"):
 FIELD_CHECKS = tuple(_field_checks(FLIGHT_RECORD))
 
 
-def _json_type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+def _object_kinds(schema: T.StructType, prefix: str = "$"):
+    """(path of an object, {field name: expected kind}) for the record and each nested object."""
+    kinds = {}
+    for field in schema.fields:
+        if isinstance(field.dataType, T.StructType):
+            kinds[field.name] = "object"
+        elif isinstance(field.dataType, T.LongType):
+            kinds[field.name] = "integer"
+        else:
+            kinds[field.name] = "string"
+    yield prefix, kinds
+    for field in schema.fields:
+        if isinstance(field.dataType, T.StructType):
+            yield from _object_kinds(field.dataType, f"{prefix}.{field.name}")
 
 
-def _type_ok(v: Column, path: str, kind: str) -> Column:
-    t = _json_type(v, path)
-    if kind == "object":
-        fits = t.startswith("OBJECT")
-    elif kind == "integer":
-        fits = t.rlike(_INTEGER_TYPES)
-    else:
-        fits = t == "STRING"
-    return t.isNull() | (t == "VOID") | fits
+OBJECT_KINDS = tuple(_object_kinds(FLIGHT_RECORD))
+
+
+def _fits(kind: Column, json_type: Column) -> Column:
+    """A member fits when it is JSON null, unknown to the schema, or of the schema's kind."""
+    return (kind.isNull() | (json_type == "VOID")
+            | ((kind == "string") & (json_type == "STRING"))
+            | ((kind == "object") & json_type.startswith("OBJECT"))
+            | ((kind == "integer") & json_type.rlike(_INTEGER_TYPES)))
+
+
+def _members_fit(v: Column, path: str, kinds: dict) -> Column:
+    """Every member of the object at ``path`` has its schema kind; true when there is no such object.
+
+    The object is read once as a map of its members, so one check covers all of them.
+    """
+    members = F.try_variant_get(v, path, "map<string,variant>")
+    expected = F.create_map(*[x for k, kind in kinds.items() for x in (F.lit(k), F.lit(kind))])
+    ok = F.forall(F.map_entries(members),
+                  lambda e: _fits(F.element_at(expected, e["key"]), F.schema_of_variant(e["value"])))
+    return F.coalesce(ok, F.lit(True))
 
 
 def _text(v: Column, path: str) -> Column:
@@ -76,8 +100,8 @@ def is_object(v: Column) -> Column:
 def rejection_reason(v: Column) -> Column:
     """Why a parsed record is invalid (NULL when it is valid); ``v`` is NULL for text that is not JSON."""
     types_ok = None
-    for path, kind in FIELD_CHECKS:
-        ok = _type_ok(v, path, kind)
+    for path, kinds in OBJECT_KINDS:
+        ok = _members_fit(v, path, kinds)
         types_ok = ok if types_ok is None else types_ok & ok
     required = (_text(v, "$.type").isin("arrival", "departure") & _text(v, "$.status").isNotNull()
                 & _text(v, "$.flight.iataNumber").isNotNull() & _side(v, "scheduledTime").isNotNull())

@@ -32,17 +32,13 @@ def replace_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "par
 def export_parquet(df: DataFrame, path: str, files: int | None = 1, mode: str = "overwrite") -> int:
     """Compact a table into ``files`` Parquet files (one by default) and return the rows written.
 
-    The count comes from an observation on the write itself, so the table is computed once.
-    ``files=None`` keeps Spark's own file layout, the right choice for large tables.
+    The count is read back from the written files (Parquet keeps row counts in its
+    footers), which also checks the export. ``files=None`` keeps Spark's own file
+    layout, the right choice for large tables.
     """
-    from pyspark.sql import Observation
-
-    obs = Observation("export")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if files is not None:
-        out = out.repartition(files)
+    out = df.repartition(files) if files is not None else df
     out.write.mode(mode).parquet(path)
-    return int(obs.get["rows"])
+    return df.sparkSession.read.parquet(path).count()
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
