@@ -47,9 +47,25 @@ def null_profile(df: DataFrame, columns=None) -> DataFrame:
     return counts.unpivot([], cols, "column_name", "null_count")
 
 
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose exact copy occurs more than once, with the number of copies.
+
+    A first pass counts a 64-bit hash of every row, so the shuffle carries 16 bytes per
+    distinct row instead of whole rows (records hold texts of several KB). Only rows
+    whose hash repeats take part in the exact grouping by every column, so a hash
+    collision can add candidates but never a wrong result.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in df.columns]))
+    repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .select("_h"))
+    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
+    return (candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1))
+
+
 def duplicate_records(raw: DataFrame) -> DataFrame:
     """Groups of records equal in every column (nested members compared one by one), with their size."""
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    groups = repeated_rows(raw)
     return groups.select("file_path", "request_id", F.col("flight.iataNumber").alias("flight_iatanumber"),
                          board_side("scheduledTime").alias("board_scheduled_time"), "copies")
 
@@ -57,17 +73,24 @@ def duplicate_records(raw: DataFrame) -> DataFrame:
 def duplicate_keys(df: DataFrame, keys) -> DataFrame:
     """Keys (NULL equal to NULL) held by two or more rows, their count and whether all those rows are equal.
 
-    Rows are first counted per distinct row, then per key, so a key loaded many times
-    costs one partial row per distinct version rather than a list of its copies.
+    Only rows whose key repeats are grouped further (a key-count pass first); those are
+    counted per distinct row, then per key, so a key loaded many times costs one partial
+    row per distinct version rather than a list of its copies.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    key_counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).drop("_k")
+    cond = None
+    for k in keys:
+        term = df[k].eqNullSafe(key_counts[k])
+        cond = term if cond is None else cond & term
+    candidates = df.join(key_counts, cond, "left_semi")
+    versions = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = versions.groupBy(*keys).agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_versions"))
-    return per_key.where(F.col("copies") > 1).select(*keys, "copies", (F.col("_versions") == 1).alias("identical"))
+    return per_key.select(*keys, "copies", (F.col("_versions") == 1).alias("identical"))
 
 
 def request_retry_summary(requests: DataFrame) -> DataFrame:
     """Per board: days requested, attempts, failed attempts, days without a file and days fetched twice or more."""
-    per_day = requests.groupBy(normalize_code(F.col("airport")).alias("airport"), "direction", "target_date").agg(
+    per_day = requests.groupBy(F.lower(F.col("airport")).alias("airport"), "direction", "target_date").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.coalesce(F.col("http_status") != 200, F.lit(True))).alias("failed"),
         F.count("file_path").alias("files"),

@@ -90,7 +90,7 @@ SELECT airport, direction, count(target_date) AS days, sum(attempts)::BIGINT AS
        sum(failed)::BIGINT AS failed_attempts,
        count(*) FILTER (WHERE target_date IS NOT NULL AND files = 0) AS days_without_file,
        count(*) FILTER (WHERE target_date IS NOT NULL AND files >= 2) AS refetched_days
-FROM (SELECT lower(trim(airport)) AS airport, direction, target_date, count(*) AS attempts,
+FROM (SELECT lower(airport) AS airport, direction, target_date, count(*) AS attempts,
              count(*) FILTER (WHERE http_status IS NULL OR http_status <> 200) AS failed,
              count(file_path) AS files
       FROM request_log GROUP BY ALL)
