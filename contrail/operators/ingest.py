@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from contrail.functions.dates import (END_TOO_OLD, START_TOO_OLD, bad_format_error, lookback_cutoff,
                                       parse_date_multi, within_lookback)
 from contrail.operators.common import bounded_broadcast
+from contrail.sources.sinks import write_partitioned
 
 # Request URL template of the flight board service.
 BOARD_URL_TEMPLATE = "https://flights.example.invalid/v1/{direction}s?code={airport}&date={date}"
@@ -139,6 +140,4 @@ def land_raw(responses: DataFrame, path: str) -> None:
     Dynamic partition overwrite replaces only the partitions being landed, so a re-run
     of a day replaces that day instead of adding copies.
     """
-    (responses.repartition("direction", "airport", "request_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("direction", "airport", "request_date")
-     .parquet(path))
+    write_partitioned(responses, path, ["direction", "airport", "request_date"])

@@ -10,7 +10,7 @@ from contrail.operators.weather import daily_conditions, route_from_path, weathe
 from contrail.plans.events import load_flight_events
 from contrail.plans.sql_fragments import with_events
 from contrail.session import work_dir
-from contrail.sources.sinks import write_layer
+from contrail.sources.sinks import replace_partitioned, write_layer, write_partitioned
 from contrail.sources.tables import read_table
 
 
@@ -29,12 +29,11 @@ def build_weather_daily(envelopes: DataFrame, out_dir: str, fmt: str = "parquet"
         "serving": f"{out_dir}/serving/weather_daily",
     }
     conformed = envelopes.withColumn("route", route_from_path(F.col("file_path")))
-    conformed.repartition("route").write.format(fmt).mode("overwrite").partitionBy("route").save(paths["conformance"])
+    replace_partitioned(conformed, paths["conformance"], ["route"], fmt)
     write_layer(weather_daily(envelopes), paths["standardized"], fmt)
     standardized = spark.read.format(fmt).load(paths["standardized"])
-    (standardized.repartition("route").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("route").parquet(paths["curated"]))
-    standardized.repartition("route").write.mode("append").partitionBy("route").parquet(paths["serving"])
+    write_partitioned(standardized, paths["curated"], ["route"])
+    standardized.hint("rebalance", "route").write.mode("append").partitionBy("route").parquet(paths["serving"])
     return paths
 
 

@@ -222,3 +222,44 @@ WHERE direction = 'departure' AND weather_condition IN ('fog', 'wind', 'rain', '
   AND scheduled_time IS NOT NULL
 GROUP BY 1, 2 HAVING count(*) >= 3
 """)
+
+
+def weather_delay_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per airport and direction: the delayed share under adverse weather against the share in clear weather.
+
+    ``lift`` is the ratio of the two shares; it is NULL when either share is undefined
+    or the clear-weather share is 0.
+    """
+    from contrail.functions.weather import ADVERSE_CONDITIONS, is_delayed
+
+    fact = load_enriched_fact(spark, base_dir).where(F.col("airport_code").isNotNull())
+    adverse = F.col("weather_condition").isin(*ADVERSE_CONDITIONS)
+    clear = F.col("weather_condition") == "clear"
+    delayed = is_delayed("delay_minutes")
+    stats = fact.groupBy("airport_code", "direction").agg(
+        F.count_if(adverse).alias("adverse_flights"),
+        F.count_if(adverse & delayed).alias("adverse_delayed"),
+        F.count_if(clear).alias("clear_flights"),
+        F.count_if(clear & delayed).alias("clear_delayed"),
+    )
+    adverse_share = F.try_divide(F.col("adverse_delayed").cast("double"), F.col("adverse_flights"))
+    clear_share = F.try_divide(F.col("clear_delayed").cast("double"), F.col("clear_flights"))
+    return stats.select("airport_code", "direction", "adverse_flights", "adverse_delayed", "clear_flights",
+                        "clear_delayed", adverse_share.alias("adverse_delay_share"),
+                        clear_share.alias("clear_delay_share"),
+                        F.try_divide(adverse_share, clear_share).alias("lift"))
+
+
+WEATHER_DELAY_LIFT_SQL = with_enriched("""
+SELECT airport_code, direction, adverse_flights, adverse_delayed, clear_flights, clear_delayed,
+       adverse_delayed / nullif(adverse_flights, 0) AS adverse_delay_share,
+       clear_delayed / nullif(clear_flights, 0) AS clear_delay_share,
+       (adverse_delayed / nullif(adverse_flights, 0)) / nullif(clear_delayed / nullif(clear_flights, 0), 0) AS lift
+FROM (SELECT airport_code, direction,
+             count(*) FILTER (WHERE weather_condition IN ('fog', 'wind', 'rain', 'storm')) AS adverse_flights,
+             count(*) FILTER (WHERE weather_condition IN ('fog', 'wind', 'rain', 'storm') AND delay_minutes >= 15)
+               AS adverse_delayed,
+             count(*) FILTER (WHERE weather_condition = 'clear') AS clear_flights,
+             count(*) FILTER (WHERE weather_condition = 'clear' AND delay_minutes >= 15) AS clear_delayed
+      FROM fact WHERE airport_code IS NOT NULL GROUP BY airport_code, direction)
+""")

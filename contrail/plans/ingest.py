@@ -72,8 +72,9 @@ def land_raw_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = ingest.parse_landing_path(read_table(spark, base_dir, "flight_responses"))
     path = f"{work_dir(spark, 'landing')}/flights"
     ingest.land_raw(parsed, path)
-    landed = spark.read.parquet(path)
-    return landed.select("response_id", "direction", "airport", "request_date", "body")
+    schema = "response_id bigint, body string, direction string, airport string, request_date date"
+    return spark.read.schema(schema).parquet(path).select("response_id", "direction", "airport", "request_date",
+                                                         "body")
 
 
 LAND_RAW_RESPONSES_SQL = """
