@@ -142,23 +142,50 @@ def split_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, body_rejects
 
 
-def classify_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid records in the flat validated form, and every reject with its reason."""
+VALID_COLUMNS = ("response_id", "record_index", "type", "status", "flight_iatanumber", "airline_iatacode",
+                 "airport_code", "scheduled_time", "delay")
+REJECT_COLUMNS = ("response_id", "record_index", "reason", "raw")
+
+
+def check_records(responses: DataFrame) -> DataFrame:
+    """Every record and body-level reject in one table: the validated columns, ``reason`` and ``raw``.
+
+    ``reason`` is NULL for valid records, whose validated columns are filled; rejects
+    keep their raw text. Writing this one table (partitioned by validity) lets a job
+    produce both the validated table and the quarantine from a single pass.
+    """
     records, body_rejects = split_records(responses)
     checked = records.withColumn("reason", rejection_reason(F.col("v")))
     v = F.col("v")
-    valid = checked.where(F.col("reason").isNull()).select(
+    ok = F.col("reason").isNull()
+    out = checked.select(
         "response_id", "record_index",
-        _text(v, "$.type").alias("type"),
-        _text(v, "$.status").alias("status"),
-        _text(v, "$.flight.iataNumber").alias("flight_iatanumber"),
-        _text(v, "$.airline.iataCode").alias("airline_iatacode"),
-        _side(v, "iataCode").alias("airport_code"),
-        parse_event_time(_side(v, "scheduledTime")).alias("scheduled_time"),
-        _side(v, "delay", "bigint").alias("delay"),
+        F.when(ok, _text(v, "$.type")).alias("type"),
+        F.when(ok, _text(v, "$.status")).alias("status"),
+        F.when(ok, _text(v, "$.flight.iataNumber")).alias("flight_iatanumber"),
+        F.when(ok, _text(v, "$.airline.iataCode")).alias("airline_iatacode"),
+        F.when(ok, _side(v, "iataCode")).alias("airport_code"),
+        F.when(ok, parse_event_time(_side(v, "scheduledTime"))).alias("scheduled_time"),
+        F.when(ok, _side(v, "delay", "bigint")).alias("delay"),
+        "reason", "raw",
     )
-    rejected = checked.where(F.col("reason").isNotNull()).select("response_id", "record_index", "reason", "raw")
-    return valid, rejected.unionByName(body_rejects)
+    return out.unionByName(body_rejects, allowMissingColumns=True)
+
+
+def valid_part(checked: DataFrame) -> DataFrame:
+    """The validated records of a checked table."""
+    return checked.where(F.col("reason").isNull()).select(*VALID_COLUMNS)
+
+
+def rejected_part(checked: DataFrame) -> DataFrame:
+    """The rejects of a checked table, with their reasons."""
+    return checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
+def classify_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid records in the flat validated form, and every reject with its reason."""
+    checked = check_records(responses)
+    return valid_part(checked), rejected_part(checked)
 
 
 def unknown_fields(responses: DataFrame, known=FLIGHT_RECORD_KEYS) -> DataFrame:

@@ -8,7 +8,6 @@ reference statements of the same results for DuckDB, used by the tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contrail.operators import flights, reports, routes
 from contrail.plans.sql_fragments import FLIGHT_EVENTS_SQL, with_events

@@ -10,7 +10,6 @@ checkpoint folder, so the landed tables are never changed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contrail.operators import flights, loads, routes
 from contrail.plans.sql_fragments import ARRIVAL_FACT_SQL, DEPARTURE_FACT_SQL

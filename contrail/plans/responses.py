@@ -8,6 +8,7 @@ every array element or non-blank line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import responses
 from contrail.plans.sql_fragments import event_time_sql
@@ -15,26 +16,38 @@ from contrail.schemas import FLIGHT_RECORD_KEYS
 from contrail.session import work_dir
 from contrail.sources.tables import read_table
 
+RESPONSE_SCHEMA = "response_id bigint, file_path string, fetched_at timestamp_ntz, http_status int, body string"
+
 
 def validate_responses(raw: DataFrame, out_dir: str) -> dict:
-    """Write the validated records and the quarantine of rejects under ``out_dir``; returns their paths."""
-    valid, rejected = responses.classify_records(raw)
-    paths = {"validated": f"{out_dir}/validated", "quarantine": f"{out_dir}/quarantine"}
-    valid.write.mode("overwrite").parquet(paths["validated"])
-    rejected.write.mode("overwrite").parquet(paths["quarantine"])
-    return paths
+    """Write the validated records and the quarantine of rejects under ``out_dir``; returns their paths.
+
+    Bodies are parsed and checked once: the checked records are written as one table
+    partitioned by validity, whose two partitions are the validated table and the
+    quarantine.
+    """
+    checked = responses.check_records(raw).withColumn("valid", F.col("reason").isNull())
+    checked.write.mode("overwrite").partitionBy("valid").parquet(f"{out_dir}/checked")
+    return {"validated": f"{out_dir}/checked/valid=true", "quarantine": f"{out_dir}/checked/valid=false",
+            "checked": f"{out_dir}/checked"}
+
+
+def _read_checked(spark: SparkSession, paths: dict, valid: bool) -> DataFrame:
+    schema = responses.check_records(spark.createDataFrame([], RESPONSE_SCHEMA)).schema.add("valid", "boolean")
+    table = spark.read.schema(schema).parquet(paths["checked"]).where(F.col("valid") == valid)
+    return responses.valid_part(table) if valid else responses.rejected_part(table)
 
 
 def parse_flight_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid flight records of the raw response bodies, after writing them and their rejects."""
     paths = validate_responses(read_table(spark, base_dir, "flight_responses"), work_dir(spark, "responses"))
-    return spark.read.parquet(paths["validated"])
+    return _read_checked(spark, paths, True)
 
 
 def rejected_flight_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined response content with a reason per rejected record or body."""
     paths = validate_responses(read_table(spark, base_dir, "flight_responses"), work_dir(spark, "responses"))
-    return spark.read.parquet(paths["quarantine"])
+    return _read_checked(spark, paths, False)
 
 
 def unknown_fields_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,6 +38,17 @@ class BuildReport:
     paths: dict
 
 
+def _write_audit(recon: DataFrame, profile: DataFrame, out_dir: str, name: str, paths: dict) -> None:
+    """Write the count reconciliation and NULL profile of a conformance build as small audit tables.
+
+    A mismatch is recorded in the table; it does not stop the build.
+    """
+    paths[f"{name}_reconciliation"] = f"{out_dir}/audit/{name}_reconciliation"
+    paths[f"{name}_null_profile"] = f"{out_dir}/audit/{name}_null_profile"
+    recon.write.mode("overwrite").parquet(paths[f"{name}_reconciliation"])
+    profile.write.mode("overwrite").parquet(paths[f"{name}_null_profile"])
+
+
 def build_arrival_star(raw: DataFrame, out_dir: str, fmt: str = "parquet") -> BuildReport:
     """Arrival records to conformance table, arrival fact, three dimensions and curated exports.
 
@@ -52,6 +63,7 @@ def build_arrival_star(raw: DataFrame, out_dir: str, fmt: str = "parquet") -> Bu
         ("conformance", "arrivals"), ("standardized", "arrival_fact"), ("standardized", "airline_dim"),
         ("standardized", "airport_dim"), ("standardized", "flight_dim"))}
     write_layer(arrivals, paths["arrivals"], fmt)
+    _write_audit(recon, profile, out_dir, "arrivals", paths)
     tables = {
         "arrival_fact": flights.arrival_fact(merged),
         "airline_dim": flights.airline_dim(merged),
@@ -75,6 +87,7 @@ def build_departure_fact(raw: DataFrame, out_dir: str, fmt: str = "parquet") ->
     profile = quality.null_profile(departures, quality.RAW_COLUMNS)
     paths = {"departures": f"{out_dir}/conformance/departures", "departure_fact": f"{out_dir}/standardized/departure_fact"}
     write_layer(departures, paths["departures"], fmt)
+    _write_audit(recon, profile, out_dir, "departures", paths)
     write_layer(flights.departure_fact(merged), paths["departure_fact"], fmt)
     paths["curated_departure_fact"] = f"{out_dir}/curated/departure_fact"
     export_parquet(raw.sparkSession.read.format(fmt).load(paths["departure_fact"]), paths["curated_departure_fact"])

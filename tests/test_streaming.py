@@ -46,3 +46,20 @@ def test_weather_hourly_restart_with_corrections(spark, sf0001, scratch):
     _land(obs.where(F.col("ingested_at") < cut), landing, 2, 2)
     final = run_weather_hourly(spark, landing, out, files_per_batch=1)
     assert _same(final, load_weather_hourly(spark, sf0001))
+
+
+def test_response_validation_restart_counts_each_response_once(spark, sf0001, scratch):
+    from contrail.operators.responses import classify_records
+    from contrail.streaming.responses import read_checked, run_response_validation
+
+    responses = spark.read.parquet(f"{sf0001}/flight_responses.parquet")
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    cut = F.lit("2024-06-01").cast("timestamp_ntz")
+    _land(responses.where(F.col("fetched_at") < cut), landing, 1, 2)
+    run_response_validation(spark, landing, out, files_per_batch=1)
+    _land(responses.where(F.col("fetched_at") >= cut), landing, 2, 2)
+    run_response_validation(spark, landing, out, files_per_batch=1)
+    valid = run_response_validation(spark, landing, out)
+    expected_valid, expected_rejected = classify_records(responses)
+    assert _same(valid, expected_valid)
+    assert _same(read_checked(spark, os.path.join(out, "checked"), False), expected_rejected)
