@@ -39,6 +39,11 @@ def normalize_code(c: Column | str) -> Column:
     return F.lower(F.trim(_col(c)))
 
 
+def normalize_airport(c: Column | str) -> Column:
+    """Airport codes of weather and flight feeds made comparable (lower case, no surrounding blanks)."""
+    return normalize_code(c)
+
+
 def strip_whitespace(c: Column | str) -> Column:
     """Remove surrounding white space of any kind (blanks, tabs, line breaks)."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")

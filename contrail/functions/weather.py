@@ -71,3 +71,8 @@ def daily_condition(precipitation: Column | str, wind: Column | str) -> Column:
         .when(w_ok & (w >= WIND_SPEED_KMH), F.lit("wind"))
         .otherwise(F.lit("clear"))
     )
+
+
+def explode_observations(c: Column | str) -> Column:
+    """One row per element of an observation array; an empty or NULL array gives no row."""
+    return F.explode(_col(c))

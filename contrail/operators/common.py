@@ -30,3 +30,32 @@ def null_safe_equal(left: DataFrame, right: DataFrame, keys) -> Column:
 def all_present(columns) -> Column:
     """True when none of the columns is NULL."""
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+
+
+def drop_incomplete(df: DataFrame, subset=None) -> DataFrame:
+    """Rows with no NULL (or NaN) in any column, or in the ``subset`` columns."""
+    return df.dropna(subset=list(subset) if subset else None)
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Exact duplicates removed (NULL equal to NULL); Spark de-duplicates map-side first."""
+    return df.distinct()
+
+
+def dedupe_by_key(df: DataFrame, keys, order=None) -> DataFrame:
+    """One row per key (NULL equal to NULL): the row with the smallest ``order`` values, then the smallest row.
+
+    ``order`` lists columns or expressions whose smallest values win (negate a number to
+    prefer its largest). The survivor is chosen with a ``min_by`` aggregation, which
+    Spark combines map-side, so a hot key costs one partial row per task; the choice is
+    repeatable, unlike ``dropDuplicates``.
+    """
+    cols = list(df.columns)
+    rank = F.struct(*[F.col(c) if isinstance(c, str) else c for c in (order or [])], *cols)
+    best = df.groupBy(*keys).agg(F.min_by(F.struct(*cols), rank).alias("_row"))
+    return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
+def merge_batches(dfs) -> DataFrame:
+    """UNION ALL of tables by column name; missing columns (nested fields too) become NULL."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), list(dfs))

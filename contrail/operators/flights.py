@@ -18,45 +18,83 @@ DEPARTURE_STATUS = "active"
 ARRIVAL_STATUS = "landed"
 
 
+def flatten(df: DataFrame, mapping) -> DataFrame:
+    """Select nested fields under flat names: ``mapping`` is (name, dotted path or Column) pairs, in order."""
+    items = mapping.items() if isinstance(mapping, dict) else mapping
+    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(name) for name, src in items])
+
+
+def filter_status(df: DataFrame, direction: str, statuses) -> DataFrame:
+    """Records of one board direction whose status is one of ``statuses`` (exact text)."""
+    return df.where((F.col("type") == direction) & F.col("status").isin(*statuses))
+
+
+def filter_airport(fact: DataFrame, column: str, codes) -> DataFrame:
+    """Fact rows whose airport column is one of ``codes``, compared as stored (case matters)."""
+    return fact.where(F.col(column).isin(*codes))
+
+
+def tag_direction(df: DataFrame, direction: str, drop=()) -> DataFrame:
+    """Drop scratch columns and add the constant ``type`` column naming the direction."""
+    return df.drop(*drop).withColumn("type", F.lit(direction))
+
+
 def _board_filter(direction: str, status: str) -> Column:
     return (F.col("type") == direction) & (F.col("status") == status)
 
 
+# Fact columns in order: (output name, source field, how it is read).
+ARRIVAL_FACT_FIELDS = (
+    ("codeshared_airline_iatacode", "codeshared.airline.iataCode", "text"),
+    ("codeshared_flight_iatanumber", "codeshared.flight.iataNumber", "text"),
+    ("flight_iatanumber", "flight.iataNumber", "text"),
+    ("arrival_actualtime", "arrival.actualTime", "time"),
+    ("arrival_estimatedtime", "arrival.estimatedTime", "time"),
+    ("arrival_gate", "arrival.gate", "text"),
+    ("arrivalairport_iatacode", "arrival.iataCode", "text"),
+    ("arrival_estimatedrunway", "arrival.estimatedRunway", "text"),
+    ("arrival_actualrunway", "arrival.actualRunway", "text"),
+    ("arrival_delay", "arrival.delay", "minutes"),
+    ("arrival_scheduledtime", "arrival.scheduledTime", "time"),
+)
+
+DEPARTURE_FACT_FIELDS = (
+    ("codeshared_airline_iatacode", "codeshared.airline.iataCode", "text"),
+    ("codeshared_flight_iatanumber", "codeshared.flight.iataNumber", "text"),
+    ("flight_iatanumber", "flight.iataNumber", "text"),
+    ("departure_actualtime", "departure.actualTime", "time"),
+    ("departure_estimatedtime", "departure.estimatedTime", "time"),
+    ("departure_scheduledtime", "departure.scheduledTime", "time"),
+    ("departure_gate", "departure.gate", "text"),
+    ("departureairport_iatacode", "departure.iataCode", "text"),
+    ("departure_estimatedrunway", "departure.estimatedRunway", "text"),
+    ("departure_actualrunway", "departure.actualRunway", "text"),
+    ("departure_delay", "departure.delay", "minutes"),
+)
+
+
+def _read_field(path: str, how: str) -> Column:
+    if how == "time":
+        return parse_event_time(F.col(path))
+    if how == "minutes":
+        return F.col(path).cast("bigint")
+    return F.col(path)
+
+
+def fact_mapping(fields) -> list:
+    """(name, Column) pairs for :func:`flatten` from a fact's field list."""
+    return [(name, _read_field(path, how)) for name, path, how in fields]
+
+
 def arrival_fact(raw: DataFrame, status: str = ARRIVAL_STATUS) -> DataFrame:
     """Landed arrivals, one row per record (repeats kept), in the arrival fact's twelve columns."""
-    a = "arrival."
-    return raw.where(_board_filter("arrival", status)).select(
-        F.col("codeshared.airline.iataCode").alias("codeshared_airline_iatacode"),
-        F.col("codeshared.flight.iataNumber").alias("codeshared_flight_iatanumber"),
-        F.col("flight.iataNumber").alias("flight_iatanumber"),
-        parse_event_time(F.col(a + "actualTime")).alias("arrival_actualtime"),
-        parse_event_time(F.col(a + "estimatedTime")).alias("arrival_estimatedtime"),
-        F.col(a + "gate").alias("arrival_gate"),
-        F.col(a + "iataCode").alias("arrivalairport_iatacode"),
-        F.col(a + "estimatedRunway").alias("arrival_estimatedrunway"),
-        F.col(a + "actualRunway").alias("arrival_actualrunway"),
-        F.col(a + "delay").cast("bigint").alias("arrival_delay"),
-        parse_event_time(F.col(a + "scheduledTime")).alias("arrival_scheduledtime"),
-        F.lit("arrival").alias("type"),
-    )
+    landed = filter_status(raw, "arrival", [status])
+    return tag_direction(flatten(landed, fact_mapping(ARRIVAL_FACT_FIELDS)), "arrival")
 
 
 def departure_fact(raw: DataFrame, status: str = DEPARTURE_STATUS) -> DataFrame:
     """Active departures, one row per record (repeats kept), in the departure fact's eleven columns."""
-    d = "departure."
-    return raw.where(_board_filter("departure", status)).select(
-        F.col("codeshared.airline.iataCode").alias("codeshared_airline_iatacode"),
-        F.col("codeshared.flight.iataNumber").alias("codeshared_flight_iatanumber"),
-        F.col("flight.iataNumber").alias("flight_iatanumber"),
-        parse_event_time(F.col(d + "actualTime")).alias("departure_actualtime"),
-        parse_event_time(F.col(d + "estimatedTime")).alias("departure_estimatedtime"),
-        parse_event_time(F.col(d + "scheduledTime")).alias("departure_scheduledtime"),
-        F.col(d + "gate").alias("departure_gate"),
-        F.col(d + "iataCode").alias("departureairport_iatacode"),
-        F.col(d + "estimatedRunway").alias("departure_estimatedrunway"),
-        F.col(d + "actualRunway").alias("departure_actualrunway"),
-        F.col(d + "delay").cast("bigint").alias("departure_delay"),
-    )
+    return flatten(filter_status(raw, "departure", [status]), fact_mapping(DEPARTURE_FACT_FIELDS))
 
 
 def board_side(field: str) -> Column:

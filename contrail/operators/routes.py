@@ -31,13 +31,14 @@ def handle_nulls(events: DataFrame, required=("actual_time",),
     return events.dropna(subset=list(required)).fillna(dict(defaults))
 
 
-def match_flights(dep: DataFrame, arr: DataFrame, origin: str, destination: str) -> DataFrame:
+def match_flights(dep: DataFrame, arr: DataFrame, origin: str, destination: str, condition=None) -> DataFrame:
     """Pair departures at ``origin`` with arrivals at ``destination`` of the same number and day.
 
     Every pair is a result row, so repeated inputs multiply. Each side is first reduced
     to distinct (number, day, time, delay) rows with a multiplicity, the join runs on
     those, and the multiplicities are expanded at the end: repeated records cost no
     join work, and the join key includes the day, spreading busy numbers over many keys.
+    ``condition`` optionally filters the pairs by their output columns.
     """
     d = (dep.where((F.col("departureairport_iatacode") == origin) & F.col("flight_iatanumber").isNotNull()
                    & F.col("departure_scheduledtime").isNotNull())
@@ -50,6 +51,8 @@ def match_flights(dep: DataFrame, arr: DataFrame, origin: str, destination: str)
                   "arrival_scheduledtime", "arrival_delay")
          .agg(F.count(F.lit(1)).alias("_m")))
     pairs = d.join(a, (d["flight_iatanumber"] == a["_f"]) & (d["_day"] == a["_aday"]), "inner")
+    if condition is not None:
+        pairs = pairs.where(condition)
     expanded = pairs.withColumn("_k", F.explode(F.array_repeat(F.lit(0), (F.col("_n") * F.col("_m")).cast("int"))))
     return expanded.select("flight_iatanumber", "departure_scheduledtime", "departure_delay",
                            "arrival_scheduledtime", "arrival_delay")

@@ -49,3 +49,19 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.mode("append").save()
+
+
+def promote_tables(spark, src_dir: str, dst_dir: str, names, transform=None, src_fmt: str = "parquet",
+                   files: int | None = 1) -> dict:
+    """Copy each named table of one layer to the next under the same name, optionally transformed.
+
+    ``transform`` maps a table name and its DataFrame to the DataFrame to write (for
+    example casting text dates). Returns the rows written per table.
+    """
+    written = {}
+    for name in names:
+        df = spark.read.format(src_fmt).load(f"{src_dir}/{name}")
+        if transform is not None:
+            df = transform(name, df)
+        written[name] = export_parquet(df, f"{dst_dir}/{name}", files=files)
+    return written

@@ -109,3 +109,13 @@ def test_new_rows_null_safe(spark):
     got = routes.new_rows(spark.createDataFrame(rows, schema), spark.createDataFrame(existing, schema),
                           ["flight_iatanumber", "departureairport_iatacode", "departure_scheduledtime"]).collect()
     assert sorted(r.flight_iatanumber for r in got) == ["a", "a"]
+
+
+def test_match_flights_condition_filters_pairs(spark):
+    from pyspark.sql import functions as F
+
+    deps = [dep("xd1", "lax", 5, delay=10), dep("xd2", "lax", 5, delay=50)]
+    arrs = [arr("xd1", "sfo", 5, delay=5), arr("xd2", "sfo", 5, delay=60)]
+    d, a = spark.createDataFrame(deps, DEP_SCHEMA), spark.createDataFrame(arrs, ARR_SCHEMA)
+    got = routes.match_flights(d, a, "lax", "sfo", condition=F.col("arrival_delay") > F.col("departure_delay"))
+    assert [r.flight_iatanumber for r in got.collect()] == ["xd2"]
