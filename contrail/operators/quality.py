@@ -40,11 +40,29 @@ def reconcile_counts(file_counts: DataFrame, merged: DataFrame) -> DataFrame:
                          (exp == act).alias("matches"))
 
 
-def null_profile(df: DataFrame, columns=None) -> DataFrame:
-    """NULL count per top-level column in one pass; a struct counts only when wholly NULL."""
-    cols = list(columns or df.columns)
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    return counts.unpivot([], cols, "column_name", "null_count")
+def null_profile(df: DataFrame, columns=None, nested: bool = False) -> DataFrame:
+    """NULL count per column in one pass.
+
+    By default per top-level column, where a struct counts only when wholly NULL. With
+    ``nested`` every struct member is profiled too, under its dotted name (a member
+    counts as NULL also when its parent struct is NULL).
+    """
+    from pyspark.sql import types as T
+
+    def paths(schema: T.StructType, prefix: str = ""):
+        for field in schema.fields:
+            name = f"{prefix}{field.name}"
+            yield name
+            if nested and isinstance(field.dataType, T.StructType):
+                yield from paths(field.dataType, f"{name}.")
+
+    top = list(columns or df.columns)
+    selected = T.StructType([f for f in df.schema.fields if f.name in top])
+    cols = list(paths(selected))
+    aliases = [c.replace(".", "__") for c in cols]
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(a) for c, a in zip(cols, aliases)])
+    out = counts.unpivot([], aliases, "column_name", "null_count")
+    return out.withColumn("column_name", F.regexp_replace("column_name", "__", "."))
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from contrail.schemas import FLIGHT_RECORD
 from contrail.session import table_path
 
 
@@ -57,3 +59,19 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
                   .option("numPartitions", num_partitions))
     df = reader.load()
     return df.select(*columns) if columns else df
+
+
+def read_landed_records(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Landed flight-record JSON files as the raw record table, with the file and request of each record.
+
+    Files are read in one scan under the declared record schema. ``file_path`` comes
+    from the scan's file metadata (the part after ``raw/``, or the whole path) and
+    ``request_id`` from the file name ``{request_id}.json``.
+    """
+    records = read_json_dir(spark, path, FLIGHT_RECORD, multiline)
+    full = F.col("_metadata.file_path")
+    relative = F.regexp_extract(full, r"(raw/.*)$", 1)
+    file_path = F.when(relative != "", relative).otherwise(full)
+    request_id = F.regexp_extract(full, r"([0-9]+)\.json$", 1).try_cast("bigint")
+    return records.select(file_path.alias("file_path"), request_id.alias("request_id"),
+                          *[F.col(f.name) for f in FLIGHT_RECORD.fields])

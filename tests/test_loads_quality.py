@@ -107,3 +107,10 @@ def test_dedupe_is_independent_of_partitioning(spark):
     assert len(a) == events.select(*quality.EVENT_KEY).distinct().count()
     assert list(events.columns) == list(FLIGHT_EVENT_COLUMNS)
     assert events.agg(F.count(F.lit(1))).first()[0] >= len(a)
+
+
+def test_nested_null_profile_counts_members(spark):
+    rows = [_record(arrival={"iataCode": "lax", "gate": None}), _record(arrival=None)]
+    df = spark.createDataFrame(rows, LANDED_FLIGHT_RECORD)
+    got = {r.column_name: r.null_count for r in quality.null_profile(df, ["arrival"], nested=True).collect()}
+    assert got["arrival"] == 1 and got["arrival.gate"] == 2 and got["arrival.iataCode"] == 1

@@ -56,3 +56,16 @@ def test_export_rerun_replaces(spark, scratch):
     assert export_parquet(spark.range(5), path) == 5
     assert export_parquet(spark.range(3), path) == 3
     assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 1
+
+
+def test_landed_json_records_carry_file_and_request(spark, scratch):
+    base = os.path.join(scratch, "raw", "flights", "arrivals", "LAX", "2024-01-05")
+    _write(os.path.join(base, "17.json"), json.dumps(REC) + "\n" + json.dumps(REC) + "\n")
+    _write(os.path.join(base, "18.json"), json.dumps(dict(REC, status="active")) + "\n")
+    from contrail.sources.tables import read_landed_records
+
+    got = read_landed_records(spark, os.path.join(scratch, "raw")).collect()
+    assert sorted((r.file_path, r.request_id, r.status) for r in got) == [
+        ("raw/flights/arrivals/LAX/2024-01-05/17.json", 17, "landed"),
+        ("raw/flights/arrivals/LAX/2024-01-05/17.json", 17, "landed"),
+        ("raw/flights/arrivals/LAX/2024-01-05/18.json", 18, "active")]
