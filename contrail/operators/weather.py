@@ -14,16 +14,18 @@ HOURLY_MEASURES = ("temperature", "wind_speed", "humidity", "precipitation_type"
 WEATHER_HOURLY_COLUMNS = ("airport_code", "obs_date", "obs_hour", "observed_at") + HOURLY_MEASURES + ("condition",)
 
 
-def hourly_candidates(observations: DataFrame) -> DataFrame:
+def hourly_candidates(observations: DataFrame, measures=HOURLY_MEASURES) -> DataFrame:
     """Observations keyed by normalized airport, date and hour, with the columns that rank them.
 
-    Rows without a usable airport code are left out; condition tags are normalized.
+    Only the ``measures`` asked for are carried, so a job that needs just the condition
+    reads just that column. Rows without a usable airport code are left out; condition
+    tags are normalized.
     """
     return observations.select(
         normalize_code(F.col("airport_code")).alias("airport_code"),
         F.to_date("observed_at").alias("obs_date"),
         F.hour("observed_at").alias("obs_hour"),
-        "observed_at", *HOURLY_MEASURES,
+        "observed_at", *measures,
         condition_label(F.col("condition")).alias("condition"),
         "ingested_at", "obs_id",
     ).where(F.col("airport_code").isNotNull() & (F.col("airport_code") != ""))
@@ -42,13 +44,15 @@ def reduce_hourly(candidates: DataFrame) -> DataFrame:
     return best.select("airport_code", "obs_date", "obs_hour", *[F.col(f"w.{c}").alias(c) for c in cols])
 
 
-def weather_hourly(observations: DataFrame) -> DataFrame:
+def weather_hourly(observations: DataFrame, measures=HOURLY_MEASURES) -> DataFrame:
     """One observation per airport and hour, the grain flights are matched on.
 
     Copies share an ``obs_id`` and so change nothing; corrections (a later
-    ``ingested_at`` for the same time) replace the earlier observation.
+    ``ingested_at`` for the same time) replace the earlier observation. The winner does
+    not depend on ``measures``, which only chooses the columns carried along.
     """
-    return reduce_hourly(hourly_candidates(observations)).select(*WEATHER_HOURLY_COLUMNS)
+    reduced = reduce_hourly(hourly_candidates(observations, measures))
+    return reduced.select(*[c for c in WEATHER_HOURLY_COLUMNS if c in reduced.columns])
 
 
 def route_from_path(path_col) -> F.Column:
@@ -110,14 +114,15 @@ def weather_dim(observations: DataFrame, adverse=ADVERSE_CONDITIONS) -> DataFram
 def time_dim(raw: DataFrame) -> DataFrame:
     """Calendar breakdown of every hour between the earliest and latest scheduled hour of the records.
 
-    The span is found with one global min/max aggregate; the hours are generated with
+    The span comes from one global min/max aggregate over both scheduled times (it is
+    combined map-side, so each task sends one partial row). Flooring to the hour is
+    monotonic, so it is applied to the two extremes only. The hours are generated with
     ``sequence`` from that single row, so no data is collected to the driver.
     """
-    hours = raw.select(F.explode(F.array(
-        floor_to_hour(parse_event_time(F.col("departure.scheduledTime"))),
-        floor_to_hour(parse_event_time(F.col("arrival.scheduledTime"))),
-    )).alias("h"))
-    span = hours.agg(F.min("h").alias("lo"), F.max("h").alias("hi")).where(F.col("lo").isNotNull())
+    dep = parse_event_time(F.col("departure.scheduledTime"))
+    arr = parse_event_time(F.col("arrival.scheduledTime"))
+    span = raw.agg(F.least(F.min(dep), F.min(arr)).alias("lo"), F.greatest(F.max(dep), F.max(arr)).alias("hi"))
+    span = span.where(F.col("lo").isNotNull()).select(floor_to_hour("lo").alias("lo"), floor_to_hour("hi").alias("hi"))
     grid = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
     h = F.col("hour_start")
     return grid.select(

@@ -12,20 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import enrich, reports
-from contrail.operators.weather import weather_dim, weather_hourly
+from contrail.operators.weather import HOURLY_MEASURES, weather_dim, weather_hourly
 from contrail.plans.events import load_flight_events
 from contrail.plans.sql_fragments import ENRICHED_FACT_SQL, WEATHER_HOURLY_SQL, with_enriched, with_events
 from contrail.sources.tables import read_table
 
 
-def load_weather_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Observations of ``base_dir`` normalized to one row per airport and hour."""
-    return weather_hourly(read_table(spark, base_dir, "weather_hourly"))
+def load_weather_hourly(spark: SparkSession, base_dir: str, measures=HOURLY_MEASURES) -> DataFrame:
+    """Observations of ``base_dir`` normalized to one row per airport and hour, with the chosen measures."""
+    return weather_hourly(read_table(spark, base_dir, "weather_hourly"), measures)
 
 
 def load_enriched_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flight events with their hour's weather and the delay features."""
-    return enrich.enriched_fact(load_flight_events(spark, base_dir), load_weather_hourly(spark, base_dir))
+    """Flight events with their hour's weather and the delay features (only the condition is read)."""
+    return enrich.enriched_fact(load_flight_events(spark, base_dir), load_weather_hourly(spark, base_dir, ()))
 
 
 def weather_hourly_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ FROM fact WHERE airport_code IS NOT NULL AND scheduled_time IS NOT NULL GROUP BY
 
 def weather_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Airport-hours with scheduled flights but no weather observation."""
-    return enrich.weather_coverage_gaps(load_flight_events(spark, base_dir), load_weather_hourly(spark, base_dir))
+    return enrich.weather_coverage_gaps(load_flight_events(spark, base_dir), load_weather_hourly(spark, base_dir, ()))
 
 
 WEATHER_COVERAGE_GAPS_SQL = with_events(f"""

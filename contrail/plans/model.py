@@ -73,5 +73,5 @@ def train_and_score(features: DataFrame) -> DataFrame:
 def delay_likelihood_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delay probability for every held-out departure of the de-duplicated flight-event table."""
     events = conformed_events(read_table(spark, base_dir, "flight_records"), read_table(spark, base_dir, "request_log"))
-    features = departure_features(events, load_weather_hourly(spark, base_dir)).checkpoint(eager=True)
+    features = departure_features(events, load_weather_hourly(spark, base_dir, ())).checkpoint(eager=True)
     return train_and_score(features)

@@ -41,3 +41,21 @@ def test_no_python_in_query_plans(spark, sf001):
 def test_enrichment_joins_keep_row_count(spark, sf001):
     assert (enrichment.weather_enriched_fact(spark, sf001).count()
             == events.flight_events_unified(spark, sf001).count())
+
+
+def test_route_reduction_scans_do_not_grow_with_routes(spark, sf001):
+    from contrail.operators import routes
+
+    raw = read_table(spark, sf001, "flight_records")
+    dep, arr = flights.departure_fact(raw), flights.arrival_fact(raw)
+    few = spark.createDataFrame([("lax", "sfo")], "origin string, destination string")
+    many = spark.createDataFrame([(o, d) for o in ("lax", "jfk", "ord", "atl", "las", "dfw")
+                                  for d in ("sfo", "lax", "mia", "mco", "fll")], "origin string, destination string")
+    scans = [_plan(routes.route_departures(dep, arr, r)).count("Scan parquet") for r in (few, many)]
+    assert scans[0] == scans[1] == 2
+
+
+def test_enriched_fact_prunes_weather_columns(spark, sf001):
+    plan = _plan(enrichment.weather_enriched_fact(spark, sf001))
+    weather_scan = [line for line in plan.split("\n") if "weather_hourly" in line and "ReadSchema" in line]
+    assert weather_scan and "humidity" not in weather_scan[0] and "visibility" not in weather_scan[0]
