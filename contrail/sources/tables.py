@@ -72,6 +72,6 @@ def read_landed_records(spark: SparkSession, path: str, multiline: bool = False)
     full = F.col("_metadata.file_path")
     relative = F.regexp_extract(full, r"(raw/.*)$", 1)
     file_path = F.when(relative != "", relative).otherwise(full)
-    request_id = F.regexp_extract(full, r"([0-9]+)\.json$", 1).try_cast("bigint")
+    request_id = F.regexp_extract(full, r"/([0-9]+)\.json$", 1).try_cast("bigint")
     return records.select(file_path.alias("file_path"), request_id.alias("request_id"),
                           *[F.col(f.name) for f in FLIGHT_RECORD.fields])
