@@ -117,7 +117,7 @@ def time_dim(raw: DataFrame) -> DataFrame:
     The span comes from one global min/max aggregate over both scheduled times (it is
     combined map-side, so each task sends one partial row). Flooring to the hour is
     monotonic, so it is applied to the two extremes only. The hours are generated with
-    ``sequence`` from that single row, so no data is collected to the driver.
+    ``sequence`` from that single row, so no data is collected to the Spark driver.
     """
     dep = parse_event_time(F.col("departure.scheduledTime"))
     arr = parse_event_time(F.col("arrival.scheduledTime"))

@@ -6,6 +6,7 @@ A job ``name`` in a plan module pairs with the module constant ``NAME_SQL``.
 from __future__ import annotations
 
 import importlib
+import os
 import pkgutil
 
 import pytest
@@ -29,3 +30,12 @@ def _pairs():
 @pytest.mark.parametrize("job,sql", _pairs())
 def test_job_matches_reference_sql(spark, sf001, job, sql):
     assert_matches(job(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("job,sql", _pairs())
+def test_job_matches_reference_sql_on_odd_rows(spark, job, sql):
+    """The same comparison on the small tables with NULLs, repeated rows and repeated keys, when present."""
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables next to the scale folders")
+    assert_matches(job(spark, odd), sql, odd)

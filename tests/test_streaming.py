@@ -63,3 +63,25 @@ def test_response_validation_restart_counts_each_response_once(spark, sf0001, sc
     expected_valid, expected_rejected = classify_records(responses)
     assert _same(valid, expected_valid)
     assert _same(read_checked(spark, os.path.join(out, "checked"), False), expected_rejected)
+
+
+def test_weather_delay_alerts_stream_matches_batch(spark, sf001, scratch):
+    from contrail.plans.enrichment import weather_delay_alerts
+    from contrail.streaming.alerts import run_weather_delay_alerts
+
+    records = spark.read.parquet(f"{sf001}/flight_records.parquet")
+    requests = spark.read.parquet(f"{sf001}/request_log.parquet")
+    observations = spark.read.parquet(f"{sf001}/weather_hourly.parquet")
+    flights, weather = os.path.join(scratch, "flights"), os.path.join(scratch, "weather")
+    out = os.path.join(scratch, "out")
+    cut = F.lit("2024-05-01").cast("timestamp_ntz")
+    late = requests.where(F.col("requested_at") >= cut).select("request_id")
+    _land(records.join(late, "request_id", "left_anti"), flights, 1, 2)
+    _land(observations.where(F.col("ingested_at") < cut), weather, 1, 2)
+    run_weather_delay_alerts(spark, flights, weather, out, files_per_batch=1)
+    _land(records.join(late, "request_id", "left_semi"), flights, 2, 2)
+    _land(observations.where(F.col("ingested_at") >= cut), weather, 2, 2)
+    final = run_weather_delay_alerts(spark, flights, weather, out, files_per_batch=1)
+    expected = weather_delay_alerts(spark, sf001)
+    assert final.count() > 0
+    assert _same(final.select(*expected.columns), expected)
