@@ -15,6 +15,8 @@ from contrail.operators import enrich, reports
 from contrail.operators.weather import HOURLY_MEASURES, weather_dim, weather_hourly
 from contrail.plans.events import load_flight_events
 from contrail.plans.sql_fragments import ENRICHED_FACT_SQL, WEATHER_HOURLY_SQL, with_enriched, with_events
+from contrail.session import work_dir
+from contrail.sources.sinks import export_parquet, publish
 from contrail.sources.tables import read_table
 
 
@@ -29,16 +31,23 @@ def load_enriched_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weather_hourly_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One weather observation per airport and hour: the latest, corrections preferred."""
-    return load_weather_hourly(spark, base_dir)
+    """One weather observation per airport and hour, written partitioned by airport and date.
+
+    Re-running over data with late rows or corrections replaces the affected airport-days.
+    """
+    hourly = load_weather_hourly(spark, base_dir)
+    return publish(hourly, f"{work_dir(spark, 'weather_hourly')}/weather_hourly", ["airport_code", "obs_date"])
 
 
 WEATHER_HOURLY_NORMALIZED_SQL = WEATHER_HOURLY_SQL
 
 
 def weather_enriched_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every flight event with the weather at its airport and scheduled hour, plus delay features."""
-    return load_enriched_fact(spark, base_dir)
+    """Every flight event with the weather at its airport and scheduled hour, written as a table and curated Parquet."""
+    out = work_dir(spark, "enriched_fact")
+    fact = publish(load_enriched_fact(spark, base_dir), f"{out}/standardized/enriched_fact")
+    export_parquet(fact, f"{out}/curated/enriched_fact", files=None)
+    return fact
 
 
 WEATHER_ENRICHED_FACT_SQL = ENRICHED_FACT_SQL
@@ -47,9 +56,10 @@ _TOP_COLUMNS = ("origin", "destination", "rank", "flight_iata", "scheduled_time"
 
 
 def top_weather_departure_delays(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ten worst weather-related departure delays on each documented route."""
+    """The ten worst weather-related departure delays on each documented route, published as a report table."""
     fact = load_enriched_fact(spark, base_dir)
-    return reports.top_weather_delays(fact, "departure").select(*_TOP_COLUMNS)
+    report = reports.top_weather_delays(fact, "departure").select(*_TOP_COLUMNS)
+    return publish(report, f"{work_dir(spark, 'reports')}/top_weather_departure_delays")
 
 
 def top_weather_arrival_delays(spark: SparkSession, base_dir: str) -> DataFrame:

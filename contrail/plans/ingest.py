@@ -13,8 +13,14 @@ AS_OF = "2024-10-13 12:00:00"
 
 
 def date_range_check(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Validate the requested date ranges against the one-year look-back."""
-    return ingest.validate_date_ranges(read_table(spark, base_dir, "date_ranges"), as_of)
+    """Validate the requested date ranges against the one-year look-back.
+
+    Each row's result is also written as a JSON object holding only its present keys,
+    the form in which the check hands its answer to the request planner.
+    """
+    checked = ingest.validate_date_ranges(read_table(spark, base_dir, "date_ranges"), as_of).checkpoint(eager=True)
+    ingest.validation_json(checked).write.mode("overwrite").text(f"{work_dir(spark, 'date_range_check')}/results")
+    return checked
 
 
 _FORMS = (

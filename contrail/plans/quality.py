@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import flights, quality
 from contrail.plans.sql_fragments import board_side_sql, event_time_sql
+from contrail.session import work_dir
 from contrail.sources.tables import read_table
 
 
@@ -98,9 +99,17 @@ GROUP BY airport, direction
 """
 
 
-def ingestion_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every fetch attempt with the number of records it ingested."""
-    return quality.ingestion_audit(read_table(spark, base_dir, "request_log"), _records(spark, base_dir))
+def ingestion_audit(spark: SparkSession, base_dir: str, monitoring_path: str | None = None) -> DataFrame:
+    """Every fetch attempt with the number of records it ingested, appended to the monitoring table.
+
+    Returns this run's audit rows. ``monitoring_path`` defaults to a fresh folder under
+    the shared checkpoint folder.
+    """
+    audit = quality.ingestion_audit(read_table(spark, base_dir, "request_log"), _records(spark, base_dir))
+    audit = audit.checkpoint(eager=True)
+    target = monitoring_path or f"{work_dir(spark, 'monitoring')}/ingestion_audit"
+    audit.write.mode("append").parquet(target)
+    return audit
 
 
 INGESTION_AUDIT_SQL = """

@@ -65,3 +65,19 @@ def promote_tables(spark, src_dir: str, dst_dir: str, names, transform=None, src
             df = transform(name, df)
         written[name] = export_parquet(df, f"{dst_dir}/{name}", files=files)
     return written
+
+
+def publish(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> DataFrame:
+    """Write a result table (replacing it, or appending with ``mode="append"``) and return it as stored.
+
+    Reading the stored table back cuts the lineage: later readers never recompute the job.
+    With ``partition_by``, partitions present in ``df`` are replaced and others are kept.
+    """
+    if partition_by:
+        if mode == "overwrite":
+            write_partitioned(df, path, list(partition_by))
+        else:
+            df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
