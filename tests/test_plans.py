@@ -19,19 +19,21 @@ def test_fact_scan_prunes_nested_columns_and_pushes_filters(spark, sf001):
 
 
 def test_top_k_is_bounded_before_the_shuffle(spark, sf001):
-    plan = _plan(enrichment.top_weather_departure_delays(spark, sf001))
+    from contrail.operators import reports
+
+    plan = _plan(reports.top_weather_delays(enrichment.load_enriched_fact(spark, sf001), "departure"))
     assert "WindowGroupLimit" in plan or "TakeOrderedAndProject" in plan
 
 
 def test_reports_aggregate_map_side(spark, sf001):
     for df in (events.route_delay_stats(spark, sf001), quality.late_status_updates(spark, sf001),
-               enrichment.weather_hourly_normalized(spark, sf001)):
+               enrichment.load_weather_hourly(spark, sf001)):
         plan = _plan(df)
         assert "partial_" in plan
 
 
 def test_no_python_in_query_plans(spark, sf001):
-    for df in (enrichment.weather_enriched_fact(spark, sf001), events.route_delay_distribution(spark, sf001),
+    for df in (enrichment.load_enriched_fact(spark, sf001), events.route_delay_distribution(spark, sf001),
                quality.duplicate_record_report(spark, sf001)):
         plan = _plan(df)
         for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
@@ -56,6 +58,6 @@ def test_route_reduction_scans_do_not_grow_with_routes(spark, sf001):
 
 
 def test_enriched_fact_prunes_weather_columns(spark, sf001):
-    plan = _plan(enrichment.weather_enriched_fact(spark, sf001))
+    plan = _plan(enrichment.load_enriched_fact(spark, sf001))
     weather_scan = [line for line in plan.split("\n") if "weather_hourly" in line and "ReadSchema" in line]
     assert weather_scan and "humidity" not in weather_scan[0] and "visibility" not in weather_scan[0]
