@@ -16,7 +16,10 @@ from contrail.sources.tables import read_table
 
 # Rank accuracy of the percentile sketch: relative rank error is 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
+# Relative standard deviation of the distinct-count sketch. At this precision the sketch has
+# 65,536 registers: large groups stay well within a 5% error, and small groups (a few hundred
+# values) fall in the sketch's linear-counting range, where collisions are rare enough that the
+# estimate is all but exact.
 DISTINCT_RSD = 0.005
 # Share of all records from which a flight number counts as heavy.
 HEAVY_SHARE = 0.01
