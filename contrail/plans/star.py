@@ -16,7 +16,7 @@ from contrail.operators import flights, quality
 from contrail.plans.sql_fragments import ARRIVAL_FACT_SQL, DEPARTURE_FACT_SQL
 from contrail.schemas import LANDED_FLIGHT_RECORD
 from contrail.session import work_dir
-from contrail.sources.sinks import export_parquet, write_layer
+from contrail.sources.sinks import export_parquet, files_for, write_layer
 from contrail.sources.tables import read_table
 
 
@@ -74,7 +74,8 @@ def build_arrival_star(raw: DataFrame, out_dir: str, fmt: str = "parquet") -> Bu
     for name, df in tables.items():
         write_layer(df, paths[name], fmt)
         curated = f"{out_dir}/curated/{name}"
-        export_parquet(spark.read.format(fmt).load(paths[name]), curated)
+        stored = spark.read.format(fmt).load(paths[name])
+        export_parquet(stored, curated, files=files_for(stored))
         paths[f"curated_{name}"] = curated
     return BuildReport(recon, profile, paths)
 
@@ -90,7 +91,8 @@ def build_departure_fact(raw: DataFrame, out_dir: str, fmt: str = "parquet") ->
     _write_audit(recon, profile, out_dir, "departures", paths)
     write_layer(flights.departure_fact(merged), paths["departure_fact"], fmt)
     paths["curated_departure_fact"] = f"{out_dir}/curated/departure_fact"
-    export_parquet(raw.sparkSession.read.format(fmt).load(paths["departure_fact"]), paths["curated_departure_fact"])
+    stored = raw.sparkSession.read.format(fmt).load(paths["departure_fact"])
+    export_parquet(stored, paths["curated_departure_fact"], files=files_for(stored))
     return BuildReport(recon, profile, paths)
 
 
@@ -194,9 +196,14 @@ LEFT JOIN flk ON fact.codeshared_flight_iatanumber = flk.k
 """
 
 
-def curated_exports(spark: SparkSession, tables: dict, out_dir: str, files: int | None = 1) -> DataFrame:
-    """Export each named table as curated Parquet (replacing earlier exports); one row of rows written per table."""
-    written = [(name, export_parquet(df, f"{out_dir}/{name}", files=files)) for name, df in tables.items()]
+def curated_exports(spark: SparkSession, tables: dict, out_dir: str, files: int | None = None) -> DataFrame:
+    """Export each named table as curated Parquet (replacing earlier exports); one row of rows written per table.
+
+    Each table is written as ``files`` files when given, else as many as its estimated
+    size needs (one for small tables), so a large table is never squeezed into one task.
+    """
+    written = [(name, export_parquet(df, f"{out_dir}/{name}", files=files or files_for(df)))
+               for name, df in tables.items()]
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 

@@ -69,3 +69,15 @@ def test_landed_json_records_carry_file_and_request(spark, scratch):
         ("raw/flights/arrivals/LAX/2024-01-05/17.json", 17, "landed"),
         ("raw/flights/arrivals/LAX/2024-01-05/17.json", 17, "landed"),
         ("raw/flights/arrivals/LAX/2024-01-05/18.json", 18, "active")]
+
+
+def test_export_file_count_follows_estimated_size(spark, sf001, scratch):
+    from contrail.sources.sinks import files_for
+
+    records = spark.read.parquet(f"{sf001}/flight_records.parquet")
+    assert files_for(records) == 1
+    many = files_for(records, bytes_per_file=64 * 1024)
+    assert many > 1
+    path = os.path.join(scratch, "export")
+    assert export_parquet(records, path, files=many) == records.count()
+    assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == many
