@@ -44,11 +44,6 @@ def normalize_airport(c: Column | str) -> Column:
     return normalize_code(c)
 
 
-def strip_whitespace(c: Column | str) -> Column:
-    """Remove surrounding white space of any kind (blanks, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-
-
 def to_day(c: Column | str) -> Column:
     """Date text ``yyyy-MM-dd`` as a date when it is a real date, else NULL."""
     s = _col(c)

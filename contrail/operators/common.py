@@ -22,14 +22,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def null_safe_equal(left: DataFrame, right: DataFrame, keys) -> Column:
-    """Join condition equating ``keys`` of two frames with NULL equal to NULL."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+def null_safe_equal(left: DataFrame, right: DataFrame, keys, right_keys=None) -> Column:
+    """Join condition equating ``keys`` of ``left`` with ``right_keys`` (default the same names), NULL equal to NULL.
 
-
-def all_present(columns) -> Column:
-    """True when none of the columns is NULL."""
-    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+    Spark plans such a condition as an equi-join on the keys, so it can still hash- or
+    broadcast-join.
+    """
+    pairs = zip(keys, right_keys or keys)
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[r]) for k, r in pairs])
 
 
 def drop_incomplete(df: DataFrame, subset=None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.times import normalize_code, parse_event_time
+from contrail.functions.times import normalize_airport, normalize_code, parse_event_time
 
 # Board statuses that make a record a completed movement of its direction.
 DEPARTURE_STATUS = "active"
@@ -118,8 +118,8 @@ def flight_events(raw: DataFrame, keep=()) -> DataFrame:
     destination for arrivals. Board-side fields come from the side named by ``type``.
     Columns named in ``keep`` (such as the landed file) are carried along at the end.
     """
-    origin = normalize_code(F.col("departure.iataCode"))
-    destination = normalize_code(F.col("arrival.iataCode"))
+    origin = normalize_airport(F.col("departure.iataCode"))
+    destination = normalize_airport(F.col("arrival.iataCode"))
     rows = raw.where(_board_filter("departure", DEPARTURE_STATUS) | _board_filter("arrival", ARRIVAL_STATUS))
     return rows.select(
         F.col("type").alias("direction"),

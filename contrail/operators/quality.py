@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.times import normalize_code, parse_event_time
+from contrail.operators.common import null_safe_equal
 from contrail.operators.flights import FLIGHT_EVENT_COLUMNS, board_side
 
 RAW_COLUMNS = ("file_path", "request_id", "type", "status", "departure", "arrival", "airline", "flight", "codeshared")
@@ -96,11 +97,7 @@ def duplicate_keys(df: DataFrame, keys) -> DataFrame:
     row per distinct version rather than a list of its copies.
     """
     key_counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).drop("_k")
-    cond = None
-    for k in keys:
-        term = df[k].eqNullSafe(key_counts[k])
-        cond = term if cond is None else cond & term
-    candidates = df.join(key_counts, cond, "left_semi")
+    candidates = df.join(key_counts, null_safe_equal(df, key_counts, keys), "left_semi")
     versions = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = versions.groupBy(*keys).agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_versions"))
     return per_key.select(*keys, "copies", (F.col("_versions") == 1).alias("identical"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.times import normalize_code
-from contrail.operators.common import bounded_broadcast
+from contrail.operators.common import bounded_broadcast, null_safe_equal
 
 
 def filter_routes(events: DataFrame, routes: DataFrame) -> DataFrame:
@@ -142,11 +142,7 @@ def new_rows(df: DataFrame, existing: DataFrame, keys, broadcast: bool = False)
     target = existing.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
     if broadcast:
         target = bounded_broadcast(target)
-    cond = None
-    for k in keys:
-        term = df[k].eqNullSafe(target[f"_t_{k}"])
-        cond = term if cond is None else cond & term
-    return df.join(target, cond, "left_anti")
+    return df.join(target, null_safe_equal(df, target, keys, [f"_t_{k}" for k in keys]), "left_anti")
 
 
 def delay_propagation(dep: DataFrame, arr: DataFrame, routes: DataFrame) -> DataFrame:

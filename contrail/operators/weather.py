@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.times import floor_to_hour, normalize_code, parse_event_time, to_day
-from contrail.functions.weather import ADVERSE_CONDITIONS, condition_label, daily_condition
+from contrail.functions.times import floor_to_hour, normalize_airport, parse_event_time, to_day
+from contrail.functions.weather import ADVERSE_CONDITIONS, condition_label, daily_condition, explode_observations
 
 HOURLY_MEASURES = ("temperature", "wind_speed", "humidity", "precipitation_type",
                    "precipitation_intensity", "visibility")
@@ -22,7 +22,7 @@ def hourly_candidates(observations: DataFrame, measures=HOURLY_MEASURES) -> Data
     tags are normalized.
     """
     return observations.select(
-        normalize_code(F.col("airport_code")).alias("airport_code"),
+        normalize_airport(F.col("airport_code")).alias("airport_code"),
         F.to_date("observed_at").alias("obs_date"),
         F.hour("observed_at").alias("obs_hour"),
         "observed_at", *measures,
@@ -70,7 +70,7 @@ def weather_daily(envelopes: DataFrame) -> DataFrame:
     Measures are renamed, not averaged; NULL and NaN are copied as they are.
     """
     rows = envelopes.select(route_from_path(F.col("file_path")).alias("route"),
-                            F.explode("data").alias("o"))
+                            explode_observations("data").alias("o"))
     return rows.select(
         "route",
         to_day(F.col("o.date")).alias("date"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.times import month_text
 from contrail.operators import flights, quality
-from contrail.operators.common import bounded_broadcast
+from contrail.operators.common import bounded_broadcast, null_safe_equal
 from contrail.plans.sql_fragments import FLIGHT_EVENTS_SQL
 from contrail.schemas import LANDED_FLIGHT_RECORD
 from contrail.session import work_dir
@@ -92,8 +92,7 @@ def refresh_partitions(records: DataFrame, requests: DataFrame, new_records: Dat
     """
     touched = bounded_broadcast(touched_partitions(new_records))
     events = conformed_events(records, requests)
-    cond = (events["airport_code"].eqNullSafe(touched["airport_code"])
-            & events["departure_month"].eqNullSafe(touched["departure_month"]))
-    rebuilt = events.join(touched, cond, "left_semi").checkpoint(eager=True)
+    rebuilt = events.join(touched, null_safe_equal(events, touched, PARTITION_COLUMNS), "left_semi")
+    rebuilt = rebuilt.checkpoint(eager=True)
     write_partitioned(rebuilt, table_path, PARTITION_COLUMNS)
     return rebuilt.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))

@@ -11,7 +11,7 @@ from contrail.plans.events import load_flight_events
 from contrail.plans.sql_fragments import with_events
 from contrail.session import work_dir
 from contrail.sources.sinks import replace_partitioned, write_layer, write_partitioned
-from contrail.sources.tables import read_table
+from contrail.sources.tables import read_layer, read_table
 
 
 def build_weather_daily(envelopes: DataFrame, out_dir: str, fmt: str = "parquet") -> dict:
@@ -31,7 +31,7 @@ def build_weather_daily(envelopes: DataFrame, out_dir: str, fmt: str = "parquet"
     conformed = envelopes.withColumn("route", route_from_path(F.col("file_path")))
     replace_partitioned(conformed, paths["conformance"], ["route"], fmt)
     write_layer(weather_daily(envelopes), paths["standardized"], fmt)
-    standardized = spark.read.format(fmt).load(paths["standardized"])
+    standardized = read_layer(spark, paths["standardized"], fmt)
     write_partitioned(standardized, paths["curated"], ["route"])
     standardized.hint("rebalance", "route").write.mode("append").partitionBy("route").parquet(paths["serving"])
     return paths

@@ -17,7 +17,7 @@ from contrail.plans.sql_fragments import ARRIVAL_FACT_SQL, DEPARTURE_FACT_SQL
 from contrail.schemas import LANDED_FLIGHT_RECORD
 from contrail.session import work_dir
 from contrail.sources.sinks import export_parquet, files_for, write_layer
-from contrail.sources.tables import read_table
+from contrail.sources.tables import read_layer, read_table
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def build_arrival_star(raw: DataFrame, out_dir: str, fmt: str = "parquet") -> Bu
     for name, df in tables.items():
         write_layer(df, paths[name], fmt)
         curated = f"{out_dir}/curated/{name}"
-        stored = spark.read.format(fmt).load(paths[name])
+        stored = read_layer(spark, paths[name], fmt)
         export_parquet(stored, curated, files=files_for(stored))
         paths[f"curated_{name}"] = curated
     return BuildReport(recon, profile, paths)
@@ -91,7 +91,7 @@ def build_departure_fact(raw: DataFrame, out_dir: str, fmt: str = "parquet") ->
     _write_audit(recon, profile, out_dir, "departures", paths)
     write_layer(flights.departure_fact(merged), paths["departure_fact"], fmt)
     paths["curated_departure_fact"] = f"{out_dir}/curated/departure_fact"
-    stored = raw.sparkSession.read.format(fmt).load(paths["departure_fact"])
+    stored = read_layer(raw.sparkSession, paths["departure_fact"], fmt)
     export_parquet(stored, paths["curated_departure_fact"], files=files_for(stored))
     return BuildReport(recon, profile, paths)
 

@@ -56,11 +56,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/contrail/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be handed to Python file APIs."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def table_path(base_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return os.path.join(base_dir, f"{name}.parquet")

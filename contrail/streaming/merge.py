@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators.common import bounded_broadcast
+from contrail.operators.common import bounded_broadcast, null_safe_equal
 from contrail.sources.sinks import write_partitioned
 
 
@@ -42,11 +42,7 @@ def merge_into_partitions(batch: DataFrame, target_path: str, partition_by: list
     if table_exists(spark, target_path):
         touched = bounded_broadcast(fresh.select(*partition_by).distinct())
         existing = spark.read.schema(schema).parquet(target_path)
-        cond = None
-        for c in partition_by:
-            term = existing[c].eqNullSafe(touched[c])
-            cond = term if cond is None else cond & term
-        existing = existing.join(touched, cond, "left_semi")
+        existing = existing.join(touched, null_safe_equal(existing, touched, partition_by), "left_semi")
         fresh = reduce(existing.unionByName(fresh.select(*existing.columns)))
     merged = fresh.checkpoint(eager=True)
     write_partitioned(merged, target_path, partition_by)

@@ -81,3 +81,13 @@ def test_export_file_count_follows_estimated_size(spark, sf001, scratch):
     path = os.path.join(scratch, "export")
     assert export_parquet(records, path, files=many) == records.count()
     assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == many
+
+
+def test_control_csv_keeps_texts(spark, scratch):
+    from contrail.sources.tables import read_control_csv
+
+    path = os.path.join(scratch, "ranges.csv")
+    _write(path, "start_date,end_date\n2024-01-05,02/06/2024\n1-5-2024,\n")
+    rows = read_control_csv(spark, path).collect()
+    assert [(r.start_date, r.end_date) for r in rows] == [("2024-01-05", "02/06/2024"), ("1-5-2024", None)]
+    assert dict(read_control_csv(spark, path).dtypes) == {"start_date": "string", "end_date": "string"}
