@@ -57,10 +57,14 @@ def join_daily_weather(departures: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def weather_coverage_gaps(events: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Airport-hours with scheduled flight events but no normalized weather row."""
-    ev = (events.where(F.col("airport_code").isNotNull() & F.col("scheduled_time").isNotNull())
-          .select("airport_code", F.to_date("scheduled_time").alias("date"),
-                  F.hour("scheduled_time").alias("hour")))
+    """Airport-hours with scheduled flight events but no normalized weather row.
+
+    Events are counted per airport-hour first (combined map-side), so the anti-join
+    works on one row per airport-hour rather than one per flight.
+    """
+    per_hour = (events.where(F.col("airport_code").isNotNull() & F.col("scheduled_time").isNotNull())
+                .groupBy("airport_code", F.to_date("scheduled_time").alias("date"),
+                         F.hour("scheduled_time").alias("hour"))
+                .agg(F.count(F.lit(1)).alias("events")))
     w = hourly.select(F.col("airport_code"), F.col("obs_date").alias("date"), F.col("obs_hour").alias("hour"))
-    return (ev.join(w, ["airport_code", "date", "hour"], "left_anti")
-            .groupBy("airport_code", "date", "hour").agg(F.count(F.lit(1)).alias("events")))
+    return per_hour.join(w, ["airport_code", "date", "hour"], "left_anti")
