@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.times import hour_bucket
-from contrail.functions.weather import ADVERSE_CONDITIONS, DELAYED_MINUTES, delay_category, is_weather_delay
+from contrail.functions.times import floor_to_hour, hour_bucket
+from contrail.functions.weather import ADVERSE_CONDITIONS, DELAYED_MINUTES, delay_category, is_delayed, is_weather_delay
+from contrail.operators.flights import flight_events
 
 ENRICHED_COLUMNS = ("direction", "flight_iata", "airport_code", "origin", "destination", "scheduled_time",
                     "delay_minutes", "timestamp_hour", "weather_condition", "is_weather_delay", "delay_category")
@@ -68,3 +69,28 @@ def weather_coverage_gaps(events: DataFrame, hourly: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("events")))
     w = hourly.select(F.col("airport_code"), F.col("obs_date").alias("date"), F.col("obs_hour").alias("hour"))
     return per_hour.join(w, ["airport_code", "date", "hour"], "left_anti")
+
+
+# Fewest delayed departures in an adverse-weather airport-hour that raise an alert.
+MIN_DELAYED = 3
+ALERT_COLUMNS = ("airport_code", "hour_start", "weather_condition", "delayed_departures")
+
+
+def delayed_counts(records: DataFrame, threshold: int = DELAYED_MINUTES) -> DataFrame:
+    """Delayed departures per airport and scheduled hour among the events of ``records`` (repeats counted)."""
+    deps = flight_events(records).where((F.col("direction") == "departure") & is_delayed("delay_minutes", threshold)
+                                        & F.col("airport_code").isNotNull() & F.col("scheduled_time").isNotNull())
+    return deps.groupBy("airport_code", floor_to_hour(F.col("scheduled_time")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("delayed"))
+
+
+def compute_alerts(counts: DataFrame, hourly: DataFrame, minimum: int = MIN_DELAYED,
+                   adverse=ADVERSE_CONDITIONS) -> DataFrame:
+    """Airport-hours with adverse weather and at least ``minimum`` delayed departures."""
+    totals = counts.groupBy("airport_code", "hour_start").agg(F.sum("delayed").alias("delayed_departures"))
+    w = hourly.where(F.col("condition").isin(*adverse)).select(
+        F.col("airport_code").alias("w_airport"), "obs_date", "obs_hour", F.col("condition").alias("weather_condition"))
+    cond = ((totals["airport_code"] == w["w_airport"]) & (F.to_date(totals["hour_start"]) == w["obs_date"])
+            & (F.hour(totals["hour_start"]) == w["obs_hour"]))
+    joined = totals.where(F.col("delayed_departures") >= minimum).join(w, cond, "inner")
+    return joined.select(*ALERT_COLUMNS)

@@ -211,17 +211,14 @@ FROM weather_hourly WHERE lower(trim(airport_code)) <> '' GROUP BY 1
 """
 
 
-def weather_delay_alerts(spark: SparkSession, base_dir: str, minimum: int = 3) -> DataFrame:
-    """Airport-hours where adverse weather coincides with at least ``minimum`` delayed departures (batch form)."""
-    from contrail.functions.times import floor_to_hour
-    from contrail.functions.weather import ADVERSE_CONDITIONS, is_delayed
+def weather_delay_alerts(spark: SparkSession, base_dir: str, minimum: int = enrich.MIN_DELAYED) -> DataFrame:
+    """Airport-hours where adverse weather coincides with at least ``minimum`` delayed departures (batch form).
 
-    fact = load_enriched_fact(spark, base_dir).where(
-        (F.col("direction") == "departure") & F.col("weather_condition").isin(*ADVERSE_CONDITIONS)
-        & is_delayed("delay_minutes") & F.col("scheduled_time").isNotNull())
-    per_hour = fact.groupBy("airport_code", floor_to_hour(F.col("scheduled_time")).alias("hour_start")).agg(
-        F.min("weather_condition").alias("weather_condition"), F.count(F.lit(1)).alias("delayed_departures"))
-    return per_hour.where(F.col("delayed_departures") >= minimum)
+    Delayed departures are counted per airport-hour first (combined map-side), and only
+    those counts meet the hour's weather, the same steps the alert stream runs per batch.
+    """
+    counts = enrich.delayed_counts(read_table(spark, base_dir, "flight_records"))
+    return enrich.compute_alerts(counts, load_weather_hourly(spark, base_dir, ()), minimum)
 
 
 WEATHER_DELAY_ALERTS_SQL = with_enriched("""

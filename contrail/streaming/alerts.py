@@ -12,40 +12,15 @@ late flights raise counts, and a weather correction can also withdraw an alert.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from contrail.functions.times import floor_to_hour
-from contrail.functions.weather import ADVERSE_CONDITIONS, DELAYED_MINUTES, is_delayed
-from contrail.operators.flights import flight_events
+from contrail.operators.enrich import compute_alerts, delayed_counts
+from contrail.operators.weather import hourly_candidates, reduce_hourly
 from contrail.schemas import HOURLY_OBSERVATION, LANDED_FLIGHT_RECORD
 from contrail.streaming.merge import merge_into_partitions, run_available, table_exists, write_epoch
 from contrail.streaming.weather import PARTITION_COLUMNS as WEATHER_PARTITIONS
 from contrail.streaming.weather import read_weather_hourly, stored_schema
-from contrail.operators.weather import hourly_candidates, reduce_hourly
 
-MIN_DELAYED = 3
 COUNTS_SCHEMA = "airport_code string, hour_start timestamp_ntz, delayed bigint, epoch int"
-ALERT_COLUMNS = ("airport_code", "hour_start", "weather_condition", "delayed_departures")
-
-
-def delayed_counts(records: DataFrame, threshold: int = DELAYED_MINUTES) -> DataFrame:
-    """Delayed departures per airport and scheduled hour among the events of ``records`` (repeats counted)."""
-    deps = flight_events(records).where((F.col("direction") == "departure") & is_delayed("delay_minutes", threshold)
-                                        & F.col("airport_code").isNotNull() & F.col("scheduled_time").isNotNull())
-    return deps.groupBy("airport_code", floor_to_hour(F.col("scheduled_time")).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("delayed"))
-
-
-def compute_alerts(counts: DataFrame, hourly: DataFrame, minimum: int = MIN_DELAYED,
-                   adverse=ADVERSE_CONDITIONS) -> DataFrame:
-    """Airport-hours with adverse weather and at least ``minimum`` delayed departures."""
-    totals = counts.groupBy("airport_code", "hour_start").agg(F.sum("delayed").alias("delayed_departures"))
-    w = hourly.where(F.col("condition").isin(*adverse)).select(
-        F.col("airport_code").alias("w_airport"), "obs_date", "obs_hour", F.col("condition").alias("weather_condition"))
-    cond = ((totals["airport_code"] == w["w_airport"]) & (F.to_date(totals["hour_start"]) == w["obs_date"])
-            & (F.hour(totals["hour_start"]) == w["obs_hour"]))
-    joined = totals.where(F.col("delayed_departures") >= minimum).join(w, cond, "inner")
-    return joined.select(*ALERT_COLUMNS)
 
 
 class AlertPaths:
