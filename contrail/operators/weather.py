@@ -111,6 +111,25 @@ def weather_dim(observations: DataFrame, adverse=ADVERSE_CONDITIONS) -> DataFram
     return labels.select("weather_condition", F.col("weather_condition").isin(*adverse).alias("is_adverse"))
 
 
+def hour_grid(span: DataFrame) -> DataFrame:
+    """Calendar breakdown of every hour from ``lo`` to ``hi`` (both floored to the hour) of a one-row span."""
+    span = span.where(F.col("lo").isNotNull()).select(floor_to_hour("lo").alias("lo"), floor_to_hour("hi").alias("hi"))
+    grid = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+    h = F.col("hour_start")
+    return grid.select(
+        h, F.to_date(h).alias("date"), F.year(h).alias("year"), F.quarter(h).alias("quarter"),
+        F.month(h).alias("month"), F.dayofmonth(h).alias("day"), (F.weekday(h) + 1).alias("weekday"),
+        F.hour(h).alias("hour"),
+    )
+
+
+def calendar_hours(spark, start: str, end: str) -> DataFrame:
+    """Calendar breakdown of every hour between two zoneless times given as text, both ends included."""
+    span = spark.range(1).select(F.lit(start).cast("timestamp_ntz").alias("lo"),
+                                 F.lit(end).cast("timestamp_ntz").alias("hi"))
+    return hour_grid(span)
+
+
 def time_dim(raw: DataFrame) -> DataFrame:
     """Calendar breakdown of every hour between the earliest and latest scheduled hour of the records.
 
@@ -122,11 +141,4 @@ def time_dim(raw: DataFrame) -> DataFrame:
     dep = parse_event_time(F.col("departure.scheduledTime"))
     arr = parse_event_time(F.col("arrival.scheduledTime"))
     span = raw.agg(F.least(F.min(dep), F.min(arr)).alias("lo"), F.greatest(F.max(dep), F.max(arr)).alias("hi"))
-    span = span.where(F.col("lo").isNotNull()).select(floor_to_hour("lo").alias("lo"), floor_to_hour("hi").alias("hi"))
-    grid = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    h = F.col("hour_start")
-    return grid.select(
-        h, F.to_date(h).alias("date"), F.year(h).alias("year"), F.quarter(h).alias("quarter"),
-        F.month(h).alias("month"), F.dayofmonth(h).alias("day"), (F.weekday(h) + 1).alias("weekday"),
-        F.hour(h).alias("hour"),
-    )
+    return hour_grid(span)

@@ -154,30 +154,11 @@ WHERE type = 'arrival' AND codeshared.flight.iataNumber IS NOT NULL AND codeshar
 """
 
 
-def resolve_dimensions(fact: DataFrame, airline: DataFrame, airport: DataFrame, flight: DataFrame) -> DataFrame:
-    """Arrival fact rows with attributes from key-unique views of the dimensions, same row count.
-
-    Each dimension is first reduced to one row per join key (the smallest attribute), so
-    the left joins cannot multiply fact rows.
-    """
-    a = airline.groupBy(F.col("airline_iatacode").alias("_al")).agg(F.min("airline_name").alias("airline_name"))
-    p = airport.groupBy(F.col("arrival_airport_iatacode").alias("_ap")).agg(
-        F.min("arrival_airport_icaocode").alias("arrival_airport_icaocode"))
-    f = flight.groupBy(F.col("flight_iatanumber").alias("_fl")).agg(
-        F.min("flight_icaonumber").alias("operating_flight_icaonumber"))
-    out = (fact.join(a, fact["codeshared_airline_iatacode"] == a["_al"], "left")
-           .join(p, fact["arrivalairport_iatacode"] == p["_ap"], "left")
-           .join(f, fact["codeshared_flight_iatanumber"] == f["_fl"], "left"))
-    return out.select("flight_iatanumber", "codeshared_flight_iatanumber", "arrivalairport_iatacode",
-                      "arrival_scheduledtime", "airline_name", "arrival_airport_icaocode",
-                      "operating_flight_icaonumber")
-
-
 def fact_dimension_resolve(spark: SparkSession, base_dir: str) -> DataFrame:
     """The arrival fact resolved against airline, airport and flight dimensions."""
     raw = _records(spark, base_dir)
-    return resolve_dimensions(flights.arrival_fact(raw), flights.airline_dim(raw), flights.airport_dim(raw),
-                              flights.flight_dim(raw))
+    return flights.join_dimensions(flights.arrival_fact(raw), flights.airline_dim(raw), flights.airport_dim(raw),
+                                   flights.flight_dim(raw))
 
 
 FACT_DIMENSION_RESOLVE_SQL = f"""

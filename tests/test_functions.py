@@ -68,3 +68,11 @@ def test_expressions_stay_inside_spark(spark):
     plan = df.select(parse_event_time("s"), delay_category("m"), F.col("m"))._jdf.queryExecution().executedPlan()
     text = plan.toString()
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_calendar_hours_between_two_times(spark):
+    from contrail.operators.weather import calendar_hours
+
+    rows = calendar_hours(spark, "2024-03-09 22:30:00", "2024-03-10 03:10:00").collect()
+    assert [r.hour for r in rows] == [22, 23, 0, 1, 2, 3]
+    assert rows[2].weekday == 7 and rows[2].quarter == 1 and rows[0].hour_start == dt.datetime(2024, 3, 9, 22)
