@@ -24,13 +24,20 @@ PARTITION_COLUMNS = ["airport_code", "departure_month"]
 PROVENANCE_COLUMNS = ("file_path", "request_id", "board_airport", "requested_at")
 
 
-def conformed_events(records: DataFrame, requests: DataFrame) -> DataFrame:
+def conformed_events(records: DataFrame, requests: DataFrame, within: DataFrame | None = None) -> DataFrame:
     """De-duplicated flight events, each carrying the provenance of its surviving record.
 
     Provenance columns follow the event columns in the survivor key, so they only
-    break ties between records whose event columns are all equal.
+    break ties between records whose event columns are all equal. ``within`` (airport
+    and month pairs) keeps only events of those partitions, before de-duplication: a
+    flight key lies in exactly one partition, so the result for those partitions is
+    unchanged while the de-duplication only shuffles their events.
     """
     events = flights.flight_events(records, keep=("file_path", "request_id"))
+    if within is not None:
+        events = events.withColumn("departure_month", month_text(F.col("departure_date")))
+        events = events.join(within, null_safe_equal(events, within, PARTITION_COLUMNS), "left_semi")
+        events = events.drop("departure_month")
     req = requests.select(F.col("request_id").alias("_rid"), F.lower(F.col("airport")).alias("board_airport"),
                           "requested_at")
     tagged = events.join(req, events["request_id"] == req["_rid"], "left").drop("_rid")
@@ -87,12 +94,11 @@ def refresh_partitions(records: DataFrame, requests: DataFrame, new_records: Dat
     """Rebuild only the partitions that ``new_records`` touch, from all records of those partitions.
 
     ``records`` holds every landed record, new ones included. The touched partitions
-    (airports x months, a small set) are checked for size before being broadcast into
-    the filter. Returns the refreshed partitions with their row counts.
+    (airports x months, a small set) are materialized once and checked for size before
+    being broadcast into the filter, which is applied before de-duplication. Returns the
+    refreshed partitions with their row counts.
     """
-    touched = bounded_broadcast(touched_partitions(new_records))
-    events = conformed_events(records, requests)
-    rebuilt = events.join(touched, null_safe_equal(events, touched, PARTITION_COLUMNS), "left_semi")
-    rebuilt = rebuilt.checkpoint(eager=True)
+    touched = bounded_broadcast(touched_partitions(new_records).checkpoint(eager=True))
+    rebuilt = conformed_events(records, requests, within=touched).checkpoint(eager=True)
     write_partitioned(rebuilt, table_path, PARTITION_COLUMNS)
     return rebuilt.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
