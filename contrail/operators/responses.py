@@ -117,8 +117,9 @@ def split_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     Array bodies are parsed once and their elements exploded with their position; other
     bodies are split into non-blank lines, each parsed on its own. Parsing happens
     inside the generator, so the parsed value is a generated column: filters on the
-    checks above it cannot be pushed down into re-parsing the text for every check. Empty bodies and
-    array bodies that do not parse are rejected whole with a NULL record index.
+    checks above it cannot be pushed down into re-parsing the text for every check.
+    Empty bodies and array bodies that do not parse are rejected whole with a NULL
+    record index.
     """
     body = F.col("body")
     blank = F.coalesce(body.rlike(r"^\s*$"), F.lit(True))

@@ -94,7 +94,8 @@ def daily_conditions(envelopes: DataFrame) -> DataFrame:
     rows = rows.select("route", "fetched_at", "envelope_id", "pos", to_day(F.col("o.date")).alias("date"),
                        F.col("o.prcp").alias("prcp"), F.col("o.wspd").alias("wspd")).where(F.col("date").isNotNull())
     best = rows.groupBy("route", "date").agg(
-        F.max_by(F.struct("prcp", "wspd"), F.struct("fetched_at", "envelope_id", (-F.col("pos")).alias("p"))).alias("w"))
+        F.max_by(F.struct("prcp", "wspd"),
+                 F.struct("fetched_at", "envelope_id", (-F.col("pos")).alias("p"))).alias("w"))
     return best.select(
         "route", "date",
         F.col("w.prcp").alias("avg_precipitation_mm"),

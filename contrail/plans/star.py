@@ -86,7 +86,8 @@ def build_departure_fact(raw: DataFrame, out_dir: str, fmt: str = "parquet") ->
     departures = merged.where(quality.folder_direction(F.col("file_path")) == "departure")
     recon = quality.reconcile_counts(quality.file_row_counts(departures), departures)
     profile = quality.null_profile(departures, quality.RAW_COLUMNS)
-    paths = {"departures": f"{out_dir}/conformance/departures", "departure_fact": f"{out_dir}/standardized/departure_fact"}
+    paths = {"departures": f"{out_dir}/conformance/departures",
+             "departure_fact": f"{out_dir}/standardized/departure_fact"}
     write_layer(departures, paths["departures"], fmt)
     _write_audit(recon, profile, out_dir, "departures", paths)
     write_layer(flights.departure_fact(merged), paths["departure_fact"], fmt)

@@ -31,7 +31,8 @@ def test_percentiles_meet_the_rank_bound(spark, sf001):
 
 
 def test_distinct_counts_within_five_percent(spark, sf001):
-    got = {(r.airport_code, r.month): r.distinct_flights for r in approx.approx_distinct_flights(spark, sf001).collect()}
+    got = {(r.airport_code, r.month): r.distinct_flights
+           for r in approx.approx_distinct_flights(spark, sf001).collect()}
     exact = defaultdict(set)
     for r in events.load_flight_events(spark, sf001).where(
             "airport_code IS NOT NULL AND flight_iata IS NOT NULL AND departure_date IS NOT NULL").collect():

@@ -46,8 +46,8 @@ def test_every_element_is_accounted_for(spark, sf0001):
     responses = spark.read.parquet(f"{sf0001}/flight_responses.parquet")
     valid, rejected = classify_records(responses)
     indexed = rejected.where("record_index IS NOT NULL")
-    counted = {r.response_id: r[1] for r in valid.unionByName(indexed.select(*valid.columns[:2]), allowMissingColumns=True)
-               .groupBy("response_id").count().collect()}
+    accounted = valid.select("response_id", "record_index").unionByName(indexed.select("response_id", "record_index"))
+    counted = {r.response_id: r[1] for r in accounted.groupBy("response_id").count().collect()}
     for row in responses.collect():
         body = row.body.strip()
         if body.startswith("["):
