@@ -141,10 +141,12 @@ def tag_provenance(records: DataFrame, requests: DataFrame) -> DataFrame:
 def late_status_updates(records: DataFrame, requests: DataFrame) -> DataFrame:
     """Flights whose status differs between their earliest and latest fetch.
 
-    The first status is the smallest status at the earliest request time and the last
-    the largest at the latest; both come from one ``min``/``max`` over a
-    (time, status) struct, so each flight needs a single map-side aggregate.
+    Two map-side aggregations: per flight and request, the smallest and largest status;
+    then per flight, the (time, smallest status) minimum gives the first status, the
+    (time, largest status) maximum the last, and the number of requests is the number of
+    first-level groups, with no distinct-count expansion.
     """
+    key = ["direction", "flight_iata", "airport_code", "flight_date"]
     rows = records.where(F.col("type").isin("departure", "arrival")).select(
         "request_id",
         F.col("type").alias("direction"),
@@ -155,14 +157,15 @@ def late_status_updates(records: DataFrame, requests: DataFrame) -> DataFrame:
     ).dropna()
     req = requests.select(F.col("request_id").alias("_rid"), "requested_at")
     timed = rows.join(req, rows["request_id"] == req["_rid"], "inner")
-    per_flight = timed.groupBy("direction", "flight_iata", "airport_code", "flight_date").agg(
-        F.min(F.struct("requested_at", "status")).alias("first"),
-        F.max(F.struct("requested_at", "status")).alias("last"),
-        F.count_distinct("request_id").alias("requests"),
+    per_request = timed.groupBy(*key, "request_id", "requested_at").agg(
+        F.min("status").alias("low"), F.max("status").alias("high"))
+    per_flight = per_request.groupBy(*key).agg(
+        F.min(F.struct("requested_at", "low")).alias("first"),
+        F.max(F.struct("requested_at", "high")).alias("last"),
+        F.count(F.lit(1)).alias("requests"),
     )
-    return per_flight.where((F.col("requests") >= 2) & (F.col("first.status") != F.col("last.status"))).select(
-        "direction", "flight_iata", "airport_code", "flight_date",
-        F.col("first.status").alias("first_status"), F.col("last.status").alias("last_status"), "requests")
+    return per_flight.where((F.col("requests") >= 2) & (F.col("first.low") != F.col("last.high"))).select(
+        *key, F.col("first.low").alias("first_status"), F.col("last.high").alias("last_status"), "requests")
 
 
 EVENT_KEY = ("direction", "flight_iata", "departure_date", "airport_code")
