@@ -194,5 +194,6 @@ def unknown_fields(responses: DataFrame, known=FLIGHT_RECORD_KEYS) -> DataFrame:
     records, _ = split_records(responses)
     keys = records.where(is_object(F.col("v"))).select(
         "response_id", F.explode(F.map_keys(F.try_variant_get("v", "$", "map<string,variant>"))).alias("field_name"))
-    return (keys.where(~F.col("field_name").isin(*known)).groupBy("field_name")
-            .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("response_id").alias("responses")))
+    per_response = (keys.where(~F.col("field_name").isin(*known)).groupBy("field_name", "response_id")
+                    .agg(F.count(F.lit(1)).alias("n")))
+    return per_response.groupBy("field_name").agg(F.sum("n").alias("records"), F.count(F.lit(1)).alias("responses"))
