@@ -27,22 +27,25 @@ PROVENANCE_COLUMNS = ("file_path", "request_id", "board_airport", "requested_at"
 def conformed_events(records: DataFrame, requests: DataFrame, within: DataFrame | None = None) -> DataFrame:
     """De-duplicated flight events, each carrying the provenance of its surviving record.
 
-    Provenance columns follow the event columns in the survivor key, so they only
-    break ties between records whose event columns are all equal. ``within`` (airport
-    and month pairs) keeps only events of those partitions, before de-duplication: a
-    flight key lies in exactly one partition, so the result for those partitions is
-    unchanged while the de-duplication only shuffles their events.
+    The landed file and request id follow the event columns in the survivor key, so
+    they only break ties between records whose event columns are all equal. The board
+    airport and request time depend on the request id alone, so they are joined to the
+    survivors only, after de-duplication has shrunk the table. ``within`` (airport and
+    month pairs) keeps only events of those partitions, before de-duplication: a flight
+    key lies in exactly one partition, so the result for those partitions is unchanged
+    while the de-duplication only shuffles their events.
     """
     events = flights.flight_events(records, keep=("file_path", "request_id"))
     if within is not None:
         events = events.withColumn("departure_month", month_text(F.col("departure_date")))
         events = events.join(within, null_safe_equal(events, within, PARTITION_COLUMNS), "left_semi")
         events = events.drop("departure_month")
+    best = quality.dedupe_flights(events.select(*flights.FLIGHT_EVENT_COLUMNS, "file_path", "request_id"))
     req = requests.select(F.col("request_id").alias("_rid"), F.lower(F.col("airport")).alias("board_airport"),
                           "requested_at")
-    tagged = events.join(req, events["request_id"] == req["_rid"], "left").drop("_rid")
-    best = quality.dedupe_flights(tagged.select(*flights.FLIGHT_EVENT_COLUMNS, *PROVENANCE_COLUMNS))
-    return best.withColumn("departure_month", month_text(F.col("departure_date")))
+    tagged = best.join(req, best["request_id"] == req["_rid"], "left").drop("_rid")
+    return (tagged.select(*flights.FLIGHT_EVENT_COLUMNS, *PROVENANCE_COLUMNS)
+            .withColumn("departure_month", month_text(F.col("departure_date"))))
 
 
 def build_flight_conformance(records: DataFrame, requests: DataFrame, out_dir: str) -> dict:
