@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from contrail.llm.sampling import labelled_sample
 from contrail.llm.text import ngram_counts, unit_features
@@ -94,7 +95,7 @@ class LanguageModel:
         return language, sure * surer
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _features(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: features(text).tobytes())
 

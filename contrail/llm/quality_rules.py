@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from contrail.llm.logistic import CalibratedLogistic
 from contrail.llm.sampling import labelled_sample
@@ -52,7 +53,7 @@ def features(text: str | None) -> np.ndarray:
     return unit_features(ngram_counts(text, FEATURES, (1, 2), (2, 3)))
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _features(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: features(text).tobytes())
 
