@@ -166,10 +166,11 @@ def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
     whole = central.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     index = (index.withColumn("hub", F.first(member).over(whole)).withColumn("members", F.count("*").over(whole))
              .where("members > 1 or hot").drop("members").checkpoint())
-    hubs = index.where("node = hub.node").select("shingle", member.alias("hub"))
-    top = hubs.groupBy("shingle").agg(F.min_by("hub", F.struct("hub.place", "hub.node")).alias("top"))
-    offers = index.select(member.alias("x"), F.col("hub").alias("y")).unionAll(
-        hubs.join(top, "shingle").select(F.col("hub").alias("x"), F.col("top").alias("y")))
+    # The members of a frequent shingle were dealt out; they all get the most central partner of any part.
+    top = (index.where("hot and node = hub.node").groupBy("shingle")
+           .agg(F.min_by("hub", F.struct("place", "node")).alias("top")).checkpoint())
+    offers = index.join(bounded_broadcast(top), "shingle", "left").select(
+        member.alias("x"), F.coalesce("top", "hub").alias("y"))
     offers = offers.where((F.col("x.node") != F.col("y.node")) & may_match("x", "y", percent))
     offers = offers.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).count()
     best = offers.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
