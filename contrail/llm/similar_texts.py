@@ -79,12 +79,15 @@ def prefix_length(n: int, percent: int, shared: int) -> int:
 
 
 def choose_shared(frequency: np.ndarray, percent: int) -> int:
-    """The number of shared shingles to ask for that costs least, given the frequencies in prefix order."""
+    """The number of shared shingles to ask for that costs least, given the frequencies in prefix order.
+
+    Partners have about the same size, and with those only the first part of a prefix counts.
+    """
     n = len(frequency)
     totals, costs = np.cumsum(frequency), {}
     for shared in range(1, min(MOST_SHARED, -(-percent * n // 100)) + 1):
-        scanned = totals[prefix_length(n, percent, shared) - 1]
-        costs[shared] = scanned + VERIFY_COST * scanned / shared ** 2
+        met = totals[min(n, n - -(-2 * percent * n // (100 + percent)) + shared) - 1]
+        costs[shared] = met + VERIFY_COST * met / shared ** 2
     return min(costs, key=costs.get)
 
 
