@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact shape of an event time once the separator is fixed: date, 'T', time, milliseconds.
-EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -47,12 +47,14 @@ def normalize_airport(c: Column | str) -> Column:
 def to_day(c: Column | str) -> Column:
     """Date text ``yyyy-MM-dd`` as a date when it is a real date, else NULL."""
     s = _col(c)
-    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), s.try_cast("date"))
+    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), s.try_cast("date"))
 
 
 def hour_bucket(ts: Column | str) -> Column:
     """The ``timestamp_hour`` text of a time: its date and hour as ``yyyy-MM-dd HH:00``."""
-    return F.date_format(_col(ts), "yyyy-MM-dd HH:00")
+    t = _col(ts)
+    # Built from fields: formatting a zoneless time would shift the hours that a clock change skips.
+    return F.concat(F.to_date(t).cast("string"), F.lit(" "), F.lpad(F.hour(t).cast("string"), 2, "0"), F.lit(":00"))
 
 
 def floor_to_hour(ts: Column | str) -> Column:

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.session import checkpoint_root
+
 # Largest number of rows a side may have to be broadcast to every executor.
 BROADCAST_MAX_ROWS = 200_000
 
@@ -22,6 +24,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_reduced(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """:func:`bounded_broadcast` for a side that is costly to compute: it is stored first, so it runs only once."""
+    checkpoint_root(df.sparkSession)
+    return bounded_broadcast(df.checkpoint(), max_rows)
+
+
+def spread_nulls(key: Column, *columns) -> Column:
+    """A text join key whose NULLs become many texts that match nothing.
+
+    A shuffled left join would send all rows with a NULL key to one task.
+    """
+    return F.coalesce(key, F.concat(F.lit("\0"), F.xxhash64(*columns).cast("string")))
+
+
 def null_safe_equal(left: DataFrame, right: DataFrame, keys, right_keys=None) -> Column:
     """Join condition equating ``keys`` of ``left`` with ``right_keys`` (default the same names), NULL equal to NULL.
 

@@ -2,8 +2,8 @@
 
 Both weather tables are unique per join key (one row per airport-hour, one per
 route-day), so the left joins never change the number of flight rows. The hourly
-key includes date and hour, so a busy airport is spread over many keys rather than
-concentrated in one; AQE's skew handling covers what is left.
+sides are small next to the flights and are broadcast after a size check. Beyond it the
+join is shuffled on airport, date and hour, which spreads a busy airport over many keys.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.times import floor_to_hour, hour_bucket
 from contrail.functions.weather import ADVERSE_CONDITIONS, DELAYED_MINUTES, delay_category, is_delayed, is_weather_delay
+from contrail.operators.common import broadcast_reduced, spread_nulls
 from contrail.operators.flights import flight_events
 
 ENRICHED_COLUMNS = ("direction", "flight_iata", "airport_code", "origin", "destination", "scheduled_time",
@@ -23,9 +24,12 @@ def join_hourly_weather(events: DataFrame, hourly: DataFrame) -> DataFrame:
     """Left-join each event to the weather of its airport at the date and hour of its scheduled time."""
     w = hourly.select(F.col("airport_code").alias("w_airport"), "obs_date", "obs_hour",
                       F.col("condition").alias("w_condition"))
-    ev = events.withColumn("_d", F.to_date("scheduled_time")).withColumn("_h", F.hour("scheduled_time"))
-    cond = (ev["airport_code"] == w["w_airport"]) & (ev["_d"] == w["obs_date"]) & (ev["_h"] == w["obs_hour"])
-    return ev.join(w, cond, "left").drop("_d", "_h", "w_airport", "obs_date", "obs_hour")
+    w = broadcast_reduced(w)
+    airport = F.when(F.col("scheduled_time").isNotNull(), F.col("airport_code"))
+    ev = events.withColumns({"_a": spread_nulls(airport, *events.columns), "_d": F.to_date("scheduled_time"),
+                             "_h": F.hour("scheduled_time")})
+    cond = (ev["_a"] == w["w_airport"]) & (ev["_d"] == w["obs_date"]) & (ev["_h"] == w["obs_hour"])
+    return ev.join(w, cond, "left").drop("_a", "_d", "_h", "w_airport", "obs_date", "obs_hour")
 
 
 def enriched_fact(events: DataFrame, hourly: DataFrame, threshold: int = DELAYED_MINUTES,
@@ -48,7 +52,8 @@ def join_daily_weather(departures: DataFrame, daily: DataFrame) -> DataFrame:
                      "avg_precipitation_mm", "avg_wind_speed", F.col("condition").alias("d_condition"))
     route = F.concat_ws("-", F.col("origin"), F.col("destination"))
     key = F.when(F.col("origin").isNotNull() & F.col("destination").isNotNull(), route)
-    ev = departures.withColumn("_route", key)
+    d = broadcast_reduced(d)
+    ev = departures.withColumn("_route", spread_nulls(key, *departures.columns))
     joined = ev.join(d, (ev["_route"] == d["d_route"]) & (ev["departure_date"] == d["d_date"]), "left")
     return joined.select(
         "flight_iata", "origin", "destination", "departure_date", "delay_minutes",

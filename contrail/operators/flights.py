@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.times import normalize_airport, normalize_code, parse_event_time
+from contrail.operators.common import broadcast_reduced, spread_nulls
 
 # Board statuses that make a record a completed movement of its direction.
 DEPARTURE_STATUS = "active"
@@ -206,9 +207,10 @@ def join_dimensions(fact: DataFrame, airline: DataFrame, airport: DataFrame, fli
         F.min("arrival_airport_icaocode").alias("arrival_airport_icaocode"))
     f = flight.groupBy(F.col("flight_iatanumber").alias("_fl")).agg(
         F.min("flight_icaonumber").alias("operating_flight_icaonumber"))
-    out = (fact.join(a, fact["codeshared_airline_iatacode"] == a["_al"], "left")
-           .join(p, fact["arrivalairport_iatacode"] == p["_ap"], "left")
-           .join(f, fact["codeshared_flight_iatanumber"] == f["_fl"], "left"))
+    out = fact
+    for dimension, key, name in ((a, "codeshared_airline_iatacode", "_al"), (p, "arrivalairport_iatacode", "_ap"),
+                                 (f, "codeshared_flight_iatanumber", "_fl")):
+        out = out.join(broadcast_reduced(dimension), spread_nulls(fact[key], *fact.columns) == F.col(name), "left")
     return out.select("flight_iatanumber", "codeshared_flight_iatanumber", "arrivalairport_iatacode",
                       "arrival_scheduledtime", "airline_name", "arrival_airport_icaocode",
                       "operating_flight_icaonumber")

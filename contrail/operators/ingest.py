@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from contrail.functions.dates import (END_TOO_OLD, START_TOO_OLD, bad_format_error, lookback_cutoff,
                                       parse_date_multi, within_lookback)
-from contrail.operators.common import bounded_broadcast
-from contrail.sources.sinks import write_partitioned
+from contrail.operators.common import bounded_broadcast, null_safe_equal
+from contrail.session import checkpoint_root
+from contrail.sources.sinks import table_exists, write_partitioned
 
 # Request URL template of the flight board service.
 BOARD_URL_TEMPLATE = "https://flights.example.invalid/v1/{direction}s?code={airport}&date={date}"
@@ -67,17 +68,22 @@ def plan_requests(checked: DataFrame, boards: DataFrame, template: str = BOARD_U
     return planned.select("airport", "direction", "request_date", url.alias("url"))
 
 
+# Tasks among which requests are dealt.
+FETCH_TASKS = 32
+
 Transport = Callable[[str, float], tuple[int, str]]
 
 
 def fetch_responses(requests: DataFrame, transport: Transport, retries: int = 3, timeout: float = 10.0,
-                    backoff: float = 0.5, partitions: int | None = None) -> DataFrame:
+                    backoff: float = 0.5, partitions: int = FETCH_TASKS) -> DataFrame:
     """Fetch every request's URL on the executors, with retries and time-outs; one result row per request.
 
     ``transport(url, timeout)`` returns ``(status, body)`` or raises. Attempts stop at
     the first status below 500 other than 429; the last status, body, error, attempts
     and request time are kept. A request that always fails still gives a row, so the
-    job completes. Spark may re-run a task, so land the result once before using it.
+    job completes. ``partitions`` tasks fetch side by side. ``response_id`` names a fetch, so
+    that its body can be landed and validated. Spark may re-run a task, so land the result
+    once before using it.
     """
     schema = ("airport string, direction string, request_date date, url string, http_status int, body string, "
               "error string, attempts int, requested_at timestamp_ntz")
@@ -113,10 +119,8 @@ def fetch_responses(requests: DataFrame, transport: Transport, retries: int = 3,
             out["requested_at"] = times
             yield out
 
-    src = requests.select("airport", "direction", "request_date", "url")
-    if partitions:
-        src = src.repartition(partitions)
-    return src.mapInPandas(fetch, schema)
+    src = requests.select("airport", "direction", "request_date", "url").repartition(partitions)
+    return src.mapInPandas(fetch, schema).withColumn("response_id", F.xxhash64("url", "requested_at"))
 
 
 LANDING_PATH = r"landing/flights/([a-z]+)s/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+\.json$"
@@ -137,7 +141,16 @@ def parse_landing_path(responses: DataFrame) -> DataFrame:
 def land_raw(responses: DataFrame, path: str) -> None:
     """Store response bodies unchanged, partitioned by direction, airport and request date.
 
-    Dynamic partition overwrite replaces only the partitions being landed, so a re-run
-    of a day replaces that day instead of adding copies.
+    Responses already stored stay, unless the same ``response_id`` is landed again: a re-run
+    adds no copies, and a later fetch of the same board and day keeps the earlier one.
     """
-    write_partitioned(responses, path, ["direction", "airport", "request_date"])
+    by = ["direction", "airport", "request_date"]
+    spark = responses.sparkSession
+    if table_exists(spark, path):
+        checkpoint_root(spark)
+        stored = spark.read.schema(responses.schema).parquet(path)
+        touched = bounded_broadcast(responses.select(*by).distinct())
+        kept = (stored.join(touched, null_safe_equal(stored, touched, by), "left_semi")
+                .join(responses.select("response_id"), "response_id", "left_anti"))
+        responses = responses.unionByName(kept).checkpoint()
+    write_partitioned(responses, path, by)

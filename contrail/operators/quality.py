@@ -178,8 +178,8 @@ def survivor_order(columns=FLIGHT_EVENT_COLUMNS) -> Column:
     their listed order with NULLs last. The key holds every column, so only identical
     rows tie.
     """
-    actual_micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', actual_time)")
-    parts = [F.col("actual_time").isNull().alias("k0"), (-actual_micros).alias("k1")]
+    before_epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' - actual_time")
+    parts = [F.col("actual_time").isNull().alias("k0"), before_epoch.alias("k1")]
     for i, c in enumerate(c for c in columns if c != "actual_time"):
         parts += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
     return F.struct(*parts)

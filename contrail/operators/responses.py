@@ -111,36 +111,44 @@ def rejection_reason(v: Column) -> Column:
             .when(~F.coalesce(required, F.lit(False)), F.lit(MISSING_FIELD)))
 
 
-def split_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records of each body as (response_id, record_index, raw, v), and body-level rejects.
-
-    Array bodies are parsed once and their elements exploded with their position; other
-    bodies are split into non-blank lines, each parsed on its own. Parsing happens
-    inside the generator, so the parsed value is a generated column: filters on the
-    checks above it cannot be pushed down into re-parsing the text for every check.
-    Empty bodies and array bodies that do not parse are rejected whole with a NULL
-    record index.
+def strict_json(text: Column) -> Column:
+    """The JSON value that a text holds; NULL unless the whole text is one value.
+
+    The parser stops after the first value. So the text becomes the first element of an
+    array whose second is a hash of the text, and both must be there.
+    """
+    mark = F.sha2(text, 256)
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))), "$",
+                             "array<variant>")
+    whole = (F.size(both) == 2) & (F.try_variant_get(F.get(both, F.lit(1)), "$", "string") == mark)
+    return F.when(whole, F.get(both, F.lit(0)))
+
+
+def split_records(responses: DataFrame) -> DataFrame:
+    """Records of each body as (response_id, record_index, raw, v), with body-level rejects among them.
+
+    Array bodies give their elements, other bodies their non-blank lines, in one scan and
+    one ``posexplode``. Parsing happens inside the generator, so the parsed value is a
+    generated column: filters above it cannot be pushed down into parsing the text again.
+    An empty body and an array body that does not parse give one row with a NULL index and
+    a ``body_reason``. A key that an object repeats takes its last value.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
-    blank = F.coalesce(body.rlike(r"^\s*$"), F.lit(True))
-    is_array = ~blank & body.rlike(r"^\s*\[")
-    parsed = responses.select("response_id", "body", blank.alias("_blank"), is_array.alias("_array"),
-                              F.when(is_array, F.try_parse_json(body)).alias("_v"))
-    elements = (parsed.where(F.col("_array") & F.col("_v").isNotNull())
-                .select("response_id", F.posexplode(F.try_variant_get("_v", "$", "array<variant>"))
-                        .alias("record_index", "v"))
-                .select("response_id", "record_index", F.to_json("v").alias("raw"), "v"))
-    non_blank = F.filter(F.split("body", "\n"), lambda x: x.rlike(r"\S"))
-    parsed_lines = F.transform(non_blank, lambda x: F.struct(x.alias("raw"), F.try_parse_json(x).alias("v")))
-    lines = (parsed.where(~F.col("_blank") & ~F.col("_array"))
-             .select("response_id", F.posexplode(parsed_lines).alias("record_index", "r"))
-             .select("response_id", "record_index", "r.raw", "r.v"))
-    records = elements.unionByName(lines).withColumn("record_index", F.col("record_index").cast("int"))
-    body_rejects = parsed.where(F.col("_blank") | (F.col("_array") & F.col("_v").isNull())).select(
-        "response_id", F.lit(None).cast("int").alias("record_index"),
-        F.when(F.col("_blank"), F.lit(EMPTY_BODY)).otherwise(F.lit(UNPARSEABLE)).alias("reason"),
-        F.col("body").alias("raw"))
-    return records, body_rejects
+
+    def entry(raw: Column, v: Column, reason: str | None = None) -> Column:
+        return F.struct(raw.alias("raw"), v.alias("v"), F.lit(reason).cast("string").alias("body_reason"))
+
+    def rejected(reason: str) -> Column:
+        return F.array(entry(body, F.lit(None).cast("variant"), reason))
+
+    elements = F.transform(F.try_variant_get(strict_json(body), "$", "array<variant>"),
+                           lambda x: entry(F.to_json(x), x))
+    lines = F.transform(F.filter(F.split(body, "\n"), lambda x: x.rlike(r"\S")), lambda x: entry(x, strict_json(x)))
+    entries = (F.when(F.coalesce(body.rlike(r"^\s*$"), F.lit(True)), rejected(EMPTY_BODY))
+               .when(body.rlike(r"^\s*\["), F.coalesce(elements, rejected(UNPARSEABLE))).otherwise(lines))
+    return responses.select("response_id", F.posexplode(entries).alias("place", "r")).select(
+        "response_id", F.when(F.col("r.body_reason").isNull(), F.col("place")).alias("record_index"), "r.*")
 
 
 VALID_COLUMNS = ("response_id", "record_index", "type", "status", "flight_iatanumber", "airline_iatacode",
@@ -155,11 +163,10 @@ def check_records(responses: DataFrame) -> DataFrame:
     keep their raw text. Writing this one table (partitioned by validity) lets a job
     produce both the validated table and the quarantine from a single pass.
     """
-    records, body_rejects = split_records(responses)
-    checked = records.withColumn("reason", rejection_reason(F.col("v")))
+    checked = split_records(responses).withColumn("reason", F.coalesce("body_reason", rejection_reason(F.col("v"))))
     v = F.col("v")
     ok = F.col("reason").isNull()
-    out = checked.select(
+    return checked.select(
         "response_id", "record_index",
         F.when(ok, _text(v, "$.type")).alias("type"),
         F.when(ok, _text(v, "$.status")).alias("status"),
@@ -170,7 +177,6 @@ def check_records(responses: DataFrame) -> DataFrame:
         F.when(ok, _side(v, "delay", "bigint")).alias("delay"),
         "reason", "raw",
     )
-    return out.unionByName(body_rejects, allowMissingColumns=True)
 
 
 def valid_part(checked: DataFrame) -> DataFrame:
@@ -191,8 +197,7 @@ def classify_records(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def unknown_fields(responses: DataFrame, known=FLIGHT_RECORD_KEYS) -> DataFrame:
     """Top-level keys of parsed records that the record schema does not know (case matters)."""
-    records, _ = split_records(responses)
-    keys = records.where(is_object(F.col("v"))).select(
+    keys = split_records(responses).where(is_object(F.col("v"))).select(
         "response_id", F.explode(F.map_keys(F.try_variant_get("v", "$", "map<string,variant>"))).alias("field_name"))
     per_response = (keys.where(~F.col("field_name").isin(*known)).groupBy("field_name", "response_id")
                     .agg(F.count(F.lit(1)).alias("n")))

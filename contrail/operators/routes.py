@@ -53,7 +53,9 @@ def match_flights(dep: DataFrame, arr: DataFrame, origin: str, destination: str,
     pairs = d.join(a, (d["flight_iatanumber"] == a["_f"]) & (d["_day"] == a["_aday"]), "inner")
     if condition is not None:
         pairs = pairs.where(condition)
-    expanded = pairs.withColumn("_k", F.explode(F.array_repeat(F.lit(0), (F.col("_n") * F.col("_m")).cast("int"))))
+    # One count after the other: no row ever holds an array as long as their product.
+    expanded = pairs.withColumn("_k", F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))))
+    expanded = expanded.withColumn("_k", F.explode(F.array_repeat(F.lit(0), F.col("_m").cast("int"))))
     return expanded.select("flight_iatanumber", "departure_scheduledtime", "departure_delay",
                            "arrival_scheduledtime", "arrival_delay")
 
@@ -65,8 +67,9 @@ def _complete_distinct(df: DataFrame) -> DataFrame:
 def _routed(fact: DataFrame, routes: DataFrame, airport_col: str, route_side: str) -> DataFrame:
     """Distinct complete fact rows tagged with every route whose ``route_side`` is their airport."""
     r = bounded_broadcast(routes.select(F.col("origin").alias("_o"), F.col("destination").alias("_d")))
-    rows = _complete_distinct(fact)
     side = "_o" if route_side == "origin" else "_d"
+    listed = bounded_broadcast(r.select(F.col(side).alias("_listed")).distinct())
+    rows = _complete_distinct(fact.join(listed, fact[airport_col] == listed["_listed"], "left_semi"))
     return rows.join(r, rows[airport_col] == r[side], "inner")
 
 

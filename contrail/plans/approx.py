@@ -1,7 +1,7 @@
 """Approximate and skew-exposing statistics over the flight events and raw records.
 
 Percentiles use Spark's streaming quantile summaries (``percentile_approx``) and
-distinct counts use HyperLogLog++ (``approx_count_distinct``); both merge compact
+distinct counts use HyperLogLog sketches (``hll_sketch_agg``); both merge compact
 per-task sketches, so memory per group stays bounded however large a group grows.
 """
 
@@ -16,11 +16,8 @@ from contrail.sources.tables import read_table
 
 # Rank accuracy of the percentile sketch: relative rank error is 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch. At this precision the sketch has
-# 65,536 registers: large groups stay well within a 5% error, and small groups (a few hundred
-# values) fall in the sketch's linear-counting range, where collisions are rare enough that the
-# estimate is all but exact.
-DISTINCT_RSD = 0.005
+# The distinct-count sketch has 2 ** 14 registers: a standard error under 1 %.
+DISTINCT_LOG_REGISTERS = 14
 # Share of all records from which a flight number counts as heavy.
 HEAVY_SHARE = 0.01
 
@@ -41,7 +38,7 @@ def approx_distinct_flights(spark: SparkSession, base_dir: str) -> DataFrame:
     events = load_flight_events(spark, base_dir).where(
         F.col("airport_code").isNotNull() & F.col("flight_iata").isNotNull() & F.col("departure_date").isNotNull())
     return events.groupBy("airport_code", month_text(F.col("departure_date")).alias("month")).agg(
-        F.approx_count_distinct("flight_iata", DISTINCT_RSD).alias("distinct_flights"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("flight_iata", DISTINCT_LOG_REGISTERS)).alias("distinct_flights"))
 
 
 def approx_heavy_flight_numbers(spark: SparkSession, base_dir: str, share: float = HEAVY_SHARE) -> DataFrame:

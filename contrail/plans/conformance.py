@@ -1,9 +1,9 @@
 """The de-duplicated flight-event table of the conformance layer, and its incremental refresh.
 
-The table is partitioned by airport and month of the departure date. A flight key
-(direction, number, departure date, airport) always falls in one partition, so a
-partition can be rebuilt from the records of that partition alone: an incremental
-refresh rebuilds exactly the partitions that newly landed files touch.
+The table is partitioned by airport and month of the departure date, in columns of their
+own that are never NULL or empty. A flight key (direction, number, departure date,
+airport) always falls in one partition, so newly landed records are merged into the
+stored survivors of exactly the partitions that they touch.
 """
 
 from __future__ import annotations
@@ -13,39 +13,46 @@ from pyspark.sql import functions as F
 
 from contrail.functions.times import month_text
 from contrail.operators import flights, quality
-from contrail.operators.common import bounded_broadcast, null_safe_equal
 from contrail.plans.sql_fragments import FLIGHT_EVENTS_SQL
 from contrail.schemas import LANDED_FLIGHT_RECORD
 from contrail.session import work_dir
-from contrail.sources.sinks import replace_partitioned, write_partitioned
+from contrail.sources.sinks import replace_partitioned
 from contrail.sources.tables import read_table
+from contrail.streaming.merge import merge_into_partitions
 
-PARTITION_COLUMNS = ["airport_code", "departure_month"]
+PARTITION_COLUMNS = ["airport_folder", "departure_month"]
+# Partition of events without an airport code or departure date.
+NO_VALUE = "none"
 PROVENANCE_COLUMNS = ("file_path", "request_id", "board_airport", "requested_at")
 
 
-def conformed_events(records: DataFrame, requests: DataFrame, within: DataFrame | None = None) -> DataFrame:
+def with_partitions(events: DataFrame) -> DataFrame:
+    """Add the partition columns; missing and blank airport codes share one partition and keep their own value."""
+    code = F.trim("airport_code")
+    return events.withColumns({
+        "airport_folder": F.when(code != "", code).otherwise(NO_VALUE),
+        "departure_month": F.coalesce(month_text(F.col("departure_date")), F.lit(NO_VALUE))})
+
+
+def survivors(rows: DataFrame) -> DataFrame:
+    """One row per flight key by the survivor rule, over rows already in the table's columns."""
+    return with_partitions(quality.dedupe_flights(rows.select(*flights.FLIGHT_EVENT_COLUMNS, *PROVENANCE_COLUMNS)))
+
+
+def conformed_events(records: DataFrame, requests: DataFrame) -> DataFrame:
     """De-duplicated flight events, each carrying the provenance of its surviving record.
 
     The landed file and request id follow the event columns in the survivor key, so
     they only break ties between records whose event columns are all equal. The board
     airport and request time depend on the request id alone, so they are joined to the
-    survivors only, after de-duplication has shrunk the table. ``within`` (airport and
-    month pairs) keeps only events of those partitions, before de-duplication: a flight
-    key lies in exactly one partition, so the result for those partitions is unchanged
-    while the de-duplication only shuffles their events.
+    survivors only, after de-duplication has shrunk the table.
     """
     events = flights.flight_events(records, keep=("file_path", "request_id"))
-    if within is not None:
-        events = events.withColumn("departure_month", month_text(F.col("departure_date")))
-        events = events.join(within, null_safe_equal(events, within, PARTITION_COLUMNS), "left_semi")
-        events = events.drop("departure_month")
     best = quality.dedupe_flights(events.select(*flights.FLIGHT_EVENT_COLUMNS, "file_path", "request_id"))
     req = requests.select(F.col("request_id").alias("_rid"), F.lower(F.col("airport")).alias("board_airport"),
                           "requested_at")
     tagged = best.join(req, best["request_id"] == req["_rid"], "left").drop("_rid")
-    return (tagged.select(*flights.FLIGHT_EVENT_COLUMNS, *PROVENANCE_COLUMNS)
-            .withColumn("departure_month", month_text(F.col("departure_date"))))
+    return with_partitions(tagged.select(*flights.FLIGHT_EVENT_COLUMNS, *PROVENANCE_COLUMNS))
 
 
 def build_flight_conformance(records: DataFrame, requests: DataFrame, out_dir: str) -> dict:
@@ -87,21 +94,11 @@ WHERE rn = 1
 """
 
 
-def touched_partitions(records: DataFrame) -> DataFrame:
-    """Airport and month partitions that the events of ``records`` fall in."""
-    events = flights.flight_events(records)
-    return events.select("airport_code", month_text(F.col("departure_date")).alias("departure_month")).distinct()
-
-
-def refresh_partitions(records: DataFrame, requests: DataFrame, new_records: DataFrame, table_path: str) -> DataFrame:
-    """Rebuild only the partitions that ``new_records`` touch, from all records of those partitions.
+def refresh_partitions(new_records: DataFrame, requests: DataFrame, table_path: str) -> None:
+    """Merge newly landed records into the stored table, reading only the partitions that they touch.
 
-    ``records`` holds every landed record, new ones included. The touched partitions
-    (airports x months, a small set) are materialized once and checked for size before
-    being broadcast into the filter, which is applied before de-duplication. Returns the
-    refreshed partitions with their row counts.
+    The survivor rule gives the same winner however the records are split, so the table
+    ends as a full build over all records would leave it.
     """
-    touched = bounded_broadcast(touched_partitions(new_records).checkpoint(eager=True))
-    rebuilt = conformed_events(records, requests, within=touched).checkpoint(eager=True)
-    write_partitioned(rebuilt, table_path, PARTITION_COLUMNS)
-    return rebuilt.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+    merge_into_partitions(conformed_events(new_records, requests), table_path, PARTITION_COLUMNS, survivors,
+                          conformance_schema(new_records.sparkSession))

@@ -10,7 +10,7 @@ from contrail.operators.weather import daily_conditions, route_from_path, weathe
 from contrail.plans.events import load_flight_events
 from contrail.plans.sql_fragments import with_events
 from contrail.session import work_dir
-from contrail.sources.sinks import replace_partitioned, write_layer, write_partitioned
+from contrail.sources.sinks import replace_partitioned, write_layer
 from contrail.sources.tables import read_layer, read_table
 
 
@@ -32,7 +32,7 @@ def build_weather_daily(envelopes: DataFrame, out_dir: str, fmt: str = "parquet"
     replace_partitioned(conformed, paths["conformance"], ["route"], fmt)
     write_layer(weather_daily(envelopes), paths["standardized"], fmt)
     standardized = read_layer(spark, paths["standardized"], fmt)
-    write_partitioned(standardized, paths["curated"], ["route"])
+    replace_partitioned(standardized, paths["curated"], ["route"])
     standardized.hint("rebalance", "route").write.mode("append").partitionBy("route").parquet(paths["serving"])
     return paths
 

@@ -193,7 +193,9 @@ def weather_ingest_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Freshness of the weather feed per airport: observations, late ones and the largest lag in hours."""
     obs = read_table(spark, base_dir, "weather_hourly")
     code = F.lower(F.trim(F.col("airport_code")))
-    lag_hours = F.expr("timestampdiff(MICROSECOND, observed_at, ingested_at)") / 3.6e9
+    lag = F.col("ingested_at") - F.col("observed_at")
+    lag_hours = sum(F.extract(F.lit(part), lag) * hours
+                    for part, hours in (("DAY", 24), ("HOUR", 1), ("MINUTE", 1 / 60), ("SECOND", 1 / 3600)))
     rows = obs.select(code.alias("airport_code"), lag_hours.alias("lag")).where(
         F.col("airport_code").isNotNull() & (F.col("airport_code") != ""))
     return rows.groupBy("airport_code").agg(

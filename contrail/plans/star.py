@@ -16,10 +16,14 @@ from contrail.operators import flights, quality
 from contrail.plans.sql_fragments import ARRIVAL_FACT_SQL, DEPARTURE_FACT_SQL
 from contrail.schemas import LANDED_FLIGHT_RECORD
 from contrail.session import work_dir
-from contrail.sources.sinks import export_parquet, files_for, write_layer
+from contrail.sources.sinks import export_parquet, write_layer
 from contrail.sources.tables import read_layer, read_table
 
 
+# Files of an exported fact table; every other table is one file.
+FACT_FILES = 8
+
+
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "flight_records")
 
@@ -38,15 +42,17 @@ class BuildReport:
     paths: dict
 
 
-def _write_audit(recon: DataFrame, profile: DataFrame, out_dir: str, name: str, paths: dict) -> None:
-    """Write the count reconciliation and NULL profile of a conformance build as small audit tables.
+def _audit(landed: DataFrame, stored: DataFrame, out_dir: str, name: str, paths: dict) -> tuple[DataFrame, DataFrame]:
+    """Row counts of the landed files against the stored table, and its NULL profile, as written tables.
 
     A mismatch is recorded in the table; it does not stop the build.
     """
-    paths[f"{name}_reconciliation"] = f"{out_dir}/audit/{name}_reconciliation"
-    paths[f"{name}_null_profile"] = f"{out_dir}/audit/{name}_null_profile"
-    recon.write.mode("overwrite").parquet(paths[f"{name}_reconciliation"])
-    profile.write.mode("overwrite").parquet(paths[f"{name}_null_profile"])
+    tables = {f"{name}_reconciliation": quality.reconcile_counts(quality.file_row_counts(landed), stored),
+              f"{name}_null_profile": quality.null_profile(stored, quality.RAW_COLUMNS)}
+    for table, df in tables.items():
+        paths[table] = f"{out_dir}/audit/{table}"
+        df.write.mode("overwrite").parquet(paths[table])
+    return tuple(landed.sparkSession.read.parquet(paths[table]) for table in tables)
 
 
 def build_arrival_star(raw: DataFrame, out_dir: str, fmt: str = "parquet") -> BuildReport:
@@ -56,14 +62,12 @@ def build_arrival_star(raw: DataFrame, out_dir: str, fmt: str = "parquet") -> Bu
     conformance table, the facts and dimensions follow their own record filters.
     """
     merged = conform_records(raw)
-    arrivals = merged.where(quality.folder_direction(F.col("file_path")) == "arrival")
-    recon = quality.reconcile_counts(quality.file_row_counts(arrivals), arrivals)
-    profile = quality.null_profile(arrivals, quality.RAW_COLUMNS)
+    arrivals = merged.where(F.col("file_path").startswith("raw/flights/arrivals/"))
     paths = {name: f"{out_dir}/{layer}/{name}" for layer, name in (
         ("conformance", "arrivals"), ("standardized", "arrival_fact"), ("standardized", "airline_dim"),
         ("standardized", "airport_dim"), ("standardized", "flight_dim"))}
     write_layer(arrivals, paths["arrivals"], fmt)
-    _write_audit(recon, profile, out_dir, "arrivals", paths)
+    recon, profile = _audit(arrivals, read_layer(raw.sparkSession, paths["arrivals"], fmt), out_dir, "arrivals", paths)
     tables = {
         "arrival_fact": flights.arrival_fact(merged),
         "airline_dim": flights.airline_dim(merged),
@@ -75,7 +79,7 @@ def build_arrival_star(raw: DataFrame, out_dir: str, fmt: str = "parquet") -> Bu
         write_layer(df, paths[name], fmt)
         curated = f"{out_dir}/curated/{name}"
         stored = read_layer(spark, paths[name], fmt)
-        export_parquet(stored, curated, files=files_for(stored))
+        export_parquet(stored, curated, files=FACT_FILES if name == "arrival_fact" else 1)
         paths[f"curated_{name}"] = curated
     return BuildReport(recon, profile, paths)
 
@@ -83,17 +87,15 @@ def build_arrival_star(raw: DataFrame, out_dir: str, fmt: str = "parquet") -> Bu
 def build_departure_fact(raw: DataFrame, out_dir: str, fmt: str = "parquet") -> BuildReport:
     """Departure records to conformance table, departure fact and its curated export."""
     merged = conform_records(raw)
-    departures = merged.where(quality.folder_direction(F.col("file_path")) == "departure")
-    recon = quality.reconcile_counts(quality.file_row_counts(departures), departures)
-    profile = quality.null_profile(departures, quality.RAW_COLUMNS)
+    departures = merged.where(F.col("file_path").startswith("raw/flights/departures/"))
     paths = {"departures": f"{out_dir}/conformance/departures",
              "departure_fact": f"{out_dir}/standardized/departure_fact"}
     write_layer(departures, paths["departures"], fmt)
-    _write_audit(recon, profile, out_dir, "departures", paths)
+    recon, profile = _audit(departures, read_layer(raw.sparkSession, paths["departures"], fmt), out_dir, "departures", paths)
     write_layer(flights.departure_fact(merged), paths["departure_fact"], fmt)
     paths["curated_departure_fact"] = f"{out_dir}/curated/departure_fact"
     stored = read_layer(raw.sparkSession, paths["departure_fact"], fmt)
-    export_parquet(stored, paths["curated_departure_fact"], files=files_for(stored))
+    export_parquet(stored, paths["curated_departure_fact"], files=FACT_FILES)
     return BuildReport(recon, profile, paths)
 
 
@@ -178,13 +180,12 @@ LEFT JOIN flk ON fact.codeshared_flight_iatanumber = flk.k
 """
 
 
-def curated_exports(spark: SparkSession, tables: dict, out_dir: str, files: int | None = None) -> DataFrame:
+def curated_exports(spark: SparkSession, tables: dict, out_dir: str, files: dict[str, int] | None = None) -> DataFrame:
     """Export each named table as curated Parquet (replacing earlier exports); one row of rows written per table.
 
-    Each table is written as ``files`` files when given, else as many as its estimated
-    size needs (one for small tables), so a large table is never squeezed into one task.
+    Each table is one file unless ``files`` gives it another number.
     """
-    written = [(name, export_parquet(df, f"{out_dir}/{name}", files=files or files_for(df)))
+    written = [(name, export_parquet(df, f"{out_dir}/{name}", files=(files or {}).get(name, 1)))
                for name, df in tables.items()]
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
@@ -202,7 +203,8 @@ def curated_parquet_export(spark: SparkSession, base_dir: str) -> DataFrame:
         "flight_dim": flights.flight_dim(raw),
         "weather_daily": weather_daily(read_table(spark, base_dir, "weather_daily")),
     }
-    return curated_exports(spark, tables, work_dir(spark, "curated"))
+    return curated_exports(spark, tables, work_dir(spark, "curated"),
+                           {"arrival_fact": FACT_FILES, "departure_fact": FACT_FILES})
 
 
 CURATED_PARQUET_EXPORT_SQL = f"""

@@ -8,7 +8,6 @@ temporary folder, so their output survives the loss of any executor.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,8 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    local = tempfile.mkdtemp(prefix="contrail-checkpoint-")
-    sc.setCheckpointDir(local)
+    # On the default file system, which all executors of a cluster share.
+    sc.setCheckpointDir("/tmp/contrail-checkpoints")
     return sc.getCheckpointDir()
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_layer(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -28,18 +28,10 @@ def replace_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "par
      .option("partitionOverwriteMode", "static").partitionBy(*by).save(path))
 
 
-# Target size of one curated Parquet file.
-BYTES_PER_FILE = 512 * 1024 * 1024
-
-
-def files_for(df: DataFrame, bytes_per_file: int = BYTES_PER_FILE) -> int:
-    """Number of output files for ``df`` from Catalyst's size estimate of its plan (no data is read).
-
-    Small tables get one file; a table of many terabytes gets one file per
-    ``bytes_per_file`` of estimated size, so no single task writes the whole table.
-    """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(1, -(-size // bytes_per_file))
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when something has been written at ``path``."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def export_parquet(df: DataFrame, path: str, files: int | None = 1, mode: str = "overwrite") -> int:

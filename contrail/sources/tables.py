@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from contrail.schemas import FLIGHT_RECORD
+from contrail.schemas import FLIGHT_RECORD, WEATHER_ENVELOPE
 from contrail.session import table_path
 
 
@@ -61,6 +61,19 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
     return df.select(*columns) if columns else df
 
 
+def read_landed_weather(spark: SparkSession, path: str) -> DataFrame:
+    """Landed daily-weather JSON files, one envelope each, with the file whose route folder they lie in.
+
+    Files are named ``{start}_{envelope_id}.json``; the whole folder is read in one scan.
+    """
+    payload = StructType([f for f in WEATHER_ENVELOPE.fields if f.name in ("fetched_at", "data")])
+    full = F.col("_metadata.file_path")
+    relative = F.regexp_extract(full, r"(raw/.*)$", 1)
+    return read_json_dir(spark, path, payload, multiline=True).select(
+        F.regexp_extract(full, r"_([0-9]+)\.json$", 1).try_cast("bigint").alias("envelope_id"),
+        F.when(relative != "", relative).otherwise(full).alias("file_path"), "fetched_at", "data")
+
+
 def read_landed_records(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Landed flight-record JSON files as the raw record table, with the file and request of each record.
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.operators.enrich import compute_alerts, delayed_counts
 from contrail.operators.weather import hourly_candidates, reduce_hourly
 from contrail.schemas import HOURLY_OBSERVATION, LANDED_FLIGHT_RECORD
-from contrail.streaming.merge import merge_into_partitions, run_available, table_exists, write_epoch
+from contrail.sources.sinks import table_exists
+from contrail.streaming.merge import merge_into_partitions, run_available, write_epoch
 from contrail.streaming.weather import PARTITION_COLUMNS as WEATHER_PARTITIONS
 from contrail.streaming.weather import read_weather_hourly, stored_schema
 
@@ -71,7 +72,7 @@ def start_weather_alerts(spark: SparkSession, landing_dir: str, paths: AlertPath
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         merge_into_partitions(reduce_hourly(hourly_candidates(batch)), paths.weather, WEATHER_PARTITIONS,
-                              reduce_hourly, schema)
+                              reduce_hourly, schema, epoch_id)
         refresh_alerts(spark, paths)
 
     writer = reader.parquet(landing_dir).writeStream.foreachBatch(handle).option(

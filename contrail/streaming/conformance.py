@@ -10,23 +10,14 @@ restart resumes from the checkpoint with no loss and no duplicates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from contrail.functions.times import month_text
 from contrail.operators import quality
-from contrail.operators.flights import FLIGHT_EVENT_COLUMNS
-from contrail.plans.conformance import (PARTITION_COLUMNS, PROVENANCE_COLUMNS, conformance_schema,
-                                        conformed_events, read_conformance)
+from contrail.plans.conformance import (PARTITION_COLUMNS, conformance_schema, conformed_events, read_conformance,
+                                        survivors)
 from contrail.schemas import LANDED_FLIGHT_RECORD
 from contrail.streaming.merge import merge_into_partitions, run_available, write_epoch
 
 
-def _survivors(rows: DataFrame) -> DataFrame:
-    """One row per flight key by the survivor rule, over rows already in the table's columns."""
-    best = quality.dedupe_flights(rows.select(*FLIGHT_EVENT_COLUMNS, *PROVENANCE_COLUMNS))
-    return best.withColumn("departure_month", month_text(F.col("departure_date")))
-
-
 def start_flight_conformance(spark: SparkSession, landing_dir: str, requests: DataFrame, table_path: str,
                              quarantine_path: str, checkpoint_dir: str, files_per_batch: int | None = None,
                              available_now: bool = True):
@@ -41,7 +32,7 @@ def start_flight_conformance(spark: SparkSession, landing_dir: str, requests: Da
         _, rejects = quality.quarantine_flight_records(batch)
         write_epoch(rejects, quarantine_path, epoch_id)
         events = conformed_events(batch, requests)
-        merge_into_partitions(events, table_path, PARTITION_COLUMNS, _survivors, schema)
+        merge_into_partitions(events, table_path, PARTITION_COLUMNS, survivors, schema, epoch_id)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

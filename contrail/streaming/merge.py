@@ -6,46 +6,49 @@ batch touches are read back, merged with the batch and rewritten with dynamic
 partition overwrite, so the final table does not depend on the order or split of
 the micro-batches, and a replayed batch changes nothing.
 
-Parquet partition overwrite is not atomic: a crash between removing and renaming a
-partition loses it. A transactional table format (MERGE INTO) closes that window.
+Parquet partition overwrite is not atomic, so the merged rows are stored first and the
+overwrite is repeated when a stopped stream replays its last epoch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.operators.common import bounded_broadcast, null_safe_equal
-from contrail.sources.sinks import write_partitioned
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table has been written at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+from contrail.session import checkpoint_root
+from contrail.sources.sinks import table_exists, write_partitioned
 
 
 def merge_into_partitions(batch: DataFrame, target_path: str, partition_by: list[str],
-                          reduce: Callable[[DataFrame], DataFrame], schema) -> None:
+                          reduce: Callable[[DataFrame], DataFrame], schema, epoch_id: int | None = None) -> None:
     """Merge ``batch`` rows into the table at ``target_path`` by re-reducing the touched partitions.
 
-    ``reduce`` maps rows (old and new) to one survivor per key and must be idempotent.
-    The merged partitions are checkpointed before the overwrite, so the rewrite never
-    reads the files it replaces.
+    ``reduce`` maps rows (old and new) to one survivor per key and must be idempotent. The
+    partition columns must be neither NULL nor empty, since folders cannot tell the two
+    apart. The merged partitions are stored beside the table before it is overwritten. When
+    a stream replays an epoch whose merge was stored, only the overwrite is done again, so
+    a stop in its middle loses nothing.
     """
     spark = batch.sparkSession
-    fresh = reduce(batch)
+    staged = f"{target_path}_staged"
+    if epoch_id is not None and table_exists(spark, f"{staged}/_SUCCESS"):
+        stored = spark.read.parquet(staged)
+        if not stored.where(F.col("_epoch") == epoch_id).isEmpty():
+            write_partitioned(stored.drop("_epoch"), target_path, partition_by)
+            return
+    checkpoint_root(spark)
+    fresh = reduce(batch).checkpoint()
     if table_exists(spark, target_path):
         touched = bounded_broadcast(fresh.select(*partition_by).distinct())
         existing = spark.read.schema(schema).parquet(target_path)
         existing = existing.join(touched, null_safe_equal(existing, touched, partition_by), "left_semi")
         fresh = reduce(existing.unionByName(fresh.select(*existing.columns)))
-    merged = fresh.checkpoint(eager=True)
-    write_partitioned(merged, target_path, partition_by)
+    fresh.withColumn("_epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").parquet(staged)
+    write_partitioned(spark.read.parquet(staged).drop("_epoch"), target_path, partition_by)
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:

@@ -33,7 +33,7 @@ def start_weather_hourly(spark: SparkSession, landing_dir: str, table_path: str,
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         merge_into_partitions(reduce_hourly(hourly_candidates(batch)), table_path, PARTITION_COLUMNS,
-                              reduce_hourly, schema)
+                              reduce_hourly, schema, epoch_id)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

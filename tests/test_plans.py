@@ -57,7 +57,18 @@ def test_route_reduction_scans_do_not_grow_with_routes(spark, sf001):
     assert scans[0] == scans[1] == 2
 
 
-def test_enriched_fact_prunes_weather_columns(spark, sf001):
-    plan = _plan(enrichment.load_enriched_fact(spark, sf001))
+def test_dimension_and_weather_joins_do_not_shuffle_flights(spark, sf001):
+    from contrail.plans import star
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (enrichment.load_enriched_fact(spark, sf001), star.fact_dimension_resolve(spark, sf001)):
+            assert "SortMergeJoin" not in _plan(df) and "Exchange hashpartitioning" not in _plan(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_hourly_weather_prunes_columns(spark, sf001):
+    plan = _plan(enrichment.load_weather_hourly(spark, sf001, ()))
     weather_scan = [line for line in plan.split("\n") if "weather_hourly" in line and "ReadSchema" in line]
     assert weather_scan and "humidity" not in weather_scan[0] and "visibility" not in weather_scan[0]

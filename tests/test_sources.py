@@ -71,16 +71,29 @@ def test_landed_json_records_carry_file_and_request(spark, scratch):
         ("raw/flights/arrivals/LAX/2024-01-05/18.json", 18, "active")]
 
 
-def test_export_file_count_follows_estimated_size(spark, sf001, scratch):
-    from contrail.sources.sinks import files_for
+def test_export_file_count_follows_the_argument(spark, sf001, scratch):
+    from contrail.plans.star import curated_exports
 
     records = spark.read.parquet(f"{sf001}/flight_records.parquet")
-    assert files_for(records) == 1
-    many = files_for(records, bytes_per_file=64 * 1024)
-    assert many > 1
-    path = os.path.join(scratch, "export")
-    assert export_parquet(records, path, files=many) == records.count()
-    assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == many
+    tables = {"large": records, "split": records.limit(100), "small": spark.range(3)}
+    for _ in range(2):
+        written = {r.table_name: r.rows_written for r in curated_exports(spark, tables, scratch, {"split": 4}).collect()}
+        files = {name: len([f for f in os.listdir(f"{scratch}/{name}") if f.endswith(".parquet")]) for name in tables}
+        assert files == {"large": 1, "split": 4, "small": 1}
+        assert written == {"large": records.count(), "split": 100, "small": 3}
+
+
+def test_landed_weather_files_give_the_same_rows_as_the_table(spark, sf0001, scratch):
+    from contrail.operators.weather import weather_daily
+    from contrail.sources.tables import read_landed_weather
+
+    table = spark.read.parquet(f"{sf0001}/weather_daily.parquet")
+    for row in table.select("file_path", F.to_json(F.struct("fetched_at", "data")).alias("text")).collect():
+        _write(os.path.join(scratch, row.file_path), row.text)
+    landed = read_landed_weather(spark, os.path.join(scratch, "raw"))
+    assert landed.count() == table.count()
+    assert weather_daily(landed).exceptAll(weather_daily(table)).isEmpty()
+    assert weather_daily(table).exceptAll(weather_daily(landed)).isEmpty()
 
 
 def test_control_csv_keeps_texts(spark, scratch):
