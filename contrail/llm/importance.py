@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.running import running_totals
-from contrail.llm.sampling import id_hash
+from contrail.llm.sampling import id_hash, labelled_sample
 from contrail.llm.text import ngram_buckets
 from contrail.llm.vectors import sum_over_partitions
 from contrail.sources.tables import read_table
@@ -25,6 +25,8 @@ BUCKETS = 1 << 17
 SMOOTHING = 1000.0
 # Share of the documents that is drawn.
 SHARE = 0.77
+# Labelled documents that the target model is fitted on; the raw model covers every document.
+TARGET_ROWS = 50_000
 
 
 def buckets_of(text: str | None) -> np.ndarray:
@@ -76,4 +78,5 @@ def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     good = read_table(spark, base_dir, "labels").groupBy("doc_id").agg(
         F.min("quality").alias("quality"), F.max("toxic").alias("toxic")).where("quality = 1 and toxic = 0")
-    return resample(docs, fit_ratio(docs.join(good, "doc_id", "left_semi"), docs))
+    target = labelled_sample(good, "doc_id", "quality", TARGET_ROWS)
+    return resample(docs, fit_ratio(docs.join(F.broadcast(target), "doc_id", "left_semi"), docs))
