@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.hidden_markov import HiddenMarkov, windows
+from contrail.llm.sampling import id_hash
 from contrail.llm.text import word_hashes, words
 from contrail.llm.vectors import sum_over_partitions
 from contrail.session import checkpoint_root
@@ -119,8 +120,10 @@ def train(encoded: DataFrame, share: np.ndarray) -> HiddenMarkov:
     Long texts are cut into windows that count as sequences of their own in training.
     """
     model = HiddenMarkov.initial(share, STATES)
-    sample = encoded.orderBy(F.xxhash64("doc_id"), "symbols").limit(SAMPLE_DOCUMENTS).select(
-        F.substring("symbols", 1, 4000).alias("symbols")).toPandas()
+    # Thinned by hash first, so that no partition offers more rows than the sample needs of it.
+    share_taken = (2 * SAMPLE_DOCUMENTS + 50) / max(encoded.count(), 1)
+    sample = (encoded.where(id_hash("doc_id", seed="begin") < share_taken).orderBy(F.xxhash64("doc_id"), "symbols")
+              .limit(SAMPLE_DOCUMENTS).select(F.substring("symbols", 1, 4000).alias("symbols")).toPandas())
     if sample.empty:
         return model
     rows = np.concatenate([windows(s, model.blank) for s in sequences(sample["symbols"])])
