@@ -71,13 +71,17 @@ def search_block(queries, query_ids, block: dict[str, np.ndarray], nearest: int,
     estimate = (turned @ (signs.astype(np.float32) * 2 - 1).T).astype(np.float64) / np.sqrt(size)
     estimate *= block["lengths"] / block["fits"]
     spread = np.sqrt(np.maximum(1 - block["fits"] ** 2, 0) / max(size - 1, 1)) / block["fits"] * block["lengths"]
-    bound = CONFIDENCE * spread * np.linalg.norm(queries, axis=1)[:, None] + 1e-6 * np.abs(estimate)
     own = query_ids[:, None] == block["ids"]
     estimate[own] = -np.inf
     count = min(nearest, len(block["ids"]))
-    # The nearest by lower bound set the mark that other vectors' upper bounds must reach.
-    mark = -np.partition(-(estimate - bound), count - 1, axis=1)[:, count - 1]
-    which, found = np.nonzero((estimate + bound >= mark[:, None]) & ~own)
+    # The likeliest vectors are compared first; the worst of them is the mark that other upper bounds must reach.
+    likely = np.argpartition(-estimate, count - 1, axis=1)[:, :count]
+    exact = np.einsum("qd,qnd->qn", queries, block["vectors"][likely])
+    mark = np.where(np.take_along_axis(own, likely, 1), -np.inf, exact).min(1)
+    estimate += CONFIDENCE * spread * np.linalg.norm(queries, axis=1)[:, None]
+    which, found = np.nonzero(estimate >= mark[:, None] - 1e-6 * np.abs(mark[:, None]))
+    others = ~own[which, found]
+    which, found = which[others], found[others]
     scores = np.empty(len(which))
     for start in range(0, len(which), 1 << 16):
         part = slice(start, start + (1 << 16))
