@@ -67,42 +67,46 @@ def in_blocks(vectors: DataFrame, size: int, rows: int, coded: bool) -> DataFram
 def search_block(queries, query_ids, block: dict[str, np.ndarray], nearest: int, size: int):
     """Query number, vector id and exact inner product of each query's nearest vectors of one block."""
     signs = np.unpackbits(block["signs"].reshape(len(block["ids"]), -1), axis=1, count=size)
-    turned = (queries @ rotation(size)).astype(np.float32)
-    estimate = (turned @ (signs.astype(np.float32) * 2 - 1).T).astype(np.float64) / np.sqrt(size)
-    estimate *= block["lengths"] / block["fits"]
-    spread = np.sqrt(np.maximum(1 - block["fits"] ** 2, 0) / max(size - 1, 1)) / block["fits"] * block["lengths"]
-    own = query_ids[:, None] == block["ids"]
-    estimate[own] = -np.inf
-    count = min(nearest, len(block["ids"]))
-    # The likeliest vectors are compared first; the worst of them is the mark that other upper bounds must reach.
-    likely = np.argpartition(-estimate, count - 1, axis=1)[:, :count]
-    exact = np.einsum("qd,qnd->qn", queries, block["vectors"][likely])
-    mark = np.where(np.take_along_axis(own, likely, 1), -np.inf, exact).min(1)
-    estimate += CONFIDENCE * spread * np.linalg.norm(queries, axis=1)[:, None]
-    which, found = np.nonzero(estimate >= mark[:, None] - 1e-6 * np.abs(mark[:, None]))
-    others = ~own[which, found]
-    which, found = which[others], found[others]
-    scores = np.empty(len(which))
-    for start in range(0, len(which), 1 << 16):
-        part = slice(start, start + (1 << 16))
-        scores[part] = (queries[which[part]] * block["vectors"][found[part]]).sum(1)
-    order = np.lexsort((block["ids"][found], -scores, which))
-    which, found, scores = which[order], found[order], scores[order]
-    place = np.arange(len(which)) - np.searchsorted(which, which)
-    best = place < nearest
-    return which[best], block["ids"][found[best]], scores[best]
+    scale = block["lengths"] / block["fits"]
+    codes = ((signs * 2.0 - 1) * (scale / np.sqrt(size))[:, None]).astype(np.float32)
+    margin = CONFIDENCE * np.sqrt(np.maximum(1 - block["fits"] ** 2, 0) / max(size - 1, 1)) * scale
+    length = np.linalg.norm(queries, axis=1)
+    # Estimates are for queries of length one, so that one margin for each vector serves all queries.
+    estimates = (queries @ rotation(size) / length[:, None]).astype(np.float32) @ codes.T
+    margin = (margin + 1e-5 * scale).astype(np.float32)
+    count = min(nearest + 1, len(block["ids"]))
+    which, ids, scores = [], [], []
+    for number, (query, own) in enumerate(zip(queries, query_ids)):
+        # The likeliest vectors are compared first; the worst of them is the mark that other upper bounds must reach.
+        likely = np.argpartition(estimates[number], -count)[-count:]
+        likely = likely[block["ids"][likely] != own]
+        mark = (block["vectors"][likely] @ query).min() / length[number] if len(likely) >= nearest else -np.inf
+        found = np.flatnonzero(estimates[number] + margin >= mark)
+        found = found[block["ids"][found] != own]
+        if len(found) > nearest:
+            rough = block["vectors"][found] @ query
+            found = found[rough >= np.partition(rough, -nearest)[-nearest] - 1e-9 * scale[found] * length[number]]
+        # A matrix product may round equal vectors differently; these sums do not, so ties stay ties.
+        exact = (block["vectors"][found] * query).sum(1)
+        best = np.lexsort((block["ids"][found], -exact))[:nearest]
+        which.append(np.full(len(best), number))
+        ids.append(block["ids"][found[best]])
+        scores.append(exact[best])
+    return np.concatenate(which), np.concatenate(ids), np.concatenate(scores)
 
 
 def nearest_vectors(queries: DataFrame, vectors: DataFrame, nearest: int = NEAREST) -> DataFrame:
     """The ``nearest`` rows of ``vectors`` by inner product for every row of ``queries``, but for its own id.
 
     Both hold ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from 1),
-    ``vec_id`` and the exact ``score``; ties go to the smaller id. Blocks of queries meet
-    blocks of vectors, so no task holds more than two blocks at a time.
+    ``vec_id`` and the exact ``score``; ties go to the smaller id. Of queries that share an
+    id the one with the smallest coordinates is asked. Blocks of queries meet blocks of
+    vectors, so no task holds more than two blocks at a time.
     """
     checkpoint_root(vectors.sparkSession)
     vectors, size = usable(vectors)
-    queries = usable(queries)[0].where(F.size("embedding") == size)
+    queries = (usable(queries)[0].where(F.size("embedding") == size)
+               .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     index = in_blocks(vectors, size, INDEX_ROWS, True).withColumn("part", F.spark_partition_id()).checkpoint()
     parts = (index.agg(F.max("part")).first()[0] or 0) + 1
     asked = (in_blocks(queries, size, QUERY_ROWS, False).select(F.col("ids").alias("query_ids"),

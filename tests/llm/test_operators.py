@@ -151,7 +151,8 @@ def test_neighbours_match_brute_force(spark):
     rows = [(n, v.tolist()) for n, v in enumerate(values)] + [
         (900, None), (901, [0.0] * 16), (902, [None] + [1.0] * 15), (903, [float("nan")] * 16), (904, [1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    got = neighbours.nearest_vectors(vectors.where("vec_id % 20 = 0"), vectors, 10).collect()
+    asked = vectors.where("vec_id % 20 = 0")
+    got = neighbours.nearest_vectors(asked.unionAll(asked), vectors, 10).collect()
     assert len(got) == 200
     for query in range(0, 400, 20):
         scores = (values * values[query]).sum(1)
