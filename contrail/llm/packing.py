@@ -34,7 +34,7 @@ VOCABULARY = "word_bpe_49k.json"
 BINS = 64
 PATTERN_DOCUMENTS = 4
 # Words whose ids are remembered at a time.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 500_000
 
 
 def byte_letters() -> dict[int, str]:

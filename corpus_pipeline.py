@@ -22,10 +22,20 @@ from contrail.sources.tables import read_table
 
 # Texts whose language is less certain than this are not running text.
 MIN_LANGUAGE_SCORE = 0.3
+# Rows that Spark hands to Python at a time. Texts can be long, and both sides hold a whole batch.
+BATCH_ROWS = 1000
+
+
+def hold_few_texts(spark: SparkSession):
+    """Lower the session's Arrow batch size to ``BATCH_ROWS``; a smaller one stays. It holds when results are read."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose language can be told; NULL texts and texts without letters go."""
+    hold_few_texts(spark)
     found = predict_language(fit_languages(docs), docs["text"])
     kept = docs.select("*", found.alias("_found"))
     return kept.where((F.col("_found.lang_pred") != UNDETERMINED)
@@ -34,6 +44,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the quality rules and the learned verdict."""
+    hold_few_texts(spark)
     model = fit_quality(docs, read_table(spark, base_dir, "labels"))
     return docs.select("*", judge(model, docs["text"]).alias("_found")).where("_found.kept").drop("_found")
 
@@ -43,6 +54,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
     Of rows that share an id one stays. Rows without an id cannot be told apart and go.
     """
+    hold_few_texts(spark)
     groups = similar_texts(docs)
     first = groups.where("doc_id = component_id").groupBy("doc_id").count().checkpoint()
     kept = docs.join(bounded_broadcast(first.select("doc_id")), "doc_id", "left_semi").select(docs.columns)
@@ -65,6 +77,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pieces of the tokenized documents and their places in training sequences."""
+    hold_few_texts(spark)
     return pack(tokenize(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)))
 
 
