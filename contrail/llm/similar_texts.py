@@ -140,10 +140,13 @@ def verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, size: int,
     wanted = described.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node").select("doc_id", "node")
 
     @F.pandas_udf("array<long>")
-    def read(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: shingles(text, size).view(np.int64))
+    def read(texts: pd.Series, owners: pd.Series) -> pd.Series:
+        """Sets of the texts; NULL for another text that has the same id."""
+        found = (shingles(text, size) for text in texts)
+        return pd.Series([values.view(np.int64) if set_hash(values) == node else None
+                          for values, node in zip(found, owners)], dtype=object)
 
-    sets = docs.join(bounded_broadcast(wanted.checkpoint()), "doc_id").select("node", read("text").alias("set"))
+    sets = docs.join(bounded_broadcast(wanted.checkpoint()), "doc_id").select("node", read("text", "node").alias("set"))
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -155,7 +158,9 @@ def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
 
     Two documents are linked when they share at least ``percent`` of all their distinct
     runs of ``size`` words. ``component_id`` is the smallest id that links lead to. A text
-    without words is linked with nothing; repeated rows are linked with each other.
+    without words is linked with nothing; repeated rows are linked with each other. Rows
+    may share an id and hold different texts. A row without an id is linked only with
+    texts of the same runs.
     """
     checkpoint_root(docs.sparkSession)
     described, counts = describe(docs, size)

@@ -24,13 +24,13 @@ from contrail.sources.tables import read_table
 MIN_LANGUAGE_SCORE = 0.3
 # Rows that Spark hands to Python at a time. Texts can be long, and both sides hold a whole batch.
 BATCH_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def hold_few_texts(spark: SparkSession):
     """Lower the session's Arrow batch size to ``BATCH_ROWS``; a smaller one stays. It holds when results are read."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
-        spark.conf.set(setting, str(BATCH_ROWS))
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -94,8 +94,12 @@ def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The packed sequences of a folder's documents; every stage's result is kept as Parquet in the shared folder."""
     folder = work_dir(spark, "corpus")
     docs = read_table(spark, base_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, base_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    batch_rows = spark.conf.get(BATCH_SETTING)
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            path = f"{folder}/{number}"
+            stage(spark, docs, base_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, batch_rows)
     return docs

@@ -202,6 +202,19 @@ def test_similar_texts_match_brute_force(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in rows} == {(n, len(sets[n]), root(n)) for n in ids}
 
 
+def test_texts_that_share_an_id_are_compared_as_their_own(spark):
+    rng = random.Random(4)
+    rows = []
+    for n in range(0, 120, 3):
+        text = made_up(rng, "en", 60).split()
+        near, far = list(text), list(text)
+        near[-1] = far[20] = far[40] = str(n)
+        rows += [(n, " ".join(text)), (n + 1, " ".join(near)), (n + 1, " ".join(far) + " end")]
+    found = similar_texts.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == sorted(
+        (n, len(text.split()) - 4, n if text.endswith(" end") else n - n % 3) for n, text in rows)
+
+
 def test_forward_recursion_equals_the_sum_over_paths():
     model = HiddenMarkov.initial(np.array([0.5, 0.3, 0.2]), 2)
     for symbols in ([0], [2, 1, 0], [0, 1, 2, 2, 1, 0, 0]):
