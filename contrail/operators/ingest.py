@@ -68,6 +68,25 @@ def plan_requests(checked: DataFrame, boards: DataFrame, template: str = BOARD_U
     return planned.select("airport", "direction", "request_date", url.alias("url"))
 
 
+def backfill_requests(boards: DataFrame, log: DataFrame, records: DataFrame,
+                      template: str = BOARD_URL_TEMPLATE) -> DataFrame:
+    """Boards and days within the logged span that have no landed records yet, with the reason, as new requests."""
+    text = F.col("target_date")
+    day = F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+    landed = records.select("request_id").distinct().withColumn("landed", F.lit(True))
+    logged = log.withColumn("request_date", day).where(F.col("request_date").isNotNull())
+    span = logged.agg(F.min("request_date").alias("valid_start_date"), F.max("request_date").alias("valid_end_date"))
+    known = logged.join(landed, "request_id", "left").groupBy(
+        F.lower("airport").alias("airport"), "direction", "request_date").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count("file_path").alias("files"), F.count("landed").alias("landed"))
+    reason = (F.when(F.col("attempts").isNull(), "not requested").when(F.col("files") == 0, "failed")
+              .otherwise("no records"))
+    open_days = plan_requests(span, boards, template).join(known, ["airport", "direction", "request_date"], "left")
+    return open_days.where(F.coalesce("landed", F.lit(0)) == 0).select(
+        "airport", "direction", "request_date", "url", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+        reason.alias("reason"))
+
+
 # Tasks among which requests are dealt.
 FETCH_TASKS = 32
 

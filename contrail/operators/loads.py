@@ -12,7 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.operators.quality import survivor_order
 from contrail.operators.routes import new_rows
+from contrail.session import checkpoint_root
+from contrail.sources.sinks import publish
 
 
 @dataclass(frozen=True)
@@ -78,6 +81,30 @@ def insert_only_dimension(spark: SparkSession, candidates: DataFrame, target_pat
     return fresh, result
 
 
+def refresh_served(fresh: DataFrame, stored: DataFrame, out_dir: str, keys, latest: str) -> tuple[DataFrame, DataFrame]:
+    """One whole row per key of either table: a ``fresh`` one if there is any, else a ``stored`` one.
+
+    Among several, the latest ``latest`` time wins, then the smallest row. Writes the new
+    table under ``out_dir``, checks its row count, and returns it with one row counting the
+    keys that were added, corrected and freed of repeats.
+    """
+    spark, columns = stored.sparkSession, fresh.columns
+    checkpoint_root(spark)
+    rows = fresh.withColumn("_old", F.lit(0)).unionByName(stored.select(*columns, F.lit(1).alias("_old")))
+    row, rank = F.struct(*columns), F.struct("_old", survivor_order(columns, latest))
+    best = rows.groupBy(*keys).agg(
+        F.min_by(row, rank).alias("row"), F.min_by(row, F.when(F.col("_old") == 1, rank)).alias("was"),
+        F.count_if(F.col("_old") == 1).alias("copies")).select("row", "was", "copies").checkpoint()
+    report = best.agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("was").isNull()).alias("added"),
+                      F.count_if(F.col("was").isNotNull() & ~F.col("row").eqNullSafe(F.col("was"))).alias("corrected"),
+                      F.count_if(F.col("copies") > 1).alias("freed_of_repeats"))
+    table = publish(best.select("row.*"), f"{out_dir}/table")
+    counted = publish(report, f"{out_dir}/report")
+    if table.count() != counted.first()["keys"]:
+        raise RuntimeError("the refreshed table does not hold one row per key")
+    return table, counted
+
+
 def copy_table(df: DataFrame, path: str) -> None:
     """Write a private copy of a table, so loads can be exercised without touching the original."""
     df.write.mode("overwrite").parquet(path)

@@ -171,16 +171,16 @@ def late_status_updates(records: DataFrame, requests: DataFrame) -> DataFrame:
 EVENT_KEY = ("direction", "flight_iata", "departure_date", "airport_code")
 
 
-def survivor_order(columns=FLIGHT_EVENT_COLUMNS) -> Column:
+def survivor_order(columns=FLIGHT_EVENT_COLUMNS, latest: str = "actual_time") -> Column:
     """Sort key (smallest wins) of the flight-event survivor rule.
 
-    Latest ``actual_time`` first with NULLs last, then the remaining columns ascending in
+    Latest ``latest`` time first with NULLs last, then the remaining columns ascending in
     their listed order with NULLs last. The key holds every column, so only identical
     rows tie.
     """
-    before_epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' - actual_time")
-    parts = [F.col("actual_time").isNull().alias("k0"), before_epoch.alias("k1")]
-    for i, c in enumerate(c for c in columns if c != "actual_time"):
+    before_epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' - " + latest)
+    parts = [F.col(latest).isNull().alias("k0"), before_epoch.alias("k1")]
+    for i, c in enumerate(c for c in columns if c != latest):
         parts += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
     return F.struct(*parts)
 

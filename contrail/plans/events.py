@@ -71,6 +71,20 @@ FROM ev GROUP BY origin, destination, direction
 """)
 
 
+def route_delay_percentiles_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay percentiles per airport pair, direction and month, which show seasonal drift."""
+    return reports.monthly_route_percentiles(load_flight_events(spark, base_dir))
+
+
+ROUTE_DELAY_PERCENTILES_BY_MONTH_SQL = with_events("""
+SELECT origin, destination, direction, strftime(scheduled_time, '%Y-%m') AS month,
+       coalesce(origin || '-' || destination IN ('jfk-lax', 'lax-sfo', 'ord-lax', 'dfw-mia'), false) AS documented,
+       count(*) AS flights, quantile_cont(delay_minutes, 0.5) AS p50_delay,
+       quantile_cont(delay_minutes, 0.9) AS p90_delay, quantile_cont(delay_minutes, 0.99) AS p99_delay
+FROM ev WHERE scheduled_time IS NOT NULL AND delay_minutes IS NOT NULL GROUP BY ALL
+""")
+
+
 def route_delay_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Histogram of delays per route and direction in 15-minute bins."""
     return reports.route_delay_distribution(load_flight_events(spark, base_dir))

@@ -73,6 +73,31 @@ FROM days, b
 """
 
 
+def backfill_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The request list of the next ingestion run: every board and day that is still missing, and why."""
+    boards, log, records = (read_table(spark, base_dir, name) for name in ("boards", "request_log", "flight_records"))
+    return ingest.backfill_requests(boards, log, records)
+
+
+BACKFILL_REQUESTS_SQL = """
+WITH l AS (SELECT lower(airport) AS airport, direction, request_id, file_path,
+                  CASE WHEN regexp_full_match(target_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN try_cast(target_date AS DATE) END AS d FROM request_log),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM l),
+b AS (SELECT DISTINCT lower(airport) AS airport, direction FROM boards),
+s AS (SELECT b.airport, b.direction, days.d, count(l.d) AS attempts, count(l.file_path) AS files,
+             count(*) FILTER (WHERE l.request_id IN (SELECT request_id FROM flight_records
+                                                     WHERE request_id IS NOT NULL)) AS landed
+      FROM b CROSS JOIN days LEFT JOIN l ON l.airport = b.airport AND l.direction = b.direction AND l.d = days.d
+      GROUP BY ALL)
+SELECT airport, direction, d AS request_date,
+       'https://flights.example.invalid/v1/' || direction || 's?code=' || airport || '&date='
+         || strftime(d, '%Y-%m-%d') AS url, attempts,
+       CASE WHEN attempts = 0 THEN 'not requested' WHEN files = 0 THEN 'failed' ELSE 'no records' END AS reason
+FROM s WHERE landed = 0
+"""
+
+
 def land_raw_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land raw response bodies unchanged by direction, airport and date; returns the landed rows."""
     parsed = ingest.parse_landing_path(read_table(spark, base_dir, "flight_responses"))

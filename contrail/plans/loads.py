@@ -163,6 +163,28 @@ SELECT (SELECT count(*) FROM served_departures) AS rows_before, (SELECT count(*)
 """
 
 
+def served_departures_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correct, extend and de-duplicate the serving departure table; returns the table as written."""
+    table, _ = loads.refresh_served(route_departures(spark, base_dir), read_table(spark, base_dir, "served_departures"),
+                                    work_dir(spark, "served_departures_refresh"), DEPARTURE_KEY,
+                                    "departure_actualtime")
+    return table
+
+
+SERVED_DEPARTURES_REFRESH_SQL = f"""
+WITH n AS ({ROUTE_DEPARTURES_SQL}),
+u AS (SELECT *, 0 AS old FROM n UNION ALL BY NAME SELECT *, 1 AS old FROM served_departures)
+SELECT * EXCLUDE (old, rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY flight_iatanumber, departureairport_iatacode, departure_scheduledtime
+    ORDER BY old, departure_actualtime DESC NULLS LAST, codeshared_airline_iatacode NULLS LAST,
+             codeshared_flight_iatanumber NULLS LAST, departure_estimatedtime NULLS LAST, departure_gate NULLS LAST,
+             departure_estimatedrunway NULLS LAST, departure_actualrunway NULLS LAST, departure_delay NULLS LAST) AS rn
+  FROM u)
+WHERE rn = 1
+"""
+
+
 def delay_propagation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per route, how departure delays carry into arrival delays for flights matched by number and day."""
     dep, arr = _facts(spark, base_dir)

@@ -12,8 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.times import floor_to_hour
+from contrail.functions.weather import is_adverse
 from contrail.operators import flights, quality
-from contrail.plans.sql_fragments import ARRIVAL_FACT_SQL, DEPARTURE_FACT_SQL
+from contrail.operators.common import bounded_broadcast, spread_nulls
+from contrail.operators.enrich import join_hourly_weather
+from contrail.operators.weather import time_dim, weather_daily, weather_hourly
+from contrail.plans.conformance import FLIGHT_CONFORMANCE_BUILD_SQL
+from contrail.plans.events import TIME_DIMENSION_SQL
+from contrail.plans.sql_fragments import ARRIVAL_FACT_SQL, DEPARTURE_FACT_SQL, WEATHER_HOURLY_SQL
 from contrail.schemas import LANDED_FLIGHT_RECORD
 from contrail.session import work_dir
 from contrail.sources.sinks import export_parquet, write_layer
@@ -180,6 +187,71 @@ LEFT JOIN flk ON fact.codeshared_flight_iatanumber = flk.k
 """
 
 
+def publish_star(events: DataFrame, hourly: DataFrame, hours: DataFrame, out_dir: str) -> DataFrame:
+    """Publish the flight-event fact with its weather and five dimensions, replacing earlier exports.
+
+    Returns the rows of every table and how many fact rows find their member in it; for the
+    fact, how many find all five. Members are one per non-NULL key, so joins keep the fact's rows.
+    """
+    spark = events.sparkSession
+    weather = F.coalesce("w_condition", F.lit("unknown")).alias("weather_condition")
+    fact = join_hourly_weather(events, hourly).select(*events.columns, weather)
+    written = {"flight_events": export_parquet(fact, f"{out_dir}/flight_events", files=FACT_FILES)}
+    fact = spark.read.schema(fact.schema).parquet(f"{out_dir}/flight_events")
+    airports = fact.select(F.explode(F.array("origin", "destination")).alias("airport_code"))
+    members = {
+        "airline": fact.groupBy("airline_iata").agg(F.count(F.lit(1)).alias("events")),
+        "flight": fact.groupBy("flight_iata").agg(F.min("flight_icao").alias("flight_icao"),
+                                                  F.min("airline_iata").alias("airline_iata")),
+        "airport": airports.distinct(),
+        "weather": fact.select("weather_condition").distinct().withColumn("is_adverse", is_adverse("weather_condition")),
+        "time": hours,
+    }
+    keys = {"airline": F.col("airline_iata"), "flight": F.col("flight_iata"), "airport": F.col("airport_code"),
+            "weather": F.col("weather_condition"), "time": floor_to_hour("scheduled_time")}
+    found = fact.select(*[key.alias(f"{name}_key") for name, key in keys.items()])
+    for name, table in members.items():
+        key = table.columns[0]
+        path = f"{out_dir}/{name}"
+        written[name] = export_parquet(table.where(F.col(key).isNotNull()), path)
+        member = spark.read.schema(table.schema).parquet(path).select(F.col(key).alias("_member"), F.lit(1).alias(name))
+        wanted = F.col(f"{name}_key")
+        if name != "time":
+            wanted = spread_nulls(wanted, *found.columns)
+        found = found.join(bounded_broadcast(member), wanted == F.col("_member"), "left").drop("_member")
+    every = F.lit(True)
+    for name in members:
+        every &= F.col(name).isNotNull()
+    resolved = found.agg(F.count_if(every).alias("flight_events"), *[F.count(name).alias(name) for name in members])
+    return spark.createDataFrame(written.items(), "table_name string, rows_written bigint").join(
+        resolved.unpivot([], list(written), "table_name", "resolved_fact_rows"), "table_name")
+
+
+def flight_star_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the star schema behind the dashboards and report how well the fact resolves in it."""
+    raw = _records(spark, base_dir)
+    hourly = weather_hourly(read_table(spark, base_dir, "weather_hourly"), ())
+    return publish_star(quality.dedupe_flights(flights.flight_events(raw)), hourly, time_dim(raw),
+                        work_dir(spark, "flight_star"))
+
+
+FLIGHT_STAR_PUBLISH_SQL = f"""
+WITH f AS ({FLIGHT_CONFORMANCE_BUILD_SQL}), t AS ({TIME_DIMENSION_SQL}),
+w AS (SELECT DISTINCT coalesce(wh.condition, 'unknown') AS c FROM f LEFT JOIN ({WEATHER_HOURLY_SQL}) wh
+      ON wh.airport_code = f.airport_code AND wh.obs_date = CAST(f.scheduled_time AS DATE)
+     AND wh.obs_hour = hour(f.scheduled_time))
+SELECT 'flight_events' AS table_name, count(*) AS rows_written,
+       count(*) FILTER (WHERE airline_iata IS NOT NULL AND flight_iata IS NOT NULL AND airport_code IS NOT NULL
+                          AND scheduled_time IS NOT NULL) AS resolved_fact_rows FROM f
+UNION ALL SELECT 'airline', count(DISTINCT airline_iata), count(airline_iata) FROM f
+UNION ALL SELECT 'flight', count(DISTINCT flight_iata), count(flight_iata) FROM f
+UNION ALL SELECT 'airport', (SELECT count(DISTINCT a) FROM (SELECT origin AS a FROM f UNION ALL SELECT destination FROM f)),
+                 count(airport_code) FROM f
+UNION ALL SELECT 'weather', (SELECT count(*) FROM w), count(*) FROM f
+UNION ALL SELECT 'time', (SELECT count(*) FROM t), count(scheduled_time) FROM f
+"""
+
+
 def curated_exports(spark: SparkSession, tables: dict, out_dir: str, files: dict[str, int] | None = None) -> DataFrame:
     """Export each named table as curated Parquet (replacing earlier exports); one row of rows written per table.
 
@@ -192,8 +264,6 @@ def curated_exports(spark: SparkSession, tables: dict, out_dir: str, files: dict
 
 def curated_parquet_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Promote the six standardized tables to curated Parquet under their own names."""
-    from contrail.operators.weather import weather_daily
-
     raw = _records(spark, base_dir)
     tables = {
         "arrival_fact": flights.arrival_fact(raw),
