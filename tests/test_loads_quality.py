@@ -114,3 +114,17 @@ def test_nested_null_profile_counts_members(spark):
     df = spark.createDataFrame(rows, LANDED_FLIGHT_RECORD)
     got = {r.column_name: r.null_count for r in quality.null_profile(df, ["arrival"], nested=True).collect()}
     assert got["arrival"] == 1 and got["arrival.gate"] == 2 and got["arrival.iataCode"] == 1
+
+
+def test_refreshed_table_reports_what_changed_and_is_stable(spark, scratch):
+    schema = "number string, seen timestamp_ntz, gate string"
+    at = [dt.datetime(2024, 5, 1, hour) for hour in range(3)]
+    stored = spark.createDataFrame([("A", at[0], "1"), ("A", at[1], "2"), ("B", at[2], "3"), (None, None, "4")], schema)
+    fresh = spark.createDataFrame([("B", at[1], "5"), ("B", None, "6"), ("C", at[0], None)], schema)
+    table, report = loads.refresh_served(fresh, stored, f"{scratch}/first", ["number"], "seen")
+    expected = {("A", at[1], "2"), ("B", at[1], "5"), ("C", at[0], None), (None, None, "4")}
+    assert {tuple(r) for r in table.collect()} == expected and table.count() == 4
+    assert report.first().asDict() == {"keys": 4, "added": 1, "corrected": 1, "freed_of_repeats": 1}
+    again, report = loads.refresh_served(fresh, table, f"{scratch}/second", ["number"], "seen")
+    assert {tuple(r) for r in again.collect()} == expected
+    assert report.first().asDict() == {"keys": 4, "added": 0, "corrected": 0, "freed_of_repeats": 0}
