@@ -114,8 +114,10 @@ def tokenize(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH, en
                     out.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        split, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    # Ids travel as text here too, see ``pack``.
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        split, "doc_id string, piece int, start long, length long, ids_crc32 long").withColumn(
+        "doc_id", F.col("doc_id").cast("long"))
 
 
 def patterns(bins: int = BINS, most: int = PATTERN_DOCUMENTS) -> np.ndarray:
@@ -261,7 +263,10 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     pieces = pieces.checkpoint()
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     places = {k: np.array(v).T for k, v in PackingPlan(counts, length).places.items()}
-    numbered = running_totals(pieces.withColumn("_one", F.lit(1)), "length", ["doc_id", "piece"], "_one", "_number")
+    # Ids travel as text: pandas would round large numbers in a column that also holds NULL.
+    rows = pieces.withColumns({"_one": F.lit(1), "_id": F.col("doc_id").cast("string")})
+    numbered = running_totals(rows, "length", ["doc_id", "piece"], "_one", "_number")
+    numbered = numbered.withColumn("doc_id", F.col("_id")).drop("_id")
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -274,8 +279,10 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
                 sequence[rows], offset[rows] = start[at] + numbers[rows] - first[at], offsets[at]
             yield batch.drop(columns=["_one", "_number"]).assign(sequence_id=sequence, offset=offset)
 
-    return numbered.mapInPandas(place, StructType(pieces.schema.fields + [StructField("sequence_id", LongType()),
-                                                            StructField("offset", LongType())]))
+    fields = [numbered.schema[name] for name in pieces.columns]
+    placed = numbered.mapInPandas(place, StructType(fields + [StructField("sequence_id", LongType()),
+                                                              StructField("offset", LongType())]))
+    return placed.withColumn("doc_id", F.col("doc_id").cast(pieces.schema["doc_id"].dataType))
 
 
 def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -50,6 +50,15 @@ def set_hash(values: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(values.tobytes())).view(np.int64))
 
 
+def node_of(text: Column, size: int = SHINGLE_WORDS) -> Column:
+    """The hash of a text's shingle set, by which ``similar_groups`` names it."""
+    @F.pandas_udf("long")
+    def read(texts: pd.Series) -> pd.Series:
+        return pd.Series([set_hash(shingles(text, size)) for text in texts], dtype="int64")
+
+    return read(text)
+
+
 def bucket(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(20)).astype(np.int64) & (BUCKETS - 1)
 
@@ -67,8 +76,10 @@ def describe(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
             yield pd.DataFrame(out, columns=["node", "n_shingles"]).assign(doc_id=batch["doc_id"].array, vector=None)
         yield pd.DataFrame({"node": [0], "n_shingles": [0], "doc_id": [None], "vector": [total.tobytes()]})
 
-    found = docs.select("doc_id", "text").mapInPandas(
-        read, "doc_id long, node long, n_shingles long, vector binary").checkpoint()
+    # Ids travel as text: pandas would round large numbers in a column that also holds NULL.
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        read, "doc_id string, node long, n_shingles long, vector binary")
+    found = found.withColumn("doc_id", F.col("doc_id").cast("long")).checkpoint()
     counts = sum_vectors(found.where("vector is not null").select("vector"))
     return found.where("vector is null").drop("vector"), np.zeros(BUCKETS) if counts is None else counts
 
@@ -137,7 +148,8 @@ def verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, size: int,
     """The ``pairs`` (``a``, ``b``) whose sets are similar enough, compared in full."""
     pairs = pairs.checkpoint()
     nodes = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
-    wanted = described.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node").select("doc_id", "node")
+    wanted = (described.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node")
+              .select("doc_id", "node").checkpoint())
 
     @F.pandas_udf("array<long>")
     def read(texts: pd.Series, owners: pd.Series) -> pd.Series:
@@ -146,21 +158,27 @@ def verified(pairs: DataFrame, docs: DataFrame, described: DataFrame, size: int,
         return pd.Series([values.view(np.int64) if set_hash(values) == node else None
                           for values, node in zip(found, owners)], dtype=object)
 
-    sets = docs.join(bounded_broadcast(wanted.checkpoint()), "doc_id").select("node", read("text", "node").alias("set"))
+    sets = docs.join(bounded_broadcast(wanted), "doc_id").select("node", read("text", "node").alias("set"))
+    nameless = wanted.where("doc_id is null").select("node")
+    if not nameless.isEmpty():
+        # Texts that no id leads to are found by their own hash.
+        found = docs.where("doc_id is null").select("text", node_of(F.col("text"), size).alias("node"))
+        found = found.join(bounded_broadcast(nameless), "node").groupBy("node").agg(F.min("text").alias("text"))
+        sets = sets.unionAll(found.select("node", read("text", "node").alias("set")))
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(common >= overlap_needed(F.size("set_a"), F.size("set_b"), percent)).select("a", "b").checkpoint()
 
 
-def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
+def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """``doc_id``, ``node``, ``n_shingles``, ``component`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
     Two documents are linked when they share at least ``percent`` of all their distinct
-    runs of ``size`` words. ``component_id`` is the smallest id that links lead to. A text
-    without words is linked with nothing; repeated rows are linked with each other. Rows
-    may share an id and hold different texts. A row without an id is linked only with
-    texts of the same runs.
+    runs of ``size`` words. ``node`` is the hash of a text's runs and ``component`` names the
+    group that links lead to; both tell rows apart that share an id or have none.
+    ``component_id`` is the smallest id of the group. A text without words is linked with
+    nothing and has no ``component``; repeated rows are linked with each other.
     """
     checkpoint_root(docs.sparkSession)
     described, counts = describe(docs, size)
@@ -205,7 +223,12 @@ def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
     least = nodes.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return nodes.join(least, "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "node", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``, as ``similar_groups`` finds them."""
+    return similar_groups(docs, size, percent).select("doc_id", "n_shingles", "component_id")
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:

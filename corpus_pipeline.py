@@ -15,8 +15,8 @@ from contrail.llm.language_id import UNDETERMINED, fit_languages, predict_langua
 from contrail.llm.mixing import UNLABELLED, mix_sources, quality_weights, word_count
 from contrail.llm.packing import VOCABULARY, pack, tokenize
 from contrail.llm.quality_rules import fit_quality, judge
-from contrail.llm.similar_texts import similar_texts
-from contrail.operators.common import bounded_broadcast
+from contrail.llm.similar_texts import node_of, similar_groups
+from contrail.operators.common import bounded_broadcast, dedupe_by_key
 from contrail.session import work_dir
 from contrail.sources.tables import read_table
 
@@ -52,26 +52,38 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Of rows that share an id one stays. Rows without an id cannot be told apart and go.
+    Unlike texts that share an id, or have none, are judged each on their own. Of texts
+    without words one stays for each id.
     """
     hold_few_texts(spark)
-    groups = similar_texts(docs)
-    first = groups.where("doc_id = component_id").groupBy("doc_id").count().checkpoint()
-    kept = docs.join(bounded_broadcast(first.select("doc_id")), "doc_id", "left_semi").select(docs.columns)
-    repeated = first.where("count > 1").select("doc_id")
+    wordless_id = F.when(F.col("component").isNull(), F.col("doc_id"))
+    texts = similar_groups(docs).groupBy("component", wordless_id.alias("wordless_id"), "doc_id", "node").count()
+    first = F.min_by(F.struct("doc_id", "node", "count"), F.struct(F.col("doc_id").isNull(), "doc_id", "node"))
+    chosen = texts.groupBy("component", "wordless_id").agg(first.alias("first")).select(
+        F.col("first.doc_id").alias("_id"), F.col("first.node").alias("_node"), F.col("first.count").alias("_rows"))
+    chosen = chosen.checkpoint()
+    marked = docs.withColumn("_own", node_of(F.col("text")))
+
+    def rows_of(some: DataFrame) -> DataFrame:
+        return marked.join(bounded_broadcast(some), F.col("doc_id").eqNullSafe(F.col("_id"))
+                           & (F.col("_own") == F.col("_node"))).select(*docs.columns, "_node")
+
+    kept = rows_of(chosen.where("_rows = 1")).select(docs.columns)
+    repeated = chosen.where("_rows > 1")
     if repeated.isEmpty():
         return kept
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    return kept.unionByName(dedupe_by_key(rows_of(repeated), ["doc_id", "_node"]).select(docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as often as the mix of their sources takes them: not at all, once or up to three times."""
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    # Ids can be missing or shared by unlike texts, so a document goes by its id and text.
+    row = F.xxhash64("doc_id", "text")
+    sizes = docs.select("doc_id", row.alias("_row"), "source", word_count(F.col("text")).alias("size"))
     weighed = sizes.join(quality_weights(read_table(spark, base_dir, "labels")), "doc_id", "left")
-    mixed = mix_sources(weighed, weight=F.coalesce("weight", F.lit(UNLABELLED)))
-    copies = mixed.where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies")).checkpoint()
-    return (docs.join(bounded_broadcast(copies), "doc_id")
+    mixed = mix_sources(weighed, "_row", F.coalesce("weight", F.lit(UNLABELLED)))
+    copies = mixed.where("copies > 0").groupBy("_row").agg(F.max("copies").cast("int").alias("_copies")).checkpoint()
+    return (docs.withColumn("_row", row).join(bounded_broadcast(copies), "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
 
 
