@@ -1,6 +1,6 @@
 """URL filtering by explicit host rules and by learned path templates.
 
-Per host, path segments that vary become wildcards, sibling templates with alike shares
+Per host, path segments with too few labels of their own become wildcards, sibling templates with alike shares
 of good pages are pooled, and templates whose smoothed share of good pages is too low are
 rejected. Everything runs as DataFrame operations.
 """
@@ -22,10 +22,8 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-# Path segments that tell templates apart; deeper ones are ignored.
-DEPTH = 4
-# A place in the tree with more different segments than this is variable.
-MAX_BRANCHES = 20
+# A segment with so many labelled pages is judged by them, whatever its siblings are like.
+ENOUGH_LABELS = 10
 # Siblings whose shares of good pages differ by fewer standard errors than this are pooled.
 ALIKE = 2.0
 # Labelled pages at the overall share that every template is credited with.
@@ -57,27 +55,40 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colu
 
 
 def path_shape(path: Column) -> Column:
-    """The path with every segment that holds a digit replaced by ``*``, cut to the first segments."""
+    """The path with every segment that holds a digit replaced by ``*``."""
     shape = F.regexp_replace(path, r"(?<=/)[^/]*[0-9][^/]*", "*")
-    return F.array_join(F.slice(F.array_remove(F.split(shape, "/"), ""), 1, DEPTH), "/")
-
-
-def generalise(shapes: DataFrame) -> DataFrame:
-    """Add ``template`` to ``host`` and ``shape`` rows: segments at places with many branches become ``*``."""
-    tree = shapes.withColumn("template", F.split("shape", "/"))
-    for depth in range(1, DEPTH + 1):
-        place = F.array_join(F.slice("template", 1, depth - 1), "/")
-        here = tree.withColumn("place", place).withColumn("branch", F.get("template", F.lit(depth - 1)))
-        branches = here.where(F.col("branch").isNotNull()).select("host", "place", "branch").distinct()
-        variable = (branches.groupBy("host", "place").count().where(F.col("count") > MAX_BRANCHES)
-                    .select("host", "place", F.lit(True).alias("variable")))
-        wild = F.concat(F.slice("template", 1, depth - 1), F.array(F.lit("*")),
-                        F.slice("template", depth + 1, DEPTH))
-        tree = (here.join(variable, ["host", "place"], "left")
-                .withColumn("template", F.when(F.col("variable") & F.col("branch").isNotNull(), wild)
-                            .otherwise(F.col("template")))
-                .drop("place", "branch", "variable"))
-    return tree.withColumn("template", F.array_join("template", "/"))
+    return F.array_join(F.array_remove(F.split(shape, "/"), ""), "/")
+
+
+def generalise(shapes: DataFrame, share: float) -> DataFrame:
+    """Add ``template`` to ``host``, ``shape``, ``labelled`` and ``good`` rows: the path as far as labels tell pages apart.
+
+    From the host down, a segment stays if it has enough labelled pages, or if their share
+    of good ones differs significantly from that of its siblings; the others become ``*``
+    together. A path ends where fewer than two labelled pages lead further.
+    """
+    tree, depth = shapes.withColumn("template", F.lit("")), 0
+    while True:
+        here = tree.withColumn("branch", F.get(F.array_remove(F.split("shape", "/"), ""), F.lit(depth)))
+        branches = (here.where("labelled > 0 and branch is not null").groupBy("host", "template", "branch")
+                    .agg(F.sum("labelled").alias("n"), F.sum("good").alias("n_good")).checkpoint())
+        places = (branches.groupBy("host", "template").agg(F.sum("n").alias("all"), F.sum("n_good").alias("all_good"))
+                  .where(F.col("all") > 1).checkpoint())
+        if places.isEmpty():
+            return tree
+        places = bounded_broadcast(places)
+        others = ((F.col("all_good") - F.col("n_good") + PRIOR_PAGES * share)
+                  / (F.col("all") - F.col("n") + PRIOR_PAGES))
+        error = F.sqrt((F.col("n") + PRIOR_PAGES) * others * (1 - others))
+        apart = F.abs(F.col("n_good") - F.col("n") * others) > ALIKE * error
+        kept = (branches.join(places, ["host", "template"]).where((F.col("n") >= ENOUGH_LABELS) | apart)
+                .select("host", "template", "branch", F.col("branch").alias("segment")).checkpoint())
+        further = F.concat("template", F.lit("/" if depth else ""), F.coalesce("segment", F.lit("*")))
+        tree = (here.join(places, ["host", "template"], "left")
+                .join(bounded_broadcast(kept), ["host", "template", "branch"], "left")
+                .withColumn("template", F.when(F.col("all").isNotNull() & F.col("branch").isNotNull(), further)
+                            .otherwise(F.col("template"))).select(shapes.columns + ["template"]).checkpoint())
+        depth += 1
 
 
 def template_purity(templates: DataFrame, share: float) -> DataFrame:
@@ -116,9 +127,10 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules=RULES, min_purity: f
         host.alias("host"), path_shape(path).alias("shape"), F.lit(1).alias("labelled"), F.col("good").cast("int"))
     shapes = (seen.unionAll(marked).groupBy("host", "shape")
               .agg(F.sum("labelled").alias("labelled"), F.sum("good").alias("good")))
-    tree = generalise(shapes).checkpoint()
-    total = tree.agg(F.sum("good").alias("good"), F.sum("labelled").alias("labelled")).first()
+    shapes = shapes.checkpoint()
+    total = shapes.agg(F.sum("good").alias("good"), F.sum("labelled").alias("labelled")).first()
     share = total["good"] / total["labelled"] if total["labelled"] else 1.0
+    tree = generalise(shapes, share)
     templates = tree.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("good").alias("good"))
     known = tree.select("host", "shape", "template").join(template_purity(templates, share), ["host", "template"])
     rule, action = matching_rule(F.col("host"), F.col("path"), rules)
