@@ -227,7 +227,11 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
 
 
 def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``, as ``similar_groups`` finds them."""
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``, as ``similar_groups`` finds them.
+
+    The result is groups, not numbers of links: texts that are already connected are never
+    compared, and copies are not expanded into pairs.
+    """
     return similar_groups(docs, size, percent).select("doc_id", "n_shingles", "component_id")
 
 
