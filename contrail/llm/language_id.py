@@ -26,7 +26,7 @@ FAMILIES = {
 }
 UNDETERMINED = "und"
 FEATURES = 4096
-# Training rows per language; at most 64 languages are learned.
+# Training rows per language; beyond 64 languages each may have fewer.
 ROWS_PER_LANGUAGE = 500
 
 
@@ -65,7 +65,7 @@ class PairwiseVote:
         weights = []
         for a, b in self.pairs:
             chosen = np.isin(labels, (self.classes[a], self.classes[b]))
-            weights.append(fit_svm(rows[chosen], labels[chosen] == self.classes[a]))
+            weights.append(fit_svm(rows[chosen], labels[chosen] == self.classes[a]).astype(np.float32))
         self.weights = np.array(weights, np.float32).reshape(len(self.pairs), rows.shape[1])
 
     def predict(self, row: np.ndarray) -> tuple[str, float]:
