@@ -40,32 +40,33 @@ class HiddenMarkov:
         return len(self.emit) - 1
 
     def expected_counts(self, rows: np.ndarray) -> np.ndarray:
-        """Baum-Welch counts of starts, moves and emissions over windows, as one vector."""
+        """Baum-Welch counts of starts, moves and emissions over windows, then their log-likelihood, as one vector."""
         states, (n, width) = len(self.start), rows.shape
-        ahead = np.empty((width + 1, n, states))
-        scale = np.empty((width, n, 1))
-        ahead[0] = self.start
+        symbols = np.ascontiguousarray(rows.T)
+        emit = np.ascontiguousarray(self.emit[symbols].transpose(0, 2, 1))
+        ahead, scale = np.empty((width + 1, states, n)), np.empty((width, n))
+        ahead[0] = self.start[:, None]
         for t in range(width):
-            step = (ahead[t] @ self.move) * self.emit[rows[:, t]]
-            scale[t] = step.sum(1, keepdims=True)
-            ahead[t + 1] = step / scale[t]
+            step = (self.move.T @ ahead[t]) * emit[t]
+            scale[t] = step.sum(0)
+            np.divide(step, scale[t], out=ahead[t + 1])
         moves, emitted = np.zeros((states, states)), np.zeros_like(self.emit)
-        back = np.ones((n, states))
-        held = np.empty((width, n, states))
+        back, held, filled = np.ones((states, n)), np.empty((states, width, n)), symbols != self.blank
         for t in range(width - 1, -1, -1):
-            held[t] = ahead[t + 1] * back
-            reached = self.emit[rows[:, t]] * back / scale[t]
-            moves += ahead[t].T @ (reached * (rows[:, t] != self.blank)[:, None])
-            back = reached @ self.move.T
+            np.multiply(ahead[t + 1], back, out=held[:, t])
+            reached = emit[t] * back / scale[t]
+            moves += ahead[t] @ (reached * filled[t]).T
+            back = self.move @ reached
         for k in range(states):
-            emitted[:, k] = np.bincount(rows.T.ravel(), held[:, :, k].ravel(), len(self.emit))
-        return np.concatenate([(ahead[0] * back).sum(0), (moves * self.move).ravel(), emitted[:-1].ravel()])
+            emitted[:, k] = np.bincount(symbols.ravel(), held[k].ravel(), len(self.emit))
+        return np.concatenate([(ahead[0] * back).sum(1), (moves * self.move).ravel(), emitted[:-1].ravel(),
+                               [np.log(scale).sum()]])
 
     def updated(self, counts: np.ndarray, share: np.ndarray, prior: float = 50.0) -> HiddenMarkov:
         """The model that fits expected counts best, with ``prior`` symbols of the overall ``share`` in each state."""
         states = len(self.start)
         start, moves = counts[:states] + 1, counts[states:states + states ** 2].reshape(states, states) + 1
-        emit = counts[states + states ** 2:].reshape(-1, states) + prior * share[:, None]
+        emit = counts[states + states ** 2:-1].reshape(-1, states) + prior * share[:, None]
         return HiddenMarkov(start / start.sum(), moves / moves.sum(1, keepdims=True), emit / emit.sum(0))
 
     def log_likelihoods(self, sequences: list[np.ndarray]) -> np.ndarray:

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.hidden_markov import HiddenMarkov, windows
-from contrail.llm.sampling import id_hash
 from contrail.llm.text import word_hashes, words
 from contrail.llm.vectors import sum_over_partitions
 from contrail.session import checkpoint_root
@@ -26,10 +25,8 @@ FREQUENT_WORDS = 32_768
 ENDINGS = 4096
 ENDING_LETTERS = 3
 STATES = 6
-# Passes over the whole corpus, after some over a sample that only sets where they begin.
-PASSES = 2
-SAMPLE_DOCUMENTS = 500
-SAMPLE_PASSES = 20
+# Training ends when a pass raises the log-likelihood by no more than this share of it.
+LEAST_GAIN = 1e-4
 SMOOTHING = 0.1
 # Stands for the end of a text; no word holds a line break.
 END = b"\n"
@@ -115,33 +112,30 @@ def sequences(column: pd.Series) -> list[np.ndarray]:
 
 
 def train(encoded: DataFrame, share: np.ndarray) -> HiddenMarkov:
-    """Baum-Welch over the ``symbols`` of all rows; every pass adds up the counts of all partitions.
+    """Baum-Welch over the ``symbols`` of all rows, until the likelihood stops rising.
 
-    Long texts are cut into windows that count as sequences of their own in training.
+    Every pass adds up the counts of all partitions. Long texts are cut into windows
+    that count as sequences of their own in training.
     """
-    model = HiddenMarkov.initial(share, STATES)
-    # Thinned by hash first, so that no partition offers more rows than the sample needs of it.
-    share_taken = (2 * SAMPLE_DOCUMENTS + 50) / max(encoded.count(), 1)
-    sample = (encoded.where(id_hash("doc_id", seed="begin") < share_taken).orderBy(F.xxhash64("doc_id"), "symbols")
-              .limit(SAMPLE_DOCUMENTS).select(F.substring("symbols", 1, 4000).alias("symbols")).toPandas())
-    if sample.empty:
-        return model
-    rows = np.concatenate([windows(s, model.blank) for s in sequences(sample["symbols"])])
-    for _ in range(SAMPLE_PASSES):
-        model = model.updated(model.expected_counts(rows), share)
-    for _ in range(PASSES):
+    model, before = HiddenMarkov.initial(share, STATES), -np.inf
+    while True:
         def count(batches: Iterator[pd.DataFrame], model: HiddenMarkov = model) -> np.ndarray:
-            total = np.zeros(len(model.start) * (1 + len(model.start) + model.blank))
+            total = np.zeros(len(model.start) * (1 + len(model.start) + model.blank) + 1)
             for batch in batches:
                 for start in range(0, len(batch), 500):
                     cut = [windows(s, model.blank) for s in sequences(batch["symbols"].iloc[start:start + 500])]
                     rows = np.concatenate(cut)
-                    for first in range(0, len(rows), 4096):
-                        total += model.expected_counts(rows[first:first + 4096])
+                    for first in range(0, len(rows), 2048):
+                        total += model.expected_counts(rows[first:first + 2048])
             return total
 
-        model = model.updated(sum_over_partitions(encoded.select("symbols"), count), share)
-    return model
+        counts = sum_over_partitions(encoded.select("symbols"), count)
+        if counts is None:
+            return model
+        model, likelihood = model.updated(counts, share), counts[-1]
+        if likelihood - before <= LEAST_GAIN * abs(likelihood):
+            return model
+        before = likelihood
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
