@@ -64,15 +64,16 @@ WEATHER_DAILY_COLUMNS = ("route", "date", "avg_precipitation_mm", "avg_sealevel_
                          "max_temperature", "min_temperature", "avg_wind_speed")
 
 
-def weather_daily(envelopes: DataFrame) -> DataFrame:
+def weather_daily(envelopes: DataFrame, keep=()) -> DataFrame:
     """One standardized row per element of each envelope's ``data`` (a NULL or empty array gives none).
 
-    Measures are renamed, not averaged; NULL and NaN are copied as they are.
+    Measures are renamed, not averaged; NULL and NaN are copied as they are. The envelope
+    columns ``keep`` come first.
     """
-    rows = envelopes.select(route_from_path(F.col("file_path")).alias("route"),
+    rows = envelopes.select(*keep, route_from_path(F.col("file_path")).alias("route"),
                             explode_observations("data").alias("o"))
     return rows.select(
-        "route",
+        *keep, "route",
         to_day(F.col("o.date")).alias("date"),
         F.col("o.prcp").alias("avg_precipitation_mm"),
         F.col("o.pres").alias("avg_sealevel_airpressure"),
