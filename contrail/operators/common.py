@@ -24,18 +24,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def broadcast_reduced(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """:func:`bounded_broadcast` for a side that is costly to compute: it is stored first, so it runs only once."""
-    checkpoint_root(df.sparkSession)
-    return bounded_broadcast(df.checkpoint(), max_rows)
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Column, match: str, *more: Column, spread=(),
+                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Left-join ``lookup`` where the text ``key`` equals its column ``match`` and the conditions ``more`` hold.
 
-
-def spread_nulls(key: Column, *columns) -> Column:
-    """A text join key whose NULLs become many texts that match nothing.
-
-    A shuffled left join would send all rows with a NULL key to one task.
+    ``lookup`` is stored first, so it runs only once, and broadcast if it is small. Beyond the
+    bound both sides are shuffled, which would send all rows without a key to one task. So
+    these get texts that match nothing, made from the ``spread`` columns.
     """
-    return F.coalesce(key, F.concat(F.lit("\0"), F.xxhash64(*columns).cast("string")))
+    checkpoint_root(rows.sparkSession)
+    lookup = lookup.checkpoint()
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        lookup = F.broadcast(lookup)
+    else:
+        key = F.coalesce(key, F.concat(F.lit("\0"), F.xxhash64(*spread).cast("string")))
+    return rows.join(lookup, reduce(lambda a, b: a & b, more, key == F.col(match)), "left")
 
 
 def null_safe_equal(left: DataFrame, right: DataFrame, keys, right_keys=None) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.times import floor_to_hour, hour_bucket
 from contrail.functions.weather import ADVERSE_CONDITIONS, DELAYED_MINUTES, delay_category, is_delayed, is_weather_delay
-from contrail.operators.common import broadcast_reduced, spread_nulls
+from contrail.operators.common import join_lookup
 from contrail.operators.flights import flight_events
 
 ENRICHED_COLUMNS = ("direction", "flight_iata", "airport_code", "origin", "destination", "scheduled_time",
@@ -24,12 +24,11 @@ def join_hourly_weather(events: DataFrame, hourly: DataFrame) -> DataFrame:
     """Left-join each event to the weather of its airport at the date and hour of its scheduled time."""
     w = hourly.select(F.col("airport_code").alias("w_airport"), "obs_date", "obs_hour",
                       F.col("condition").alias("w_condition"))
-    w = broadcast_reduced(w)
-    airport = F.when(F.col("scheduled_time").isNotNull(), F.col("airport_code"))
-    ev = events.withColumns({"_a": spread_nulls(airport, *events.columns), "_d": F.to_date("scheduled_time"),
-                             "_h": F.hour("scheduled_time")})
-    cond = (ev["_a"] == w["w_airport"]) & (ev["_d"] == w["obs_date"]) & (ev["_h"] == w["obs_hour"])
-    return ev.join(w, cond, "left").drop("_a", "_d", "_h", "w_airport", "obs_date", "obs_hour")
+    ev = events.withColumns({"_d": F.to_date("scheduled_time"), "_h": F.hour("scheduled_time")})
+    airport = F.when(F.col("_d").isNotNull(), F.col("airport_code"))
+    joined = join_lookup(ev, w, airport, "w_airport", F.col("_d") == F.col("obs_date"), F.col("_h") == F.col("obs_hour"),
+                         spread=("flight_iata", "airport_code"))
+    return joined.drop("_d", "_h", "w_airport", "obs_date", "obs_hour")
 
 
 def enriched_fact(events: DataFrame, hourly: DataFrame, threshold: int = DELAYED_MINUTES,
@@ -52,9 +51,8 @@ def join_daily_weather(departures: DataFrame, daily: DataFrame) -> DataFrame:
                      "avg_precipitation_mm", "avg_wind_speed", F.col("condition").alias("d_condition"))
     route = F.concat_ws("-", F.col("origin"), F.col("destination"))
     key = F.when(F.col("origin").isNotNull() & F.col("destination").isNotNull(), route)
-    d = broadcast_reduced(d)
-    ev = departures.withColumn("_route", spread_nulls(key, *departures.columns))
-    joined = ev.join(d, (ev["_route"] == d["d_route"]) & (ev["departure_date"] == d["d_date"]), "left")
+    joined = join_lookup(departures, d, key, "d_route", F.col("departure_date") == F.col("d_date"),
+                         spread=("flight_iata", "departure_date"))
     return joined.select(
         "flight_iata", "origin", "destination", "departure_date", "delay_minutes",
         "avg_precipitation_mm", "avg_wind_speed",

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.times import normalize_airport, normalize_code, parse_event_time
-from contrail.operators.common import broadcast_reduced, spread_nulls
+from contrail.operators.common import join_lookup
 
 # Board statuses that make a record a completed movement of its direction.
 DEPARTURE_STATUS = "active"
@@ -210,7 +210,7 @@ def join_dimensions(fact: DataFrame, airline: DataFrame, airport: DataFrame, fli
     out = fact
     for dimension, key, name in ((a, "codeshared_airline_iatacode", "_al"), (p, "arrivalairport_iatacode", "_ap"),
                                  (f, "codeshared_flight_iatanumber", "_fl")):
-        out = out.join(broadcast_reduced(dimension), spread_nulls(fact[key], *fact.columns) == F.col(name), "left")
+        out = join_lookup(out, dimension, fact[key], name, spread=("flight_iatanumber", "arrival_gate"))
     return out.select("flight_iatanumber", "codeshared_flight_iatanumber", "arrivalairport_iatacode",
                       "arrival_scheduledtime", "airline_name", "arrival_airport_icaocode",
                       "operating_flight_icaonumber")

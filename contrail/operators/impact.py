@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.times import floor_to_hour, normalize_code, parse_event_time
 from contrail.functions.weather import is_adverse, is_delayed
-from contrail.operators.common import broadcast_reduced, spread_nulls
+from contrail.operators.common import join_lookup
 from contrail.operators.enrich import join_hourly_weather
 from contrail.operators.flights import board_side
 
@@ -109,11 +109,10 @@ def _with_history(departures: DataFrame, keys: list[str], name: str, days: int)
                           F.coalesce(F.sum("n").over(past), F.lit(0)).alias(f"{name}_flights"),
                           (F.sum("late").over(past) / F.sum("n").over(past)).alias(f"{name}_delayed_share"))
     known = F.when(F.forall(F.array(*keys), lambda key: key.isNotNull()), F.col(keys[0]))
-    same = (spread_nulls(known, *departures.columns) == F.col(f"_{keys[0]}")) & (F.col("departure_date") == F.col("_date"))
-    for key in keys[1:]:
-        same &= F.col(key) == F.col(f"_{key}")
-    return (departures.join(broadcast_reduced(totals), same, "left").drop("_date", *[f"_{k}" for k in keys])
-            .fillna(0, [f"{name}_flights"]))
+    same = [F.col(key) == F.col(f"_{key}") for key in keys[1:]]
+    joined = join_lookup(departures, totals, known, f"_{keys[0]}", F.col("departure_date") == F.col("_date"), *same,
+                         spread=("flight_iata", "departure_date"))
+    return joined.drop("_date", *[f"_{k}" for k in keys]).fillna(0, [f"{name}_flights"])
 
 
 def delay_features(events: DataFrame, hourly: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:

@@ -8,12 +8,12 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from contrail.functions.dates import (END_TOO_OLD, START_TOO_OLD, bad_format_error, lookback_cutoff,
                                       parse_date_multi, within_lookback)
-from contrail.operators.common import bounded_broadcast, null_safe_equal
-from contrail.session import checkpoint_root
-from contrail.sources.sinks import table_exists, write_partitioned
+from contrail.operators.common import bounded_broadcast
+from contrail.sources.sinks import table_exists
 
 # Request URL template of the flight board service.
 BOARD_URL_TEMPLATE = "https://flights.example.invalid/v1/{direction}s?code={airport}&date={date}"
@@ -157,19 +157,23 @@ def parse_landing_path(responses: DataFrame) -> DataFrame:
     )
 
 
+# Folder of responses whose path does not name a direction, airport or date.
+UNNAMED = "none"
+
+
 def land_raw(responses: DataFrame, path: str) -> None:
-    """Store response bodies unchanged, partitioned by direction, airport and request date.
+    """Store response bodies unchanged, in folders by direction, airport and request date.
 
-    Responses already stored stay, unless the same ``response_id`` is landed again: a re-run
-    adds no copies, and a later fetch of the same board and day keeps the earlier one.
+    Stored responses are never rewritten. One whose ``response_id`` is already there is not
+    landed again, so a re-run adds no copies, also after a stop. The folders have columns of
+    their own, because a folder cannot tell an empty value from a missing one.
     """
-    by = ["direction", "airport", "request_date"]
-    spark = responses.sparkSession
-    if table_exists(spark, path):
-        checkpoint_root(spark)
-        stored = spark.read.schema(responses.schema).parquet(path)
-        touched = bounded_broadcast(responses.select(*by).distinct())
-        kept = (stored.join(touched, null_safe_equal(stored, touched, by), "left_semi")
-                .join(responses.select("response_id"), "response_id", "left_anti"))
-        responses = responses.unionByName(kept).checkpoint()
-    write_partitioned(responses, path, by)
+    folders = {f"{name}_folder": F.coalesce(F.nullif(F.col(name).cast("string"), F.lit("")), F.lit(UNNAMED))
+               for name in ("direction", "airport", "request_date")}
+    fresh = responses.withColumns(folders)
+    if table_exists(responses.sparkSession, path):
+        schema = StructType([*responses.schema.fields, *(StructField(name, StringType()) for name in folders)])
+        touched = bounded_broadcast(fresh.select(*folders).distinct())
+        stored = responses.sparkSession.read.schema(schema).parquet(path).join(touched, list(folders), "left_semi")
+        fresh = fresh.join(stored.select("response_id"), "response_id", "left_anti")
+    fresh.hint("rebalance", *folders).write.mode("append").partitionBy(*folders).parquet(path)

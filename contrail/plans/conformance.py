@@ -16,9 +16,8 @@ from contrail.operators import flights, quality
 from contrail.plans.sql_fragments import FLIGHT_EVENTS_SQL
 from contrail.schemas import LANDED_FLIGHT_RECORD
 from contrail.session import work_dir
-from contrail.sources.sinks import replace_partitioned
 from contrail.sources.tables import read_table
-from contrail.streaming.merge import merge_into_partitions
+from contrail.sources.versions import has_versions, merge_version, read_version, write_version
 
 PARTITION_COLUMNS = ["airport_folder", "departure_month"]
 # Partition of events without an airport code or departure date.
@@ -56,11 +55,11 @@ def conformed_events(records: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def build_flight_conformance(records: DataFrame, requests: DataFrame, out_dir: str) -> dict:
-    """Quarantine unusable records, then replace the partitioned flight-event table under ``out_dir``."""
+    """Quarantine unusable records, then write the flight-event table under ``out_dir`` as a whole new version."""
     paths = {"table": f"{out_dir}/flight_events", "quarantine": f"{out_dir}/quarantine"}
     _, rejects = quality.quarantine_flight_records(records)
     rejects.write.mode("overwrite").parquet(paths["quarantine"])
-    replace_partitioned(conformed_events(records, requests), paths["table"], PARTITION_COLUMNS)
+    write_version(conformed_events(records, requests), paths["table"], PARTITION_COLUMNS, whole=True)
     return paths
 
 
@@ -72,8 +71,11 @@ def conformance_schema(spark: SparkSession):
 
 
 def read_conformance(spark: SparkSession, path: str) -> DataFrame:
-    """The flight-event table in its event columns."""
-    return spark.read.schema(conformance_schema(spark)).parquet(path).select(*flights.FLIGHT_EVENT_COLUMNS)
+    """The flight-event table in its event columns: its newest version, or the plain table that a stream maintains."""
+    schema = conformance_schema(spark)
+    table = (read_version(spark, path, schema, PARTITION_COLUMNS) if has_versions(spark, path)
+             else spark.read.schema(schema).parquet(path))
+    return table.select(*flights.FLIGHT_EVENT_COLUMNS)
 
 
 def flight_conformance_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,11 +96,11 @@ WHERE rn = 1
 """
 
 
-def refresh_partitions(new_records: DataFrame, requests: DataFrame, table_path: str) -> None:
-    """Merge newly landed records into the stored table, reading only the partitions that they touch.
+def refresh_partitions(new_records: DataFrame, requests: DataFrame, table_path: str, load: str | None = None) -> None:
+    """Merge newly landed records into the stored table as a new version, reading only the partitions that they touch.
 
     The survivor rule gives the same winner however the records are split, so the table
-    ends as a full build over all records would leave it.
+    ends as a full build over all records would leave it. A ``load`` with a name is merged once.
     """
-    merge_into_partitions(conformed_events(new_records, requests), table_path, PARTITION_COLUMNS, survivors,
-                          conformance_schema(new_records.sparkSession))
+    merge_version(conformed_events(new_records, requests), table_path, PARTITION_COLUMNS, survivors,
+                  conformance_schema(new_records.sparkSession), load)

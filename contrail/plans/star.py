@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from contrail.functions.times import floor_to_hour
 from contrail.functions.weather import is_adverse
 from contrail.operators import flights, quality
-from contrail.operators.common import bounded_broadcast, spread_nulls
+from contrail.operators.common import join_lookup
 from contrail.operators.enrich import join_hourly_weather
 from contrail.operators.weather import time_dim, weather_daily, weather_hourly
 from contrail.plans.conformance import FLIGHT_CONFORMANCE_BUILD_SQL
@@ -27,10 +27,6 @@ from contrail.sources.sinks import export_parquet, write_layer
 from contrail.sources.tables import read_layer, read_table
 
 
-# Files of an exported fact table; every other table is one file.
-FACT_FILES = 8
-
-
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "flight_records")
 
@@ -62,11 +58,12 @@ def _audit(landed: DataFrame, stored: DataFrame, out_dir: str, name: str, paths:
     return tuple(landed.sparkSession.read.parquet(paths[table]) for table in tables)
 
 
-def build_arrival_star(raw: DataFrame, out_dir: str, fmt: str = "parquet") -> BuildReport:
+def build_arrival_star(raw: DataFrame, out_dir: str, fmt: str = "parquet", fact_files: int | None = None) -> BuildReport:
     """Arrival records to conformance table, arrival fact, three dimensions and curated exports.
 
     ``raw`` holds records of every landed file; the arrival folder's records are the
-    conformance table, the facts and dimensions follow their own record filters.
+    conformance table, the facts and dimensions follow their own record filters. The exported
+    fact has ``fact_files`` files, or as many as Spark makes of its size; each dimension is one.
     """
     merged = conform_records(raw)
     arrivals = merged.where(F.col("file_path").startswith("raw/flights/arrivals/"))
@@ -86,12 +83,12 @@ def build_arrival_star(raw: DataFrame, out_dir: str, fmt: str = "parquet") -> Bu
         write_layer(df, paths[name], fmt)
         curated = f"{out_dir}/curated/{name}"
         stored = read_layer(spark, paths[name], fmt)
-        export_parquet(stored, curated, files=FACT_FILES if name == "arrival_fact" else 1)
+        export_parquet(stored, curated, files=fact_files if name == "arrival_fact" else 1)
         paths[f"curated_{name}"] = curated
     return BuildReport(recon, profile, paths)
 
 
-def build_departure_fact(raw: DataFrame, out_dir: str, fmt: str = "parquet") -> BuildReport:
+def build_departure_fact(raw: DataFrame, out_dir: str, fmt: str = "parquet", fact_files: int | None = None) -> BuildReport:
     """Departure records to conformance table, departure fact and its curated export."""
     merged = conform_records(raw)
     departures = merged.where(F.col("file_path").startswith("raw/flights/departures/"))
@@ -102,7 +99,7 @@ def build_departure_fact(raw: DataFrame, out_dir: str, fmt: str = "parquet") ->
     write_layer(flights.departure_fact(merged), paths["departure_fact"], fmt)
     paths["curated_departure_fact"] = f"{out_dir}/curated/departure_fact"
     stored = read_layer(raw.sparkSession, paths["departure_fact"], fmt)
-    export_parquet(stored, paths["curated_departure_fact"], files=FACT_FILES)
+    export_parquet(stored, paths["curated_departure_fact"], files=fact_files)
     return BuildReport(recon, profile, paths)
 
 
@@ -187,7 +184,8 @@ LEFT JOIN flk ON fact.codeshared_flight_iatanumber = flk.k
 """
 
 
-def publish_star(events: DataFrame, hourly: DataFrame, hours: DataFrame, out_dir: str) -> DataFrame:
+def publish_star(events: DataFrame, hourly: DataFrame, hours: DataFrame, out_dir: str,
+                 fact_files: int | None = None) -> DataFrame:
     """Publish the flight-event fact with its weather and five dimensions, replacing earlier exports.
 
     Returns the rows of every table and how many fact rows find their member in it; for the
@@ -196,7 +194,7 @@ def publish_star(events: DataFrame, hourly: DataFrame, hours: DataFrame, out_dir
     spark = events.sparkSession
     weather = F.coalesce("w_condition", F.lit("unknown")).alias("weather_condition")
     fact = join_hourly_weather(events, hourly).select(*events.columns, weather)
-    written = {"flight_events": export_parquet(fact, f"{out_dir}/flight_events", files=FACT_FILES)}
+    written = {"flight_events": export_parquet(fact, f"{out_dir}/flight_events", files=fact_files)}
     fact = spark.read.schema(fact.schema).parquet(f"{out_dir}/flight_events")
     airports = fact.select(F.explode(F.array("origin", "destination")).alias("airport_code"))
     members = {
@@ -215,10 +213,8 @@ def publish_star(events: DataFrame, hourly: DataFrame, hours: DataFrame, out_dir
         path = f"{out_dir}/{name}"
         written[name] = export_parquet(table.where(F.col(key).isNotNull()), path)
         member = spark.read.schema(table.schema).parquet(path).select(F.col(key).alias("_member"), F.lit(1).alias(name))
-        wanted = F.col(f"{name}_key")
-        if name != "time":
-            wanted = spread_nulls(wanted, *found.columns)
-        found = found.join(bounded_broadcast(member), wanted == F.col("_member"), "left").drop("_member")
+        found = join_lookup(found, member.withColumn("_member", F.col("_member").cast("string")),
+                            F.col(f"{name}_key").cast("string"), "_member", spread=("flight_key", "time_key")).drop("_member")
     every = F.lit(True)
     for name in members:
         every &= F.col(name).isNotNull()
@@ -252,10 +248,10 @@ UNION ALL SELECT 'time', (SELECT count(*) FROM t), count(scheduled_time) FROM f
 """
 
 
-def curated_exports(spark: SparkSession, tables: dict, out_dir: str, files: dict[str, int] | None = None) -> DataFrame:
+def curated_exports(spark: SparkSession, tables: dict, out_dir: str, files: dict[str, int | None] | None = None) -> DataFrame:
     """Export each named table as curated Parquet (replacing earlier exports); one row of rows written per table.
 
-    Each table is one file unless ``files`` gives it another number.
+    Each table is one file unless ``files`` gives it another number, or None to leave it to Spark.
     """
     written = [(name, export_parquet(df, f"{out_dir}/{name}", files=(files or {}).get(name, 1)))
                for name, df in tables.items()]
@@ -274,7 +270,7 @@ def curated_parquet_export(spark: SparkSession, base_dir: str) -> DataFrame:
         "weather_daily": weather_daily(read_table(spark, base_dir, "weather_daily")),
     }
     return curated_exports(spark, tables, work_dir(spark, "curated"),
-                           {"arrival_fact": FACT_FILES, "departure_fact": FACT_FILES})
+                           {"arrival_fact": None, "departure_fact": None})
 
 
 CURATED_PARQUET_EXPORT_SQL = f"""

@@ -96,6 +96,15 @@ def test_fetched_responses_are_landed_and_validated(spark, scratch):
     assert landed.count() == 43 and classify_records(landed)[0].count() == 43
 
 
+def test_landing_keeps_responses_without_a_board(spark, scratch):
+    schema = "response_id long, direction string, airport string, request_date date, body string"
+    for rows in ([(1, "", "", None, "a")], [(2, "", "", None, "b")], [(2, "", "", None, "b"), (3, None, "lax", None, "")]):
+        land_raw(spark.createDataFrame(rows, schema), f"{scratch}/landed")
+    stored = spark.read.schema(schema).parquet(f"{scratch}/landed")
+    columns = ["response_id", "direction", "airport", "request_date", "body"]
+    assert sorted(map(tuple, stored.select(columns).collect())) == [(1, "", "", None, "a"), (2, "", "", None, "b"), (3, None, "lax", None, "")]
+
+
 def test_reconciliation_shows_missing_rows(spark):
     landed = _landed(spark, "jfk", "lax", "sfo")
     report = quality.reconcile_counts(quality.file_row_counts(landed), landed.limit(2)).first()
