@@ -25,6 +25,8 @@ FREQUENT_WORDS = 32_768
 ENDINGS = 4096
 ENDING_LETTERS = 3
 STATES = 6
+# A training task reads at least so many bytes of symbols, so that the counts it sends are small next to them.
+TASK_BYTES = 1 << 23
 # Training ends when a pass raises the log-likelihood by no more than this share of it.
 LEAST_GAIN = 1e-4
 SMOOTHING = 0.1
@@ -103,8 +105,11 @@ def encode_documents(docs: DataFrame, symbols: Symbols) -> DataFrame:
             yield batch.drop(columns="text").reset_index(drop=True).join(pd.DataFrame(
                 out, columns=["symbols", "n_tokens", "n_frequent", "frequent_log", "ending_log", "rare"]))
 
-    return docs.mapInPandas(encode, "doc_id long, held_out boolean, symbols binary, n_tokens long, n_frequent long, "
-                                    "frequent_log double, ending_log double, rare array<long>")
+    # Ids travel as text: pandas would round large numbers in a column that also holds NULL.
+    found = docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        encode, "doc_id string, held_out boolean, symbols binary, n_tokens long, n_frequent long, frequent_log double, "
+                "ending_log double, rare array<long>")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def sequences(column: pd.Series) -> list[np.ndarray]:
@@ -114,9 +119,12 @@ def sequences(column: pd.Series) -> list[np.ndarray]:
 def train(encoded: DataFrame, share: np.ndarray) -> HiddenMarkov:
     """Baum-Welch over the ``symbols`` of all rows, until the likelihood stops rising.
 
-    Every pass adds up the counts of all partitions. Long texts are cut into windows
+    Every pass adds up the counts of all rows. A task sends one vector of them however many
+    partitions it reads, so what a pass sends follows the size of the corpus. Long texts are cut into windows
     that count as sequences of their own in training.
     """
+    size = encoded.agg(F.sum(F.octet_length("symbols"))).first()[0] or 0
+    rows = encoded.select("symbols").coalesce(-(-size // TASK_BYTES) or 1)
     model, before = HiddenMarkov.initial(share, STATES), -np.inf
     while True:
         def count(batches: Iterator[pd.DataFrame], model: HiddenMarkov = model) -> np.ndarray:
@@ -129,7 +137,7 @@ def train(encoded: DataFrame, share: np.ndarray) -> HiddenMarkov:
                         total += model.expected_counts(rows[first:first + 2048])
             return total
 
-        counts = sum_over_partitions(encoded.select("symbols"), count)
+        counts = sum_over_partitions(rows, count)
         if counts is None:
             return model
         model, likelihood = model.updated(counts, share), counts[-1]
