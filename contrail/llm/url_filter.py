@@ -1,7 +1,7 @@
 """URL filtering by explicit host rules and by learned path templates.
 
-Per host, path segments with too few labels of their own become wildcards, sibling templates with alike shares
-of good pages are pooled, and templates whose smoothed share of good pages is too low are
+Per host, path segments with too few labels of their own become wildcards, templates with few labels are judged
+together with siblings of a like share of good pages, and templates whose smoothed share is too low are
 rejected. Everything runs as DataFrame operations.
 """
 
@@ -24,7 +24,7 @@ RULES = (
 )
 # A segment with so many labelled pages is judged by them, whatever its siblings are like.
 ENOUGH_LABELS = 10
-# Siblings whose shares of good pages differ by fewer standard errors than this are pooled.
+# Shares of good pages that differ by fewer standard errors than this are alike.
 ALIKE = 2.0
 # Labelled pages at the overall share that every template is credited with.
 PRIOR_PAGES = 5.0
@@ -55,8 +55,8 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colu
 
 
 def path_shape(path: Column) -> Column:
-    """The path with every segment that holds a digit replaced by ``*``."""
-    shape = F.regexp_replace(path, r"(?<=/)[^/]*[0-9][^/]*", "*")
+    """The path with every number replaced by ``*``: a segment that starts with digits only, or has three in a row."""
+    shape = F.regexp_replace(path, r"(?<=/)([0-9]+(?![^/.])[^/]*|[^/]*[0-9]{3}[^/]*)", "*")
     return F.array_join(F.array_remove(F.split(shape, "/"), ""), "/")
 
 
@@ -92,24 +92,20 @@ def generalise(shapes: DataFrame, share: float) -> DataFrame:
 
 
 def template_purity(templates: DataFrame, share: float) -> DataFrame:
-    """Smoothed share of good pages of every ``host`` and ``template``, alike siblings pooled.
+    """Smoothed share of good pages of every ``host`` and ``template``; those with few labels borrow from alike siblings.
 
     ``templates`` has ``labelled`` and ``good`` counts. Siblings are the templates of a host
-    that differ only in their first segment. In order of their share, each joins the one
-    before it unless the two differ significantly.
+    that differ only in their first segment. A template with enough labels is judged by
+    these alone. Any other is pooled with all siblings whose share does not differ
+    significantly from its own. The arc sine makes shares comparable by one fixed distance.
     """
-    chance = (F.col("good") + PRIOR_PAGES * share) / (F.col("labelled") + PRIOR_PAGES)
-    siblings = Window.partitionBy("host", "rest").orderBy("chance", "template")
-    rows = templates.withColumn("rest", F.regexp_replace("template", "^[^/]*", "")).withColumn("chance", chance)
-    rows = rows.withColumn("seen", F.col("labelled") + PRIOR_PAGES)
-    before, seen_before = F.lag("chance").over(siblings), F.lag("seen").over(siblings)
-    pooled = (F.col("chance") * F.col("seen") + before * seen_before) / (F.col("seen") + seen_before)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("seen") + 1 / seen_before))
-    rows = rows.withColumn("apart", F.coalesce(F.col("chance") - before > ALIKE * error, F.lit(False)).cast("int"))
-    rows = rows.withColumn("pool", F.sum("apart").over(siblings.rowsBetween(Window.unboundedPreceding, 0)))
-    pool = Window.partitionBy("host", "rest", "pool")
-    purity = (F.sum("good").over(pool) + PRIOR_PAGES * share) / (F.sum("labelled").over(pool) + PRIOR_PAGES)
-    return rows.select("host", "template", purity.alias("purity"))
+    smoothed = lambda good, labelled: (good + PRIOR_PAGES * share) / (labelled + PRIOR_PAGES)
+    own = smoothed(F.col("good"), F.col("labelled"))
+    rows = templates.withColumn("rest", F.regexp_replace("template", "^[^/]*", "")).withColumn("angle", (10_000 * F.asin(F.sqrt(own))).cast("long"))
+    distance = int(10_000 * ALIKE / 2 / (ENOUGH_LABELS + PRIOR_PAGES) ** 0.5)
+    alike = Window.partitionBy("host", "rest").orderBy("angle").rangeBetween(-distance, distance)
+    pooled = smoothed(F.sum("good").over(alike), F.sum("labelled").over(alike))
+    return rows.select("host", "template", F.when(F.col("labelled") >= ENOUGH_LABELS, own).otherwise(pooled).alias("purity"))
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules=RULES, min_purity: float = MIN_PURITY) -> DataFrame:

@@ -20,3 +20,12 @@ def test_bad_sections_are_found_on_large_and_deep_hosts(spark):
     found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, labelled).collect()}
     assert {n for n, verdict in found.items() if verdict == "block"} == {
         n for n, url in [*enumerate(urls), *enumerate(unseen, 9000)] if "/bad/" in url}
+
+
+def test_sections_are_judged_by_their_own_labels(spark):
+    rows = [(f"http://h.net/{part}{n}/{page}", page < n) for part in ("mp", "s") for n in range(13) for page in range(12)]
+    labelled = spark.createDataFrame(rows, "url string, good boolean")
+    pages = spark.createDataFrame([(n, f"http://h.net/{part}{n}/99") for part in ("mp", "s") for n in range(13)],
+                                  "page_id long, url string")
+    found = sorted(map(tuple, url_filter.judge_urls(pages, labelled).select("page_id", "verdict").distinct().collect()))
+    assert [v for n, v in found if n < 4] == ["block"] * 4 and [v for n, v in found if n > 8] == ["allow"] * 4
