@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -32,23 +32,24 @@ def running_totals(rows: DataFrame, key: str, order: list[str], value: str, out:
         tail = part["total"] + (carried[part["_part"]] if part["first"] == part["last"] else 0)
         last = part["last"]
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, total = None, 0
         for batch in batches:
-            if batch.empty:
+            if not batch.num_rows:
                 continue
-            keys, values = batch[key].to_numpy(), batch[value].to_numpy(np.int64)
+            keys, values = (batch[name].to_numpy(zero_copy_only=False) for name in (key, value))
             if current is None:
-                current, total = keys[0], carried[int(batch["_part"].iloc[0])]
+                current, total = keys[0], carried[batch["_part"][0].as_py()]
             starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             lengths = np.diff(np.append(starts, len(keys)))
+            values = values.astype(np.int64)
             before = np.cumsum(values) - values
             before -= np.repeat(before[starts], lengths)
             if keys[0] == current:
                 before[:lengths[0]] += total
             current, total = keys[-1], int(before[-1] + values[-1])
-            batch[out] = before
-            yield batch.drop(columns="_part")
+            # Other columns pass through as they are; pandas would round large ids next to NULL.
+            yield batch.drop_columns(["_part"]).append_column(out, pa.array(before))
 
     schema = StructType([f for f in placed.schema.fields if f.name != "_part"] + [StructField(out, LongType())])
-    return placed.mapInPandas(add, schema)
+    return placed.mapInArrow(add, schema)

@@ -25,7 +25,7 @@ def fair_share(sizes: list[int], total: int) -> int:
 
 
 def labelled_sample(rows: DataFrame, row_id: str, label: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows of every label, chosen by a hash of ``row_id``.
+    """At most ``per_label`` rows of every label, chosen by a hash of ``row_id``, or of the row where that is NULL.
 
     With many labels each has fewer rows, but none is left out. Rows without a label are.
     The hash filter thins frequent labels before the exact cut, so no label's rows ever
@@ -35,7 +35,9 @@ def labelled_sample(rows: DataFrame, row_id: str, label: str, per_label: int) ->
     counted = rows.groupBy(label).agg(F.count("*").alias("_size"))
     sizes = counted.collect()
     per_label = min(per_label, fair_share([row["_size"] for row in sizes], FULL_LABELS * per_label))
-    rank = id_hash(F.col(row_id), seed="sample")
+    # Rows without an id are told apart by their other columns.
+    rank = F.when(F.col(row_id).isNotNull(), id_hash(F.col(row_id), seed="sample")).otherwise(
+        id_hash(*rows.columns, seed="sample"))
     # A fifth more than needed, plus some for small samples, so that the exact cut finds enough rows.
     share = F.lit(1.2 * per_label + 50) / F.col("_size")
     rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(sizes, counted.schema)), label)
