@@ -34,7 +34,7 @@ BLOCK_DOCS = 1024
 BLOCK_BITS = 1 << 24
 # Items that are searched for together, their terms summed at once, and buckets of the filter for all terms.
 ITEMS_TOGETHER = 256
-TERMS_TOGETHER = 2048
+TERMS_TOGETHER = 512
 FILTER_BUCKETS = 1 << 18
 # Stands for a missing id while documents are looked up.
 NO_ID = (1 << 63) - 1
@@ -136,21 +136,24 @@ class Queries:
         lengths = np.frombuffer(block.lengths, np.int64)
         slices = np.frombuffer(block.slices, np.uint8).reshape(-1, -(-len(lengths) // 8))
         total, before = np.zeros((self.size, len(lengths)), np.int64), 0
-        steps = levels(block.most)
+        steps, alive = levels(block.most), np.arange(len(self.places))
         for level, following in zip(steps, [*steps[1:], block.most + 1]):
             # Reaching a level adds what the most occurrences below the next one earn.
-            earned = self.share(following - 1, lengths)
-            for start in range(0, len(self.places), TERMS_TOGETHER):
-                part = slice(start, start + TERMS_TOGETHER)
-                maybe = np.bitwise_and.reduce(slices[bit_places(self.terms[self.places[part]], level, len(slices))])
-                some = np.flatnonzero(maybe.any(axis=1))
-                if not len(some):
+            earned, reached = self.share(following - 1, lengths), []
+            for start in range(0, len(alive), TERMS_TOGETHER):
+                entries = alive[start:start + TERMS_TOGETHER]
+                maybe = np.bitwise_and.reduce(slices[bit_places(self.terms[self.places[entries]], level, len(slices))])
+                some = maybe.any(axis=1)
+                entries, maybe = entries[some], maybe[some]
+                if not len(entries):
                     continue
-                items, weights = self.items[part][some], (self.weights[self.places[part]] * self.repeats[part])[some]
+                items, weights = self.items[entries], self.weights[self.places[entries]] * self.repeats[entries]
                 first = np.flatnonzero(np.append(True, items[1:] != items[:-1]))
-                held = np.unpackbits(maybe[some], axis=1, count=len(lengths)) * weights[:, None]
+                held = np.unpackbits(maybe, axis=1, count=len(lengths)) * weights[:, None]
                 total[items[first]] += np.add.reduceat(held, first) * (earned - before)
-            before = earned
+                reached.append(entries)
+            # Only terms that some document holds so often can occur even more often.
+            before, alive = earned, np.concatenate([alive[:0], *reached])
         return total
 
     def scores(self, text: str | None, items: list[int]) -> list[int]:
