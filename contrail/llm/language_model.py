@@ -22,6 +22,10 @@ from contrail.session import checkpoint_root
 from contrail.sources.tables import read_table
 
 FREQUENT_WORDS = 32_768
+# The counts of at most so many words travel with the tasks. Only rarer words are looked up by a join.
+KNOWN_WORDS = 1 << 19
+# Words by the size of their counts, eight levels for each doubling.
+LEVEL = "floor(log2(count) * 8)"
 ENDINGS = 4096
 ENDING_LETTERS = 3
 STATES = 6
@@ -60,55 +64,88 @@ def ending_of(token: bytes) -> int:
     return xxhash.xxh3_64_intdigest(token[-ENDING_LETTERS:]) % ENDINGS
 
 
+def known_level(counts: DataFrame, most: int) -> int:
+    """The lowest level of counts that at most ``most`` words reach."""
+    level, known = 1 << 20, 0
+    levels = counts.groupBy(F.expr(LEVEL).alias("level")).agg(F.count("*").alias("words")).collect()
+    for row in sorted(levels, key=lambda row: -row["level"]):
+        if known + row["words"] > most:
+            break
+        level, known = row["level"], known + row["words"]
+    return level
+
+
 class Symbols:
-    """Maps word hashes to symbols, and holds what is known about each symbol's words."""
+    """Maps words to symbols, and holds the counts of the words that are known without a look-up.
+
+    ``words`` are their hashes in order, ``counts`` their counts, and ``symbol`` is -1 for
+    those too rare to be a symbol of their own. ``others`` holds the counts of all other words.
+    """
 
     def __init__(self, counts: DataFrame):
-        top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
-        top.sort(key=lambda row: row["word"])
-        self.words = np.array([row["word"] for row in top], np.int64)
-        self.counts = np.array([row["count"] for row in top], np.int64)
-        last = min(((row["count"], -row["word"]) for row in top), default=(0, 0))
-        rare = counts.where((F.col("count") < last[0]) | ((F.col("count") == last[0]) & (F.col("word") > -last[1])))
-        self.rare_tokens, self.rare_words = np.zeros(ENDINGS), np.zeros(ENDINGS)
-        for row in rare.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).collect():
-            self.rare_tokens[row["ending"]], self.rare_words[row["ending"]] = row["tokens"], row["words"]
-        self.total = int(self.counts.sum() + self.rare_tokens.sum())
-        self.distinct = int(len(top) + self.rare_words.sum())
-        share = np.concatenate([self.counts, self.rare_tokens]) + 0.5
+        level = known_level(counts, KNOWN_WORDS)
+        known = counts.where(F.expr(LEVEL) >= level).toArrow().to_pandas().sort_values("word", ignore_index=True)
+        self.words, self.counts = known["word"].to_numpy(np.int64), known["count"].to_numpy(np.int64)
+        frequent = np.sort(np.lexsort([self.words, -self.counts])[:FREQUENT_WORDS])
+        self.frequent = len(frequent)
+        self.symbol = np.full(len(known), -1, np.int32)
+        self.symbol[frequent] = np.arange(self.frequent)
+        rare = known[self.symbol < 0]
+        self.rare_tokens = np.bincount(rare["ending"], rare["count"], ENDINGS)
+        self.rare_words = np.bincount(rare["ending"], minlength=ENDINGS).astype(float)
+        self.others = counts.where(F.expr(LEVEL) < level)
+        for row in self.others.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).collect():
+            self.rare_tokens[row["ending"]] += row["tokens"]
+            self.rare_words[row["ending"]] += row["words"]
+        self.total = int(self.counts[frequent].sum() + self.rare_tokens.sum())
+        self.distinct = int(self.frequent + self.rare_words.sum())
+        share = np.concatenate([self.counts[frequent], self.rare_tokens]) + 0.5
         self.share = share / share.sum()
 
+    def __getstate__(self):
+        """What tasks need: everything but the table of other words."""
+        return {name: value for name, value in vars(self).items() if name != "others"}
+
     def encode(self, text: str | None):
-        """Symbols of a text, counts of its frequent words, and hashes and endings of its rare ones."""
+        """Symbols of a text, which tokens are known and their counts, and hashes of the others and endings of the rare."""
         tokens = tokens_of(text)
         hashes = _signed(word_hashes(tokens))
-        at = np.minimum(np.searchsorted(self.words, hashes), max(len(self.words) - 1, 0))
-        frequent = self.words[at] == hashes if len(self.words) else np.zeros(len(hashes), bool)
-        rare = np.flatnonzero(~frequent)
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+            known = self.words[at] == hashes
+            symbols, counts = np.where(known, self.symbol[at], -1), self.counts[at[known]]
+        else:
+            known, symbols, counts = np.zeros(len(hashes), bool), np.full(len(hashes), -1), self.counts
+        rare = np.flatnonzero(symbols < 0)
         endings = np.array([ending_of(tokens[i]) for i in rare], np.int64)
-        symbols = at.copy()
-        symbols[rare] = len(self.words) + endings
-        return symbols, self.counts[at[frequent]] if len(self.words) else self.counts, hashes[rare], endings
+        is_rare = symbols[known] < 0
+        symbols[rare] = self.frequent + endings
+        return symbols, counts, is_rare, hashes[~known], endings
 
 
 def encode_documents(docs: DataFrame, symbols: Symbols) -> DataFrame:
-    """``docs`` without the text: symbols, rare words, and the parts of both scores that need no look-up."""
+    """``docs`` without the text: symbols, words to look up, and the parts of both scores that need no look-up.
+
+    ``counted_log`` belongs to the single-word score; ``word_log`` is what rare words add to
+    the likelihood of their symbols.
+    """
     share_of_word = np.log10(symbols.rare_tokens + SMOOTHING * (symbols.rare_words + 1))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for text in batch["text"]:
-                codes, counts, rare, endings = symbols.encode(text)
-                out.append((codes.astype(np.uint16).tobytes(), len(codes), len(counts),
-                            float(np.log10(counts + SMOOTHING).sum()), float(share_of_word[endings].sum()), rare))
+                codes, counts, is_rare, unknown, endings = symbols.encode(text)
+                logs = np.log10(counts + SMOOTHING)
+                out.append((codes.astype(np.uint16).tobytes(), len(codes), len(counts), float(logs.sum()),
+                            float(logs[is_rare].sum() - share_of_word[endings].sum()), unknown))
             yield batch.drop(columns="text").reset_index(drop=True).join(pd.DataFrame(
-                out, columns=["symbols", "n_tokens", "n_frequent", "frequent_log", "ending_log", "rare"]))
+                out, columns=["symbols", "n_tokens", "n_counted", "counted_log", "word_log", "others"]))
 
     # Ids travel as text: pandas would round large numbers in a column that also holds NULL.
     found = docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
-        encode, "doc_id string, held_out boolean, symbols binary, n_tokens long, n_frequent long, frequent_log double, "
-                "ending_log double, rare array<long>")
+        encode, "doc_id string, held_out boolean, symbols binary, n_tokens long, n_counted long, counted_log double, "
+                "word_log double, others array<long>")
     return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
@@ -120,30 +157,35 @@ def train(encoded: DataFrame, share: np.ndarray) -> HiddenMarkov:
     """Baum-Welch over the ``symbols`` of all rows, until the likelihood stops rising.
 
     Every pass adds up the counts of all rows. A task sends one vector of them however many
-    partitions it reads, so what a pass sends follows the size of the corpus. Long texts are cut into windows
-    that count as sequences of their own in training.
+    partitions it reads, so what a pass sends follows the size of the corpus. The first
+    passes take the windows of long texts for sequences of their own, which is cheaper. Once
+    they gain nothing more, further passes carry the states from window to window, so that
+    the model is fitted to whole texts.
     """
     size = encoded.agg(F.sum(F.octet_length("symbols"))).first()[0] or 0
     rows = encoded.select("symbols").coalesce(-(-size // TASK_BYTES) or 1)
-    model, before = HiddenMarkov.initial(share, STATES), -np.inf
-    while True:
-        def count(batches: Iterator[pd.DataFrame], model: HiddenMarkov = model) -> np.ndarray:
-            total = np.zeros(len(model.start) * (1 + len(model.start) + model.blank) + 1)
-            for batch in batches:
-                for start in range(0, len(batch), 500):
-                    cut = [windows(s, model.blank) for s in sequences(batch["symbols"].iloc[start:start + 500])]
-                    rows = np.concatenate(cut)
-                    for first in range(0, len(rows), 2048):
-                        total += model.expected_counts(rows[first:first + 2048])
-            return total
-
-        counts = sum_over_partitions(rows, count)
-        if counts is None:
-            return model
-        model, likelihood = model.updated(counts, share), counts[-1]
-        if likelihood - before <= LEAST_GAIN * abs(likelihood):
-            return model
-        before = likelihood
+    model = HiddenMarkov.initial(share, STATES)
+    for whole in (False, True):
+        before, gains = -np.inf, True
+        while gains:
+            def count(batches: Iterator[pd.DataFrame], model: HiddenMarkov = model, whole: bool = whole) -> np.ndarray:
+                total = np.zeros(len(model.start) * (1 + len(model.start) + model.blank) + 1)
+                for batch in batches:
+                    for start in range(0, len(batch), 500):
+                        texts = sequences(batch["symbols"].iloc[start:start + 500])
+                        cut = np.concatenate([windows(text, model.blank) for text in texts])
+                        borders = model.borders(texts) if whole else None
+                        for first in range(0, len(cut), 2048):
+                            part = slice(first, first + 2048)
+                            total += model.expected_counts(cut[part], borders and [x[part] for x in borders])
+                return total
+
+            counts = sum_over_partitions(rows, count)
+            if counts is None:
+                return model
+            model, likelihood = model.updated(counts, share), counts[-1]
+            gains, before = likelihood - before > LEAST_GAIN * abs(likelihood), likelihood
+    return model
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -167,19 +209,20 @@ def score_documents(docs: DataFrame) -> DataFrame:
         parts = [model.log_likelihoods(sequences(column.iloc[i:i + 200])) for i in range(0, len(column), 200)]
         return pd.Series(np.concatenate([np.zeros(0), *parts]) / np.log(10))
 
-    rare = encoded.select("row", F.explode("rare").alias("word")).join(counts.select("word", "count"), "word", "left")
-    looked_up = rare.groupBy("row").agg(
-        F.count("count").alias("n_rare"),
-        F.sum(F.log10(F.coalesce("count", F.lit(0)) + F.lit(SMOOTHING))).alias("rare_log"))
-    scored = encoded.select("row", "doc_id", "held_out", "n_tokens", "n_frequent", "frequent_log", "ending_log",
+    others = encoded.select("row", F.explode("others").alias("word")).join(
+        symbols.others.select("word", "count"), "word", "left")
+    looked_up = others.groupBy("row").agg(
+        F.count("count").alias("n_other"),
+        F.sum(F.log10(F.coalesce("count", F.lit(0)) + F.lit(SMOOTHING))).alias("other_log"))
+    scored = encoded.select("row", "doc_id", "held_out", "n_tokens", "n_counted", "counted_log", "word_log",
                             likelihood("symbols").alias("symbol_log")).join(looked_up, "row", "left")
-    rare_log = F.coalesce("rare_log", F.lit(0.0))
+    other_log = F.coalesce("other_log", F.lit(0.0))
     whole = float(np.log10(symbols.total + SMOOTHING * (symbols.distinct + 1)))
     return scored.select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        "doc_id", "held_out", "n_tokens", (F.col("n_counted") + F.coalesce("n_other", F.lit(0))).alias("n_known"),
         F.lit(symbols.total).cast("long").alias("train_tokens"),
-        (F.col("frequent_log") + rare_log - F.col("n_tokens") * whole).alias("base_score"),
-        (F.col("symbol_log") + rare_log - F.col("ending_log")).alias("score"))
+        (F.col("counted_log") + other_log - F.col("n_tokens") * whole).alias("base_score"),
+        (F.col("symbol_log") + F.col("word_log") + other_log).alias("score"))
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
