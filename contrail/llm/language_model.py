@@ -29,8 +29,8 @@ LEVEL = "floor(log2(count) * 8)"
 ENDINGS = 4096
 ENDING_LETTERS = 3
 STATES = 6
-# A training task reads at least so many bytes of symbols, so that the counts it sends are small next to them.
-TASK_BYTES = 1 << 23
+# A training task reads about so many bytes of symbols. The counts that it sends, some 2 MB, are small next to them.
+TASK_BYTES = 1 << 25
 # Training ends when a pass raises the log-likelihood by no more than this share of it.
 LEAST_GAIN = 1e-4
 SMOOTHING = 0.1
