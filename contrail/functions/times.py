@@ -67,6 +67,11 @@ def floor_to_hour(ts: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
+def hour_number(ts: Column | str) -> Column:
+    """Hours since 1970 of a zoneless time, so that neighbouring hours differ by one across midnight too."""
+    return F.unix_date(F.to_date(_col(ts))) * 24 + F.hour(_col(ts))
+
+
 def month_text(c: Column | str) -> Column:
     """Calendar month of a date or time as ``yyyy-MM``."""
     return F.date_format(_col(c), "yyyy-MM")
