@@ -79,11 +79,16 @@ MIN_DELAYED = 3
 ALERT_COLUMNS = ("airport_code", "hour_start", "weather_condition", "delayed_departures")
 
 
-def delayed_counts(records: DataFrame, threshold: int = DELAYED_MINUTES) -> DataFrame:
-    """Delayed departures per airport and scheduled hour among the events of ``records`` (repeats counted)."""
+def delayed_departures(records: DataFrame, threshold: int = DELAYED_MINUTES) -> DataFrame:
+    """``airport_code`` and ``hour_start`` of every delayed departure among the events of ``records`` (repeats included)."""
     deps = flight_events(records).where((F.col("direction") == "departure") & is_delayed("delay_minutes", threshold)
                                         & F.col("airport_code").isNotNull() & F.col("scheduled_time").isNotNull())
-    return deps.groupBy("airport_code", floor_to_hour(F.col("scheduled_time")).alias("hour_start")).agg(
+    return deps.select("airport_code", floor_to_hour(F.col("scheduled_time")).alias("hour_start"))
+
+
+def delayed_counts(records: DataFrame, threshold: int = DELAYED_MINUTES) -> DataFrame:
+    """Delayed departures per airport and scheduled hour among the events of ``records`` (repeats counted)."""
+    return delayed_departures(records, threshold).groupBy("airport_code", "hour_start").agg(
         F.count(F.lit(1)).alias("delayed"))
 
 

@@ -23,11 +23,11 @@ from contrail.sources.sinks import table_exists, write_partitioned
 
 
 def merge_into_partitions(batch: DataFrame, target_path: str, partition_by: list[str],
-                          reduce: Callable[[DataFrame], DataFrame], schema, epoch_id: int | None = None) -> None:
-    """Merge ``batch`` rows into the table at ``target_path`` by re-reducing the touched partitions.
+                          reduce: Callable[[DataFrame], DataFrame], schema, epoch_id: int | None = None) -> DataFrame:
+    """Merge ``batch`` rows into the table at ``target_path`` by re-reducing the touched partitions, and return these.
 
-    ``reduce`` maps rows (old and new) to one survivor per key and must be idempotent. The
-    partition columns must be neither NULL nor empty, since folders cannot tell the two
+    ``reduce`` maps rows (old and new) to one row per key. It must be idempotent, or may add
+    rows up where a stream gives each batch its ``epoch_id``. The partition columns must be neither NULL nor empty, since folders cannot tell the two
     apart. The merged partitions are stored beside the table before it is overwritten. When
     a stream replays an epoch whose merge was stored, only the overwrite is done again, so
     a stop in its middle loses nothing.
@@ -38,7 +38,7 @@ def merge_into_partitions(batch: DataFrame, target_path: str, partition_by: list
         stored = spark.read.parquet(staged)
         if not stored.where(F.col("_epoch") == epoch_id).isEmpty():
             write_partitioned(stored.drop("_epoch"), target_path, partition_by)
-            return
+            return stored.drop("_epoch")
     checkpoint_root(spark)
     fresh = reduce(batch).checkpoint()
     if table_exists(spark, target_path):
@@ -48,7 +48,9 @@ def merge_into_partitions(batch: DataFrame, target_path: str, partition_by: list
         fresh = reduce(existing.unionByName(fresh.select(*existing.columns)))
     fresh.withColumn("_epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite").option(
         "partitionOverwriteMode", "static").parquet(staged)
-    write_partitioned(spark.read.parquet(staged).drop("_epoch"), target_path, partition_by)
+    merged = spark.read.parquet(staged).drop("_epoch")
+    write_partitioned(merged, target_path, partition_by)
+    return merged
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:

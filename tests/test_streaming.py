@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -85,3 +86,25 @@ def test_weather_delay_alerts_stream_matches_batch(spark, sf001, scratch):
     expected = weather_delay_alerts(spark, sf001)
     assert final.count() > 0
     assert _same(final.select(*expected.columns), expected)
+
+
+def test_alerts_are_withdrawn_and_a_replayed_batch_counts_once(spark, scratch):
+    """Flights and observations made up for the test: three late departures in a storm that turns out to be none."""
+    from contrail.streaming.alerts import (HOURS_SCHEMA, PARTITION_COLUMNS, AlertPaths, alerts_of_days, read_alerts,
+                                           reduce_hours)
+    from contrail.sources.sinks import write_partitioned
+    from contrail.streaming.merge import merge_into_partitions
+
+    paths, hour, day = AlertPaths(os.path.join(scratch, "alerts")), dt.datetime(2024, 3, 1, 9), dt.date(2024, 3, 1)
+
+    def load(epoch: int, *rows) -> list[tuple]:
+        batch = spark.createDataFrame([(hour, delayed, seen, "osl", day) for delayed, seen in rows], HOURS_SCHEMA)
+        hours = merge_into_partitions(batch, paths.hours, PARTITION_COLUMNS, reduce_hours, HOURS_SCHEMA, epoch)
+        write_partitioned(alerts_of_days(hours), paths.alerts, PARTITION_COLUMNS)
+        return [tuple(row) for row in read_alerts(spark, paths).collect()]
+
+    storm, clear = [(hour, hour + dt.timedelta(hours=late), late, sky) for late, sky in ((1, "storm"), (2, "clear"))]
+    assert load(0, (1, None), (1, None), (0, storm)) == []
+    assert load(1, (1, None)) == [("osl", hour, "storm", 3)]
+    assert load(1, (1, None)) == [("osl", hour, "storm", 3)]
+    assert load(2, (0, clear), (0, storm)) == []
