@@ -31,7 +31,8 @@ def sum_vectors(vectors: DataFrame) -> np.ndarray | None:
     while tasks > FAN_IN:
         tasks = -(-tasks // FAN_IN)
         vectors = vectors.repartition(tasks).mapInPandas(add, "vector binary")
-    found = [np.frombuffer(row["vector"], np.float64) for row in vectors.toLocalIterator()]
+    # At most FAN_IN vectors are left. Collecting them lets their tasks run side by side.
+    found = [np.frombuffer(row["vector"], np.float64) for row in vectors.collect()]
     return np.sum(found, axis=0) if found else None
 
 
