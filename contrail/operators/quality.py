@@ -66,27 +66,22 @@ def null_profile(df: DataFrame, columns=None, nested: bool = False) -> DataFrame
     return out.withColumn("column_name", F.regexp_replace("column_name", "__", "."))
 
 
-def repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose exact copy occurs more than once, with the number of copies.
+def repeated_rows(df: DataFrame, *shown: Column | str) -> DataFrame:
+    """The ``shown`` values of rows whose exact copy occurs more than once, with the number of copies.
 
-    A first pass counts a 64-bit hash of every row, so the shuffle carries 16 bytes per
-    distinct row instead of whole rows (records hold texts of several KB). Only rows
-    whose hash repeats take part in the exact grouping by every column, so a hash
-    collision can add candidates but never a wrong result.
+    Rows are told apart by the SHA-256 digest of all their columns, nested members and NULLs
+    included, so one shuffle carries the shown values and 32 bytes a row instead of whole
+    records. Columns hold texts, whole numbers or structs of them.
     """
-    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in df.columns]))
-    repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                .select("_h"))
-    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
-    return (candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
+    whole = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    rows = df.select(*shown, F.unhex(F.sha2(whole, 256)).alias("_digest"))
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).drop("_digest")
 
 
 def duplicate_records(raw: DataFrame) -> DataFrame:
     """Groups of records equal in every column (nested members compared one by one), with their size."""
-    groups = repeated_rows(raw)
-    return groups.select("file_path", "request_id", F.col("flight.iataNumber").alias("flight_iatanumber"),
-                         board_side("scheduledTime").alias("board_scheduled_time"), "copies")
+    return repeated_rows(raw, "file_path", "request_id", F.col("flight.iataNumber").alias("flight_iatanumber"),
+                         board_side("scheduledTime").alias("board_scheduled_time"))
 
 
 def duplicate_keys(df: DataFrame, keys) -> DataFrame:

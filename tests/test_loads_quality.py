@@ -128,3 +128,16 @@ def test_refreshed_table_reports_what_changed_and_is_stable(spark, scratch):
     again, report = loads.refresh_served(fresh, table, f"{scratch}/second", ["number"], "seen")
     assert {tuple(r) for r in again.collect()} == expected
     assert report.first().asDict() == {"keys": 4, "added": 0, "corrected": 0, "freed_of_repeats": 0}
+
+
+def test_repeated_records_are_found_without_shuffling_whole_records(spark):
+    def record(gate, terminal=None, number="xa1"):
+        return ("raw/a.json", 1, "departure", "active", {"gate": gate, "terminal": terminal, "scheduledTime": "t"},
+                None, None, {"iataNumber": number}, None)
+
+    raw = spark.createDataFrame([record("1"), record("1"), record("1"), record(None, "1"), record("1", "1"),
+                                 record("2", number=None), record("2", number=None)], LANDED_FLIGHT_RECORD)
+    found = quality.duplicate_records(raw)
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        ("raw/a.json", 1, "xa1", "t", 3), ("raw/a.json", 1, None, "t", 2)]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
