@@ -183,13 +183,15 @@ def survivor_order(columns=FLIGHT_EVENT_COLUMNS, latest: str = "actual_time") ->
 def dedupe_flights(events: DataFrame, key=EVENT_KEY) -> DataFrame:
     """One event per (direction, flight, departure date, airport), NULL equal to NULL, by the survivor rule.
 
-    ``min_by`` over the survivor key is associative and commutative, so Spark reduces
+    The minimum of the survivor key is associative and commutative, so Spark reduces
     each key map-side and the result is the same for any order or split of the input,
-    which also makes re-runs and incremental merges give the same table.
+    which also makes re-runs and incremental merges give the same table. The key holds
+    every column, so the surviving row is read from it and no second copy is shuffled.
     """
-    cols = list(events.columns)
-    best = events.groupBy(*key).agg(F.min_by(F.struct(*cols), survivor_order(cols)).alias("_row"))
-    return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    cols, latest = list(events.columns), "actual_time"
+    best = events.groupBy(*key).agg(F.min(F.struct(survivor_order(cols, latest).alias("order"), latest)).alias("_row"))
+    places = {c: f"_row.order.v{i}" for i, c in enumerate(c for c in cols if c != latest)} | {latest: f"_row.{latest}"}
+    return best.select(*[F.col(places[c]).alias(c) for c in cols])
 
 
 def quarantine_flight_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
