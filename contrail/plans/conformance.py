@@ -15,7 +15,7 @@ from contrail.functions.times import month_text
 from contrail.operators import flights, quality
 from contrail.plans.sql_fragments import FLIGHT_EVENTS_SQL
 from contrail.schemas import LANDED_FLIGHT_RECORD
-from contrail.session import work_dir
+from contrail.session import checkpoint_root, work_dir
 from contrail.sources.tables import read_table
 from contrail.sources.versions import has_versions, merge_version, read_version, write_version
 
@@ -102,5 +102,6 @@ def refresh_partitions(new_records: DataFrame, requests: DataFrame, table_path:
     The survivor rule gives the same winner however the records are split, so the table
     ends as a full build over all records would leave it. A ``load`` with a name is merged once.
     """
-    merge_version(conformed_events(new_records, requests), table_path, PARTITION_COLUMNS, survivors,
+    checkpoint_root(new_records.sparkSession)
+    merge_version(conformed_events(new_records, requests).checkpoint(), table_path, PARTITION_COLUMNS, survivors,
                   conformance_schema(new_records.sparkSession), load)

@@ -11,7 +11,7 @@ from contrail.operators.quality import EVENT_KEY
 from contrail.plans.conformance import PARTITION_COLUMNS, conformance_schema, survivors, with_partitions
 from contrail.session import work_dir
 from contrail.sources.tables import read_table
-from contrail.sources.versions import changed_partitions, merge_version, read_version, versions
+from contrail.sources.versions import merge_version, version_sides, versions
 
 # Sorts after all months.
 NOT_LOGGED = "not-logged"
@@ -46,20 +46,18 @@ def version_changes(spark: SparkSession, table: str) -> DataFrame:
     Only partitions that a version wrote are compared. A row is changed when its key was
     there before with another value in any other event column.
     """
-    schema, changes = conformance_schema(spark), None
-    for version in versions(spark, table):
-        touched = changed_partitions(spark, table, schema, PARTITION_COLUMNS, version)
-        sides = [read_version(spark, table, schema, PARTITION_COLUMNS, number).select(
-                     *PARTITION_COLUMNS, *FLIGHT_EVENT_COLUMNS, F.lit(new).alias("new"))
-                 for number, new in ((version.number - 1, False), (version.number, True))]
-        both = sides[0].unionAll(sides[1]).join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi")
-        event = F.struct(*FLIGHT_EVENT_COLUMNS)
-        keys = both.groupBy(*EVENT_KEY).agg(F.min("new").alias("added"), F.min(event).alias("a"), F.max(event).alias("b"))
-        change = keys.agg(F.count_if("added").alias("added_rows"),
-                          F.count_if(~F.col("added") & ~F.col("a").eqNullSafe(F.col("b"))).alias("changed_rows"))
-        change = change.select(F.lit(version.load).alias("load"), "added_rows", "changed_rows")
-        changes = change if changes is None else changes.unionAll(change)
-    return changes if changes is not None else spark.createDataFrame([], "load string, added_rows long, changed_rows long")
+    loads = spark.createDataFrame([(version.load,) for version in versions(spark, table)], "load string")
+    if loads.isEmpty():
+        return loads.select("load", F.lit(0).cast("long").alias("added_rows"), F.lit(0).cast("long").alias("changed_rows"))
+    event = F.struct(*FLIGHT_EVENT_COLUMNS)
+    # A row carries its event once, on the side that it belongs to.
+    keys = version_sides(spark, table, conformance_schema(spark), PARTITION_COLUMNS).groupBy("load", *EVENT_KEY).agg(
+        F.min("new").alias("added"), F.max("new").alias("kept"),
+        F.min(F.when(~F.col("new"), event)).alias("before"), F.min(F.when(F.col("new"), event)).alias("after"))
+    changed = ~F.col("added") & F.col("kept") & ~F.col("before").eqNullSafe(F.col("after"))
+    changes = keys.groupBy("load").agg(F.count_if("added").alias("added_rows"), F.count_if(changed).alias("changed_rows"))
+    # Loads without an event have no partitions.
+    return loads.join(F.broadcast(changes), "load", "left").fillna(0)
 
 
 def flight_table_versions(spark: SparkSession, base_dir: str) -> DataFrame:

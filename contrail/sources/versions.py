@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,9 +69,24 @@ def _listing(schema: StructType, by: list[str]) -> StructType:
     return StructType([schema[name] for name in by]).add(VERSION, "string")
 
 
-def changed_partitions(spark: SparkSession, path: str, schema: StructType, by: list[str], version: Version) -> DataFrame:
-    """The partitions that a version wrote, in the columns ``by``."""
-    return spark.read.schema(_listing(schema, by)).parquet(f"{path}/versions/{version.folder}").select(*by)
+def version_sides(spark: SparkSession, path: str, schema: StructType, by: list[str]) -> DataFrame:
+    """Rows of every version's partitions as it left them (``new``) and as they were before, with its ``load``.
+
+    Each data file is read once: its rows are new in their own version and old in the next one
+    that wrote the partition, unless the whole table was replaced in between.
+    """
+    known = versions(spark, path)
+    folders = [f"{path}/versions/{version.folder}" for version in known]
+    wholes = F.array(*(F.lit(version.folder) for version in known if version.whole)).cast("array<string>")
+    listed = spark.read.schema(_listing(schema, by)).parquet(*folders).withColumn(
+        "_next", F.lead(VERSION).over(Window.partitionBy(*by).orderBy(VERSION)))
+    gone = F.exists(wholes, lambda whole: (whole > F.col(VERSION)) & (whole < F.col("_next")))
+    sides = F.array(F.struct(F.col(VERSION).alias("at"), F.lit(True).alias("new")),
+                    F.struct(F.when(~gone, F.col("_next")).alias("at"), F.lit(False).alias("new")))
+    sides = listed.select(*by, VERSION, F.inline(sides)).where("at is not null")
+    data = spark.read.schema(StructType([*schema.fields]).add(VERSION, "string")).parquet(f"{path}/data")
+    return data.join(bounded_broadcast(sides), [*by, VERSION]).select(
+        *schema.names, F.split_part("at", F.lit("."), F.lit(2)).alias("load"), "new")
 
 
 def read_version(spark: SparkSession, path: str, schema: StructType, by: list[str], number: int | None = None) -> DataFrame:
@@ -94,13 +109,13 @@ def merge_version(rows: DataFrame, path: str, by: list[str], reduce: Callable[[D
     """Merge ``rows`` into the newest version, reading and writing only the partitions that they touch.
 
     ``reduce`` turns old and new rows into the rows to keep, and may not leave a partition empty.
+    ``rows`` are read more than once, so they should be stored.
     """
     spark = rows.sparkSession
     checkpoint_root(spark)
-    fresh = reduce(rows).checkpoint()
-    touched = bounded_broadcast(fresh.select(*by).distinct())
+    touched = bounded_broadcast(rows.select(*by).distinct().checkpoint())
     stored = read_version(spark, path, schema, by).join(touched, by, "left_semi")
-    write_version(reduce(stored.unionByName(fresh.select(*stored.columns))), path, by, load)
+    write_version(reduce(stored.unionByName(rows.select(*stored.columns))), path, by, load)
 
 
 def has_versions(spark: SparkSession, path: str) -> bool:

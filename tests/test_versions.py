@@ -90,3 +90,23 @@ def test_monthly_loads_equal_full_builds(spark, sf0001, scratch):
 def test_table_rows_add_up(spark, sf0001):
     rows = sorted(flight_table_versions(spark, sf0001).collect(), key=lambda r: r.table_rows)
     assert [r.table_rows for r in rows] == [sum(r.added_rows for r in rows[:n + 1]) for n in range(len(rows))]
+
+
+def test_versions_are_compared_in_one_scan(spark, scratch):
+    schema = "k string, v int"
+    for load, whole, rows in (("a", False, [("x", 1), ("y", 1)]), ("b", False, [("x", 2)]), ("c", True, [("y", 3)]),
+                              ("d", False, [("x", 4), ("y", 4)])):
+        write_version(spark.createDataFrame(rows, schema), scratch, ["k"], load, whole)
+    sides = versions.version_sides(spark, scratch, spark.createDataFrame([], schema).schema, ["k"])
+    # The third load replaced the table, so nothing stood at x before the last one.
+    assert sorted((r.load, r.new, r.k, r.v) for r in sides.collect()) == [
+        ("a", True, "x", 1), ("a", True, "y", 1), ("b", False, "x", 1), ("b", True, "x", 2), ("c", False, "y", 1),
+        ("c", True, "y", 3), ("d", False, "y", 3), ("d", True, "x", 4), ("d", True, "y", 4)]
+    assert sides._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 2  # the data and its listing
+
+
+def test_a_merge_reduces_its_rows_once(spark, scratch):
+    calls = []
+    rows = spark.createDataFrame([("a", 1), ("a", 2)], "k string, v int")
+    merge_version(rows, scratch, ["k"], lambda found: calls.append(1) or largest(found), rows.schema)
+    assert content(spark, scratch, rows.schema) == [("a", 2)] and len(calls) == 1
