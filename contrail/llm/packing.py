@@ -33,8 +33,8 @@ VOCABULARY = "word_bpe_49k.json"
 # The coarse histogram has this many bins; patterns hold at most this many documents.
 BINS = 64
 PATTERN_DOCUMENTS = 4
-# Words whose ids are remembered at a time.
-CACHED_WORDS = 500_000
+# Words whose ids are remembered at a time. Workers keep them after packing too, so they add to the memory of later work.
+CACHED_WORDS = 250_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -56,6 +56,8 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(definition)
         self.model, self.letters = self.tokenizer.model, byte_letters()
         self.known: dict[bytes, bytes] = {b"": b""}
+        # The words known before; those that come up again are taken over, the others forgotten with the next change.
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as little-endian 32-bit numbers."""
@@ -64,8 +66,8 @@ class WordIds:
         tokens = (raw if b"<|" in raw else raw.lower()).split()
         found = list(map(self.known.get, tokens))
         if None in found:
-            if len(self.known) > CACHED_WORDS:
-                self.known = {b"": b""}
+            if len(self.known) > CACHED_WORDS // 2:
+                self.older, self.known = self.known, {b"": b""}
             self._learn({token for token in tokens if token not in self.known})
             found = map(self.known.__getitem__, tokens)
         return b"".join(found)
@@ -73,12 +75,15 @@ class WordIds:
     def _learn(self, new: set[bytes]):
         """Closing commas and stops are encoded apart from the letter or digit that they follow."""
         for token in new:
+            if token in self.older:
+                self.known[token] = self.older[token]
+                continue
             body = token.rstrip(b",.")
             if not body[-1:].isalnum():
                 body = token
             for part in (body, token[len(body):]):
                 if part not in self.known:
-                    self.known[part] = np.array(self._encode_part(part), "<u4").tobytes()
+                    self.known[part] = self.older.get(part) or np.array(self._encode_part(part), "<u4").tobytes()
             self.known[token] = self.known[body] + self.known[token[len(body):]]
 
     def _encode_part(self, part: bytes) -> list[int]:

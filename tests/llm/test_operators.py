@@ -84,6 +84,17 @@ def test_word_ids_equal_the_tokenizer(docs):
         assert ids.encode(text[:5000]) == np.array(tokenizer.encode(text[:5000], add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_remembered_words_stay_few_and_right(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY), encoding="utf-8") as file:
+        definition = file.read()
+    monkeypatch.setattr(packing, "CACHED_WORDS", 20)
+    tokenizer, ids = Tokenizer.from_str(definition), packing.WordIds(definition)
+    for n in range(60):
+        text = f"the same words, again. word{n} {n}, x{n}."
+        assert ids.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert len(ids.known) + len(ids.older) <= 20 + 2 * 20
+
+
 def test_packing_places_every_piece_once(docs):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     rows = packing.pack(packing.tokenize(docs, vocabulary, 256), 256).collect()
