@@ -19,11 +19,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from contrail.llm.running import running_totals
-from contrail.llm.text import worker_cache
+from contrail.llm.text import kept_for_a_while
 from contrail.session import checkpoint_root
 from contrail.sources.tables import read_table
 
@@ -33,8 +32,10 @@ VOCABULARY = "word_bpe_49k.json"
 # The coarse histogram has this many bins; patterns hold at most this many documents.
 BINS = 64
 PATTERN_DOCUMENTS = 4
-# Words whose ids are remembered at a time. Workers keep them after packing too, so they add to the memory of later work.
+# Words whose ids are remembered at a time.
 CACHED_WORDS = 250_000
+# Python workers outlive their tasks. So long after its last text, one forgets the tokenizer and its words.
+KEPT_SECONDS = 5.0
 
 
 def byte_letters() -> dict[int, str]:
@@ -106,20 +107,17 @@ def tokenize(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH, en
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        cache = worker_cache("tokenizers")
-        if definition not in cache:
-            cache[definition] = WordIds(definition)
-        encoder = cache[definition]
-        for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text) + closing
-                for piece, at in enumerate(range(0, len(ids), 4 * length)):
-                    part = ids[at:at + 4 * length]
-                    out.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-
-    # Ids travel as text here too, see ``pack``.
+        with kept_for_a_while("tokenizers", definition, WordIds, KEPT_SECONDS) as encoder:
+            for batch in batches:
+                out = []
+                for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                    ids = encoder.encode(text) + closing
+                    for piece, at in enumerate(range(0, len(ids), 4 * length)):
+                        part = ids[at:at + 4 * length]
+                        out.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+
+    # Ids travel as text: pandas would round large numbers in a column that also holds NULL.
     return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
         split, "doc_id string, piece int, start long, length long, ids_crc32 long").withColumn(
         "doc_id", F.col("doc_id").cast("long"))
@@ -268,26 +266,18 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     pieces = pieces.checkpoint()
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     places = {k: np.array(v).T for k, v in PackingPlan(counts, length).places.items()}
-    # Ids travel as text: pandas would round large numbers in a column that also holds NULL.
-    rows = pieces.withColumns({"_one": F.lit(1), "_id": F.col("doc_id").cast("string")})
-    numbered = running_totals(rows, "length", ["doc_id", "piece"], "_one", "_number")
-    numbered = numbered.withColumn("doc_id", F.col("_id")).drop("_id")
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sizes, numbers = batch["length"].to_numpy(), batch["_number"].to_numpy()
-            sequence, offset = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-            for size in np.unique(sizes):
-                rows = np.flatnonzero(sizes == size)
-                first, start, offsets, _ = places[int(size)]
-                at = np.searchsorted(first, numbers[rows], side="right") - 1
-                sequence[rows], offset[rows] = start[at] + numbers[rows] - first[at], offsets[at]
-            yield batch.drop(columns=["_one", "_number"]).assign(sequence_id=sequence, offset=offset)
-
-    fields = [numbered.schema[name] for name in pieces.columns]
-    placed = numbered.mapInPandas(place, StructType(fields + [StructField("sequence_id", LongType()),
-                                                              StructField("offset", LongType())]))
-    return placed.withColumn("doc_id", F.col("doc_id").cast(pieces.schema["doc_id"].dataType))
+
+    def place(sizes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sequence, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            first, start, offsets, _ = places[int(size)]
+            at = np.searchsorted(first, numbers[rows], side="right") - 1
+            sequence[rows], offset[rows] = start[at] + numbers[rows] - first[at], offsets[at]
+        return sequence, offset
+
+    return running_totals(pieces.withColumn("_one", F.lit(1)), "length", ["doc_id", "piece"], "_one",
+                          "sequence_id", "offset", derive=place).drop("_one")
 
 
 def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

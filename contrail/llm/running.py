@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +13,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 from contrail.session import checkpoint_root
 
 
-def running_totals(rows: DataFrame, key: str, order: list[str], value: str, out: str) -> DataFrame:
+def running_totals(rows: DataFrame, key: str, order: list[str], value: str, *out: str,
+                   derive: Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]] | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the same ``key`` that come before in ``order``.
 
+    ``derive`` turns the keys and sums of a batch into the whole numbers to add instead, one array for
+    each name in ``out``. It runs in the same Python worker, where a step of its own would take another one.
+
     Rows are range-partitioned by key and order, so a key with many rows spans several
     partitions. Only one total per partition goes through the driver: what the partition's
     first key has gathered in earlier ones. ``key`` must not be NULL and ``value`` is whole.
@@ -49,7 +53,11 @@ def running_totals(rows: DataFrame, key: str, order: list[str], value: str, out:
                 before[:lengths[0]] += total
             current, total = keys[-1], int(before[-1] + values[-1])
             # Other columns pass through as they are; pandas would round large ids next to NULL.
-            yield batch.drop_columns(["_part"]).append_column(out, pa.array(before))
+            batch = batch.drop_columns(["_part"])
+            for name, column in zip(out, derive(keys, before) if derive else [before], strict=True):
+                batch = batch.append_column(name, pa.array(column))
+            yield batch
 
-    schema = StructType([f for f in placed.schema.fields if f.name != "_part"] + [StructField(out, LongType())])
+    schema = StructType([f for f in placed.schema.fields if f.name != "_part"]
+                        + [StructField(name, LongType()) for name in out])
     return placed.mapInArrow(add, schema)

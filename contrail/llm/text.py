@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from types import ModuleType
 
 import numpy as np
@@ -82,3 +84,28 @@ def worker_cache(name: str) -> dict:
     """A dictionary that lives as long as the Python worker, which runs many tasks one after another."""
     holder = sys.modules.setdefault("_contrail_worker", ModuleType("_contrail_worker"))
     return vars(holder).setdefault(name, {})
+
+
+@contextmanager
+def kept_for_a_while(name: str, key: str, make: Callable[[str], object], seconds: float) -> Iterator:
+    """What ``make`` makes of ``key``, for the next task of this Python worker too if that starts within ``seconds``.
+
+    Later it is forgotten, so that its memory is free for other work.
+    """
+    cache = worker_cache(name)
+    value, timer = cache.pop(key, None) or (make(key), None)
+    if timer:
+        timer.cancel()
+    try:
+        yield value
+    finally:
+        timer = threading.Timer(seconds, forget, (cache, key, value))
+        timer.daemon = True
+        cache[key] = value, timer
+        timer.start()
+
+
+def forget(cache: dict, key: str, value: object):
+    """Drop ``value`` from ``cache`` unless a task has taken it again."""
+    if cache.get(key, (None,))[0] is value:
+        cache.pop(key, None)

@@ -1,0 +1,33 @@
+"""Python workers: how many a task takes, and what they keep when it ends."""
+
+from __future__ import annotations
+
+import time
+
+from contrail.llm import packing
+from contrail.llm.text import kept_for_a_while, worker_cache
+
+
+def test_placing_pieces_takes_one_python_worker_a_task(spark):
+    pieces = spark.createDataFrame([(1, 0, 3), (None, 0, 5), (2**60 + 1, 0, 3)], "doc_id long, piece int, length long")
+    placed = packing.pack(pieces, 8)
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") + plan.count("MapInPandas") == 1
+    assert sorted((row["doc_id"] or 0, row["length"]) for row in placed.collect()) == [(0, 5), (1, 3), (2**60 + 1, 3)]
+
+
+def test_workers_forget_what_no_task_uses():
+    made = []
+
+    def make(key):
+        made.append(key)
+        return object()
+
+    for _ in range(2):
+        with kept_for_a_while("test", "a", make, 0.5) as value:
+            assert value
+    assert made == ["a"] and "a" in worker_cache("test")
+    time.sleep(1.5)
+    assert not worker_cache("test")
+    with kept_for_a_while("test", "a", make, 0.5):
+        assert made == ["a", "a"]
